@@ -1,0 +1,7 @@
+"""DuckDB SQL twins of the reports, used by the tests to check the Spark plans.
+
+Each constant computes, over views named after the extract tables, what the
+Spark job of the same name returns.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
