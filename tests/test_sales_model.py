@@ -40,7 +40,9 @@ def address(number, country, city="c"):
 
 
 def raw_tables(spark, sales, customers, addresses, divisions=(("1", "Export"),), regions=(("0", "North"),)):
-    mk = lambda rows, cols: spark.createDataFrame(list(rows), text_schema(cols))
+    def mk(rows, cols):
+        return spark.createDataFrame(list(rows), text_schema(cols))
+
     return RawTables(
         mk(sales, SALES_COLUMNS),
         mk(customers, CUSTOMER_COLUMNS),
