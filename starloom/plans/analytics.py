@@ -108,39 +108,50 @@ def customer_revenue_deciles(star: Star) -> DataFrame:
 PAIR_SCHEMA = "item_a string, item_b string, invoices bigint"
 
 
-def item_pairs_same_invoice(raw: RawTables, k: int = 20) -> DataFrame:
+def item_pairs_same_invoice(raw: RawTables, k: int = 20, item_block: int = 4096) -> DataFrame:
     """The ``k`` item pairs found together on the most invoices.
 
     Invoice-item incidences are deduplicated (map-side), hashed by invoice so
     each invoice sits in one partition, and every partition adds up its
-    co-occurrence matrix with a matrix product instead of listing pairs per
-    invoice; partial counts per pair are then summed across partitions.  Items
-    sort by code point, so ``item_a`` is the smaller of the two.
+    co-occurrence matrix with matrix products instead of listing pairs per
+    invoice, in blocks of items so the memory per task stays bounded however
+    large the catalogue grows; partial counts per pair are then summed across
+    partitions.  Items sort by code point, so ``item_a`` is the smaller of the two.
     """
     # Defined inside the job so that it ships to Python workers by value.
-    def cooccurrence(batches, chunk: int = 2048):
-        """Per partition: invoice-item incidence X, accumulate Xᵀ·X over invoice chunks, emit the upper triangle."""
+    def cooccurrence(batches, chunk: int = 2048, block: int = item_block):
+        """Per partition: invoice-item incidence X; accumulate Xᵀ·X over invoice chunks, one
+        block of items against another at a time, and emit the nonzero upper triangle."""
         frames = [b for b in batches if len(b)]
         if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True)
         inv_codes, _ = pd.factorize(pdf["invoice_number"], sort=False)
         item_codes, items = pd.factorize(pdf["item_number"], sort=True)
-        n_items = len(items)
-        counts = np.zeros((n_items, n_items), dtype=np.int64)
         order = np.argsort(inv_codes, kind="stable")
         inv_sorted, item_sorted = inv_codes[order], item_codes[order]
         bounds = np.searchsorted(inv_sorted, np.arange(0, inv_sorted.max() + 1 + chunk, chunk))
-        for lo, hi in zip(bounds[:-1], bounds[1:]):
-            if hi <= lo:
-                continue
-            rows = inv_sorted[lo:hi] - inv_sorted[lo]
-            x = np.zeros((rows.max() + 1, n_items), dtype=np.float32)
-            x[rows, item_sorted[lo:hi]] = 1.0
-            counts += np.rint(x.T @ x).astype(np.int64)
-        a, b = np.nonzero(np.triu(counts, k=1))
-        if len(a):
-            yield pd.DataFrame({"item_a": items[a], "item_b": items[b], "invoices": counts[a, b]})
+        starts = range(0, len(items), block)
+        for bi in starts:
+            for bj in starts:
+                if bj < bi:
+                    continue
+                counts = np.zeros((min(block, len(items) - bi), min(block, len(items) - bj)), dtype=np.int64)
+                for lo, hi in zip(bounds[:-1], bounds[1:]):
+                    if hi <= lo:
+                        continue
+                    rows = inv_sorted[lo:hi] - inv_sorted[lo]
+                    cols = item_sorted[lo:hi]
+                    left = np.zeros((rows.max() + 1, counts.shape[0]), dtype=np.float32)
+                    right = np.zeros((rows.max() + 1, counts.shape[1]), dtype=np.float32)
+                    in_i = (cols >= bi) & (cols < bi + counts.shape[0])
+                    in_j = (cols >= bj) & (cols < bj + counts.shape[1])
+                    left[rows[in_i], cols[in_i] - bi] = 1.0
+                    right[rows[in_j], cols[in_j] - bj] = 1.0
+                    counts += np.rint(left.T @ right).astype(np.int64)
+                a, b = np.nonzero(np.triu(counts, k=1) if bi == bj else counts)
+                if len(a):
+                    yield pd.DataFrame({"item_a": items[a + bi], "item_b": items[b + bj], "invoices": counts[a, b]})
 
     present = raw.sales.where(is_present("invoice_number") & is_present("item_number"))
     incidences = present.select("invoice_number", "item_number").distinct().repartition("invoice_number")

@@ -99,6 +99,18 @@ def read_extract(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     return bind_by_position(spark.read.parquet(path), columns)
 
 
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a scan with fewer partitions than the cluster's default parallelism one per core.
+
+    A small file yields one or two scan partitions, which would leave per-row
+    parsing on one or two cores; a round-robin repartition spreads it.  Large
+    inputs already have many partitions and pass through untouched, so no
+    shuffle is added at scale.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The five raw extracts, bound by position and typed as text."""
@@ -116,4 +128,5 @@ class RawTables:
 def read_raw_tables(spark: SparkSession, root: str) -> RawTables:
     """Read ``<root>/<table>.parquet`` for the five extracts."""
     tables = [read_extract(spark, f"{root}/{name}.parquet", cols) for name, (_, cols) in EXTRACTS.items()]
+    tables[0] = spread_small_input(tables[0])
     return RawTables(*tables)

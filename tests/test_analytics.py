@@ -105,3 +105,28 @@ def test_forecast_is_the_least_squares_trend(spark, data_dir):
     for r in mine:
         assert r.year * 12 + r.month - 1 == last_t + r.step
         assert abs(float(r.forecast_amount) - (intercept + slope * (last_t + r.step))) < 0.02
+
+
+def test_item_pairs_match_brute_force_with_small_blocks(spark):
+    from itertools import combinations
+
+    from starloom.sources.extracts import SALES_COLUMNS, RawTables, text_schema
+
+    rows = []
+    baskets = {"i1": ["a", "b", "c"], "i2": ["a", "b"], "i3": ["b", "c", "c"], "i4": ["d"], "i5": ["a", "c", "é"], " ": ["a", "b"]}
+    for inv, items in baskets.items():
+        for it in items:
+            r = dict.fromkeys(SALES_COLUMNS)
+            r.update(invoice_number=inv, item_number=it)
+            rows.append(tuple(r[c] for c in SALES_COLUMNS))
+    sales = spark.createDataFrame(rows, text_schema(SALES_COLUMNS))
+    raw = RawTables(sales, sales, sales, sales, sales)
+    got = {(r.item_a, r.item_b): r.invoices for r in analytics.item_pairs_same_invoice(raw).collect()}
+    blocked = {(r.item_a, r.item_b): r.invoices for r in analytics.item_pairs_same_invoice(raw, item_block=2).collect()}
+    assert blocked == got
+    expected = {}
+    for inv, items in baskets.items():
+        if inv.strip():
+            for a, b in combinations(sorted(set(items)), 2):
+                expected[(a, b)] = expected.get((a, b), 0) + 1
+    assert got == expected
