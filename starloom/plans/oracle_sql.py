@@ -361,6 +361,97 @@ LATEST_DEPT_DATES = "SELECT emp_no, max(from_date) AS from_date, max(to_date) AS
 CURRENT_DEPT_ASSIGNMENTS = f"""SELECT h.emp_no, h.dept_no, h.from_date, h.to_date FROM dept_assignments h
 JOIN ({LATEST_DEPT_DATES}) l ON h.emp_no = l.emp_no AND h.from_date = l.from_date AND h.to_date = l.to_date"""
 
+
+_MEASURES = MONEY_COLUMNS + ["sales_quantity"]
+
+
+def _profile_rows(table: str, columns: list[str]) -> str:
+    parts = []
+    for c in columns:
+        unparseable = "NULL"
+        if table == "invoice_lines" and c in _MEASURES:
+            unparseable = f"count(*) FILTER (WHERE NOT {_missing(c)} AND {_num(c, comma=c != 'sales_quantity')} IS NULL)"
+        required = "true" if (table, c) == ("invoice_lines", "sales_amount") else "false"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+            f"count(*) FILTER (WHERE {_missing(c)}) AS missing, CAST({unparseable} AS BIGINT) AS unparseable, "
+            f"{required} AS required FROM {table}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+CHECK_FILLED = " UNION ALL ".join(
+    _profile_rows(t, cols)
+    for t, cols in [
+        ("invoice_lines", SALES_COLUMNS),
+        ("customer_master", CUSTOMER_COLUMNS),
+        ("customer_addresses", ADDRESS_COLUMNS),
+        ("divisions", ["division", "division_name"]),
+        ("sales_regions", ["region_code", "region_name"]),
+    ]
+)
+CHECK_DIMENSION_UNIQUE = _star(
+    """SELECT 'dim_time' AS dimension, time_sk AS sk, count(*) AS members FROM dim_time GROUP BY time_sk HAVING count(*) > 1
+UNION ALL SELECT 'dim_customer', customer_sk, count(*) FROM dim_customer GROUP BY customer_sk HAVING count(*) > 1
+UNION ALL SELECT 'dim_location', location_sk, count(*) FROM dim_location GROUP BY location_sk HAVING count(*) > 1"""
+)
+CHECK_STAR_INTEGRITY = _star(
+    """SELECT s.n AS sales_rows, f.n AS fact_rows, uc.n AS unresolved_customer, ut.n AS unresolved_time,
+       ul.n AS unresolved_location,
+       s.n = f.n AND uc.n = 0 AND ut.n = 0 AND ul.n = 0 AS ok
+FROM (SELECT count(*) AS n FROM invoice_lines) s,
+     (SELECT count(*) AS n FROM fact) f,
+     (SELECT count(*) AS n FROM fact WHERE customer_sk NOT IN (SELECT customer_sk FROM dim_customer)) uc,
+     (SELECT count(*) AS n FROM fact WHERE time_sk NOT IN (SELECT time_sk FROM dim_time)) ut,
+     (SELECT count(*) AS n FROM fact WHERE location_sk NOT IN (SELECT location_sk FROM dim_location)) ul"""
+)
+_STAR_COUNTS = """SELECT 'fact_sales' AS table_name, count(*) AS row_count FROM fact
+UNION ALL SELECT 'dim_time', count(*) FROM dim_time
+UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+UNION ALL SELECT 'dim_location', count(*) FROM dim_location"""
+BUILD_SALES_STAR = _star(_STAR_COUNTS)
+EXPORT_STAR_CSV = _star(_STAR_COUNTS)
+LAND_RAW_ZONE = """SELECT 'sales' AS entity, count(*) AS row_count, 21 AS column_count FROM invoice_lines
+UNION ALL SELECT 'customers', count(*), 12 FROM customer_master
+UNION ALL SELECT 'addresses', count(*), 9 FROM customer_addresses
+UNION ALL SELECT 'divisions', count(*), 2 FROM divisions
+UNION ALL SELECT 'regions', count(*), 2 FROM sales_regions"""
+REGISTER_RAW_TABLES = """SELECT 'sales' AS table_name, 21 AS column_count, count(*) AS row_count FROM invoice_lines
+UNION ALL SELECT 'customers', 12, count(*) FROM customer_master
+UNION ALL SELECT 'addresses', 9, count(*) FROM customer_addresses
+UNION ALL SELECT 'divisions', 2, count(*) FROM divisions
+UNION ALL SELECT 'regions', 2, count(*) FROM sales_regions"""
+
+_DATA_LINE = "line_no > 0 AND trim(line, ' ') <> ''"
+_FIELDS = ", ".join(
+    f"CASE WHEN f[{i + 1}] = '\\N' OR f[{i + 1}] = '' THEN NULL ELSE f[{i + 1}] END AS {c}"
+    for i, c in enumerate(SALES_COLUMNS)
+)
+
+
+def _parsed(source: str) -> str:
+    return (
+        f"SELECT file_name, line_no, landed_at, {_FIELDS} "
+        f"FROM (SELECT *, string_split(line, ';') AS f FROM ({source}) WHERE {_DATA_LINE})"
+    )
+
+
+_FIRST_LANDINGS = """SELECT l.* FROM landed_lines l
+JOIN (SELECT file_name, min(landed_at) AS landed_at FROM landed_lines GROUP BY file_name) m
+  ON l.file_name = m.file_name AND l.landed_at = m.landed_at"""
+INGEST_SALES_EXTRACT = _parsed("SELECT * FROM landed_lines")
+STREAM_INGEST_SALES_FILES = _parsed(_FIRST_LANDINGS)
+QUARANTINE_MALFORMED_LINES = f"""SELECT file_name, line_no, landed_at, CAST(n AS INT) AS field_count,
+  CASE WHEN n < 21 THEN 'short' ELSE 'long' END AS reason
+FROM (SELECT *, len(string_split(line, ';')) AS n FROM landed_lines WHERE {_DATA_LINE}) WHERE n <> 21"""
+UPSERT_RELANDED_FILES = f"""SELECT l.file_name, l.line_no, l.landed_at, l.line FROM landed_lines l
+JOIN (SELECT file_name, max(landed_at) AS landed_at FROM landed_lines GROUP BY file_name) m
+  ON l.file_name = m.file_name AND l.landed_at = m.landed_at
+WHERE l.line_no > 0 AND trim(l.line, ' ') <> ''"""
+STREAM_DAILY_REVENUE = f"""SELECT {_date('invoice_date')} AS invoice_date, count(*) AS lines,
+  {_money(f'sum({_RAW_AMOUNT})')} AS total_amount
+FROM ({STREAM_INGEST_SALES_FILES}) GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+
 ORACLE_SQL: dict[str, str] = {
     "dedupe_customers": DEDUPE_CUSTOMERS,
     "dedupe_addresses": DEDUPE_ADDRESSES,
@@ -413,4 +504,16 @@ ORACLE_SQL: dict[str, str] = {
     "check_lookup_keys": CHECK_LOOKUP_KEYS,
     "latest_dept_dates": LATEST_DEPT_DATES,
     "current_dept_assignments": CURRENT_DEPT_ASSIGNMENTS,
+    "check_filled": CHECK_FILLED,
+    "check_dimension_unique": CHECK_DIMENSION_UNIQUE,
+    "check_star_integrity": CHECK_STAR_INTEGRITY,
+    "build_sales_star": BUILD_SALES_STAR,
+    "export_star_csv": EXPORT_STAR_CSV,
+    "land_raw_zone": LAND_RAW_ZONE,
+    "register_raw_tables": REGISTER_RAW_TABLES,
+    "ingest_sales_extract": INGEST_SALES_EXTRACT,
+    "quarantine_malformed_lines": QUARANTINE_MALFORMED_LINES,
+    "upsert_relanded_files": UPSERT_RELANDED_FILES,
+    "stream_ingest_sales_files": STREAM_INGEST_SALES_FILES,
+    "stream_daily_revenue": STREAM_DAILY_REVENUE,
 }

@@ -8,10 +8,12 @@ from starloom import jobs
 from starloom.plans.oracle_sql import ORACLE_SQL
 from tests.conftest import assert_same_rows, duck
 
-ODD_ONLY = {"fact_sales", "parse_sales_measures", "parse_invoice_dates", "enrich_sales_lines"}
+ODD_ONLY = {"fact_sales", "parse_sales_measures", "parse_invoice_dates", "enrich_sales_lines", "ingest_sales_extract"}
+# Jobs with staged input that live outside the library; their own tests cover them.
+STAGED = {"stream_ingest_sales_files", "stream_daily_revenue"}
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(set(ORACLE_SQL) - STAGED))
 def test_matches_sql_on_odd_tables(spark, data_dir, name):
     folder = f"{data_dir}/odd"
     got = getattr(jobs, name)(spark, folder)
@@ -20,7 +22,7 @@ def test_matches_sql_on_odd_tables(spark, data_dir, name):
     assert_same_rows(got.collect(), expected.fetchall())
 
 
-@pytest.mark.parametrize("name", sorted(set(ORACLE_SQL) - ODD_ONLY))
+@pytest.mark.parametrize("name", sorted(set(ORACLE_SQL) - ODD_ONLY - STAGED))
 def test_matches_sql_at_smallest_scale(spark, data_dir, name):
     folder = f"{data_dir}/sf0.001"
     got = getattr(jobs, name)(spark, folder)
