@@ -325,3 +325,18 @@ def enrich_sales_lines(raw: RawTables, **join_options) -> DataFrame:
 def materialize_profile(raw: RawTables) -> DataFrame:
     """The customer profile computed once and checkpointed to the shared checkpoint folder."""
     return customer_profile(enriched_customers(raw)).checkpoint(eager=True)
+
+
+def load_star(spark, gold_dir: str) -> Star:
+    """The star as published by ``build_sales_star``: reports then scan only the columns they use."""
+    tables = [spark.read.parquet(f"{gold_dir}/{name}") for name in ("fact_sales", "dim_time", "dim_customer", "dim_location")]
+    return Star(*tables)
+
+
+def register_star_views(star: Star, prefix: str = "") -> list[str]:
+    """Name the star's tables as temporary views so they can be queried with ``spark.sql``."""
+    names = []
+    for name, df in star.tables().items():
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names

@@ -164,3 +164,19 @@ def test_salted_fact_equals_broadcast_fact(spark, data_dir):
     salted = sales_model.fact_sales(raw.sales, profile, broadcast_rows=None, hot_share=0.01, rows_per_salt=500)
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
     assert salted.agg(F.count(F.lit(1))).first()[0] == plain.count()
+
+
+def test_reports_over_published_star_equal_lazy_star(spark, data_dir, scratch_dir):
+    from starloom.sources import zones
+    from starloom.sources.extracts import read_raw_tables
+
+    raw = read_raw_tables(spark, f"{data_dir}/sf0.001")
+    lazy = sales_model.build_star(raw)
+    zones.write_gold(lazy.tables(), scratch_dir)
+    stored = sales_model.load_star(spark, scratch_dir)
+    for report in (star_reports.country_revenue_share, star_reports.top_customers, star_reports.sales_by_month):
+        assert report(stored).collect() == report(lazy).collect()
+    names = sales_model.register_star_views(stored, "gold_")
+    assert names == ["gold_fact_sales", "gold_dim_time", "gold_dim_customer", "gold_dim_location"]
+    total = spark.sql("SELECT CAST(sum(amount) AS DECIMAL(18,2)) AS t FROM gold_fact_sales").first().t
+    assert total == star_reports.total_revenue(stored).first().total_amount
