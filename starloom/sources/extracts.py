@@ -7,8 +7,6 @@ select a file's columns in order and rename them, casting every value to text.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,22 +109,56 @@ def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> Data
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """The five raw extracts, bound by position and typed as text."""
+    """The five raw extracts, bound by position and typed as text.
+
+    Each table is a DataFrame or a zero-argument function returning one; a
+    function is called the first time its table is used, so a job that only
+    needs the sales extract never opens the others.
+    """
+
+    NAMES = ("sales", "customers", "addresses", "divisions", "regions")
+
+    def __init__(self, sales, customers, addresses, divisions, regions):
+        self._tables = dict(zip(self.NAMES, (sales, customers, addresses, divisions, regions)))
+
+    def _get(self, name: str) -> DataFrame:
+        table = self._tables[name]
+        if not isinstance(table, DataFrame):
+            table = self._tables[name] = table()
+        return table
 
-    sales: DataFrame
-    customers: DataFrame
-    addresses: DataFrame
-    divisions: DataFrame
-    regions: DataFrame
+    @property
+    def sales(self) -> DataFrame:
+        return self._get("sales")
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._get("customers")
+
+    @property
+    def addresses(self) -> DataFrame:
+        return self._get("addresses")
+
+    @property
+    def divisions(self) -> DataFrame:
+        return self._get("divisions")
+
+    @property
+    def regions(self) -> DataFrame:
+        return self._get("regions")
 
     def by_source(self) -> dict[str, DataFrame]:
-        return dict(zip(EXTRACTS, (self.sales, self.customers, self.addresses, self.divisions, self.regions)))
+        return {source: self._get(name) for source, name in zip(EXTRACTS, self.NAMES)}
 
 
 def read_raw_tables(spark: SparkSession, root: str) -> RawTables:
     """Read ``<root>/<table>.parquet`` for the five extracts."""
-    tables = [read_extract(spark, f"{root}/{name}.parquet", cols) for name, (_, cols) in EXTRACTS.items()]
-    tables[0] = spread_small_input(tables[0])
-    return RawTables(*tables)
+    def reader(name: str, cols: list[str], spread: bool):
+        def read() -> DataFrame:
+            df = read_extract(spark, f"{root}/{name}.parquet", cols)
+            return spread_small_input(df) if spread else df
+
+        return read
+
+    return RawTables(*[reader(name, cols, name == "invoice_lines") for name, (_, cols) in EXTRACTS.items()])
