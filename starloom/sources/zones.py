@@ -71,6 +71,8 @@ def register_raw_tables(spark: SparkSession, root: str, database: str = "sales_r
             f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false') "
             f"LOCATION {_quote(root + '/' + entity)} COMMENT {_quote(EXTRACT_COMMENTS[entity])}"
         )
+        # The directory may have been re-landed since the table was first read.
+        spark.catalog.refreshTable(f"`{database}`.`{entity}`")
         table = spark.table(f"`{database}`.`{entity}`")
         report.append((entity, len(table.columns), table.count()))
     return spark.createDataFrame(report, "table_name string, column_count int, row_count bigint")

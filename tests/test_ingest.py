@@ -112,3 +112,15 @@ def test_stream_with_restarts_equals_batch_over_first_landings(spark, scratch_di
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
     revenue = {r.invoice_date: (r.lines, r.total_amount) for r in daily_revenue(spark, paths).collect()}
     assert sum(v[0] for v in revenue.values()) == expected.count()
+
+
+def test_register_after_relanding_reads_the_new_files(spark, scratch_dir, data_dir):
+    from starloom.sources.extracts import read_raw_tables
+
+    raw = read_raw_tables(spark, f"{data_dir}/sf0.001")
+    zones.land_raw_zone(spark, raw.by_source(), scratch_dir)
+    zones.register_raw_tables(spark, scratch_dir, "t_reland")
+    spark.table("t_reland.sales").count()
+    zones.land_raw_zone(spark, raw.by_source(), scratch_dir)
+    again = {r.table_name: r.row_count for r in zones.register_raw_tables(spark, scratch_dir, "t_reland").collect()}
+    assert again["sales"] == raw.sales.count()
