@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import percent
+from starloom.operators.lineage import checkpoint
 
 
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
@@ -50,7 +51,7 @@ def global_rank(df: DataFrame, order: list[Column], out: str = "rank") -> DataFr
     unique tie-breaker last in ``order`` for a deterministic result.
     """
     spark = df.sparkSession
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    ranged = checkpoint(df.repartitionByRange(*order).sortWithinPartitions(*order))
     pos = ranged.withColumn("__pid", F.spark_partition_id()).withColumn(
         "__local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     )

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import parse_day_first, round_money
+from starloom.operators.lineage import checkpoint
 from starloom.plans import star_reports
 from starloom.plans.sales_model import Star
 
@@ -40,7 +41,7 @@ def customer_segments(star: Star, k: int = 4, seed: int = 7, max_iter: int = 50)
         ).alias("m"),
     )
     # Iterative fitting reads its input many times: store it once, lineage cut.
-    rfm = rfm.checkpoint(eager=True)
+    rfm = checkpoint(rfm)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw_features"),
@@ -77,9 +78,9 @@ def delivery_examples(star: Star) -> DataFrame:
 FEATURES = ["item_class", "u_m", "customer_key", "region_name", "invoice_month"]
 
 
-def late_delivery_classifier(star: Star, test_share: float = 0.2, seed: int = 11) -> DataFrame:
+def late_delivery_classifier(star: Star, test_share: float = 0.2) -> DataFrame:
     """Train on most invoices, evaluate on the rest; one row per split with rows, accuracy and AUC."""
-    examples = (
+    examples = checkpoint(
         delivery_examples(star)
         .withColumn(
             "split",
@@ -87,7 +88,6 @@ def late_delivery_classifier(star: Star, test_share: float = 0.2, seed: int = 11
                 "train"
             ),
         )
-        .checkpoint(eager=True)
     )
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in FEATURES]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in FEATURES], outputCols=[f"{c}_oh" for c in FEATURES], handleInvalid="keep")

@@ -36,6 +36,7 @@ from starloom.functions import (
     unknown_key,
 )
 from starloom.operators import keep_first_by_key, lookup_join, skew_safe_join
+from starloom.operators.lineage import checkpoint
 from starloom.sources.extracts import SALES_COLUMNS, RawTables
 
 MONEY_COLUMNS = [
@@ -324,7 +325,7 @@ def enrich_sales_lines(raw: RawTables, **join_options) -> DataFrame:
 
 def materialize_profile(raw: RawTables) -> DataFrame:
     """The customer profile computed once and checkpointed to the shared checkpoint folder."""
-    return customer_profile(enriched_customers(raw)).checkpoint(eager=True)
+    return checkpoint(customer_profile(enriched_customers(raw)))
 
 
 def load_star(spark, gold_dir: str) -> Star:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.operators.lineage import checkpoint
 from starloom.sources.landing import is_data_line
 
 TARGET_SCHEMA = T.StructType(
@@ -37,11 +38,10 @@ def merge_landings(spark: SparkSession, landed: DataFrame, target: str) -> None:
     current = _current(spark, target).groupBy("file_name").agg(F.max("landed_at").alias("held_at"))
     latest = landed.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
     # Checkpointed so the write below does not read the partitions it replaces.
-    to_apply = (
+    to_apply = checkpoint(
         latest.join(current, "file_name", "left")
         .where(F.col("held_at").isNull() | (F.col("landed_at") >= F.col("held_at")))
         .select("file_name", "landed_at")
-        .checkpoint(eager=True)
     )
     rows = landed.join(to_apply, ["file_name", "landed_at"], "left_semi")
     (
