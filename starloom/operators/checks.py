@@ -55,12 +55,14 @@ def reconcile(
     ).withColumn("matched", F.col(diff_col) == 0)
 
 
-def unresolved_count(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+def unresolved_count(fact: DataFrame, dim: DataFrame, key: str, weight: str | None = None) -> DataFrame:
     """Number of ``fact`` rows whose ``key`` has no row in ``dim``, as one row ``unresolved``.
 
     The fact is first reduced to one row per key, so the anti join only sees
-    distinct keys.
+    distinct keys.  With ``weight``, each input row stands for that many fact
+    rows (a fact already reduced to counts).
     """
-    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    per_key = fact.groupBy(key).agg(n.alias("__n"))
     missing = per_key.join(dim.select(key).distinct(), key, "left_anti")
     return missing.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("unresolved"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import is_present, parse_day_first, percent, round_money
-from starloom.operators import global_rank, running_sum, skew_safe_join, top_k
+from starloom.operators import global_rank, skew_safe_join, top_k
 from starloom.plans import star_reports
 from starloom.plans.raw_reports import raw_quantity
 from starloom.plans.sales_model import Star
@@ -94,8 +94,15 @@ def customer_revenue_deciles(star: Star) -> DataFrame:
     banded = ranked.withColumn("decile", F.ceil(F.col("r") * 10 / n).cast("int"))
     bands = banded.groupBy("decile").agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("exact"))
     total = value.agg(F.sum("revenue")).scalar()
-    # At most ten bands, so the running total over them is a ten-row window.
-    out = running_sum(bands, "exact", [], ["decile"], "cum")
+    # Cumulative revenue of deciles 1..d for every d, as ten conditional sums in one
+    # aggregate, unpivoted to one row per decile.
+    cum_sums = banded.agg(
+        *[F.sum(F.when(F.col("decile") <= d, F.col("revenue"))).alias(str(d)) for d in range(1, 11)]
+    )
+    cum = cum_sums.unpivot([], [str(d) for d in range(1, 11)], "decile", "cum").select(
+        F.col("decile").cast("int").alias("decile"), "cum"
+    )
+    out = bands.join(cum, "decile")
     return out.select(
         "decile",
         "customers",

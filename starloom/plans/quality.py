@@ -58,13 +58,18 @@ def check_dimension_unique(star: Star) -> DataFrame:
 
 
 def check_star_integrity(raw: RawTables, star: Star) -> DataFrame:
-    """Row counts of sales and fact, and fact rows whose keys resolve to no dimension member."""
+    """Row counts of sales and fact, and fact rows whose keys resolve to no dimension member.
+
+    The fact is reduced once to a row count per key combination; every figure
+    comes from that one aggregate, so the fact is computed a single time.
+    """
     sales_rows = raw.sales.agg(F.count(F.lit(1)).alias("sales_rows"))
-    fact_rows = star.fact.agg(F.count(F.lit(1)).alias("fact_rows"))
+    combos = star.fact.groupBy("customer_sk", "time_sk", "location_sk").agg(F.count(F.lit(1)).alias("n"))
+    fact_rows = combos.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("fact_rows"))
     parts = [
-        unresolved_count(star.fact, star.dim_customer, "customer_sk").withColumnRenamed("unresolved", "unresolved_customer"),
-        unresolved_count(star.fact, star.dim_time, "time_sk").withColumnRenamed("unresolved", "unresolved_time"),
-        unresolved_count(star.fact, star.dim_location, "location_sk").withColumnRenamed("unresolved", "unresolved_location"),
+        unresolved_count(combos, star.dim_customer, "customer_sk", "n").withColumnRenamed("unresolved", "unresolved_customer"),
+        unresolved_count(combos, star.dim_time, "time_sk", "n").withColumnRenamed("unresolved", "unresolved_time"),
+        unresolved_count(combos, star.dim_location, "location_sk", "n").withColumnRenamed("unresolved", "unresolved_location"),
     ]
     # Every part is a single global aggregate row; stitch them as scalar subqueries.
     one = sales_rows.select(

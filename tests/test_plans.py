@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from starloom import jobs
 
 
@@ -34,3 +36,53 @@ def test_invalid_dates_filter_reaches_the_scan(spark, data_dir):
     df = quality.invalid_invoice_dates(read_raw_tables(spark, f"{data_dir}/sf0.001"))
     plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(invoice_date)]" in plan
+
+
+WINDOWED_AND_RANKED = [
+    "top_items_per_year",
+    "cumulative_monthly_revenue",
+    "customer_revenue_deciles",
+    "country_revenue_growth",
+    "dedupe_customers",
+    "dedupe_addresses",
+    "current_dept_assignments",
+    "top_customers",
+    "fact_sales",
+    "enrich_sales_lines",
+]
+
+
+@pytest.mark.parametrize("name", WINDOWED_AND_RANKED)
+def test_no_single_task_window_and_no_python(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    plan = plan_text(df)
+    assert all(bracket_groups(line) == 3 for line in plan.split("\n") if "Window [" in line), plan
+    assert "Python" not in plan
+
+
+def bracket_groups(line: str) -> int:
+    """Top-level ``[...]`` groups after ``Window``: expressions, partition keys, order (two when unpartitioned)."""
+    text, depth, groups = line[line.index("Window [") + len("Window ") :], 0, 0
+    for ch in text:
+        if ch == "[":
+            if depth == 0:
+                groups += 1
+            depth += 1
+        elif ch == "]":
+            depth -= 1
+    return groups
+
+
+def test_bracket_groups_spots_an_unpartitioned_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    unpartitioned = spark.range(5).withColumn("c", F.sum("id").over(Window.orderBy("id")))
+    partitioned = spark.range(5).withColumn("c", F.sum("id").over(Window.partitionBy(F.col("id") % 2).orderBy("id")))
+
+    def window_lines(df):
+        return [x for x in plan_text(df).split("\n") if "Window [" in x]
+
+    assert [bracket_groups(x) for x in window_lines(unpartitioned)] == [2]
+    assert [bracket_groups(x) for x in window_lines(partitioned)] == [3]
