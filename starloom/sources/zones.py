@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,12 +80,24 @@ def register_raw_tables(spark: SparkSession, root: str, database: str = "sales_r
     return spark.createDataFrame(report, "table_name string, column_count int, row_count bigint")
 
 
-def write_gold(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Write each table to ``<root>/<name>`` as Parquet, replacing the previous run."""
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = f"{root}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
+def write_gold(tables: dict[str, DataFrame], root: str, parallel: bool = True) -> dict[str, str]:
+    """Write each table to ``<root>/<name>`` as Parquet, replacing the previous run.
+
+    The writes are independent Spark jobs; with ``parallel`` they are submitted
+    together from driver threads, so the small dimension jobs run alongside the
+    fact instead of after it.
+    """
+    paths = {name: f"{root}/{name}" for name in tables}
+
+    def write(name: str) -> None:
+        tables[name].write.mode("overwrite").parquet(paths[name])
+
+    if parallel and len(tables) > 1:
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            list(pool.map(write, tables))
+    else:
+        for name in tables:
+            write(name)
     return paths
 
 
