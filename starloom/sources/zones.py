@@ -29,19 +29,32 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def concurrently(tasks: list, parallel: bool = True) -> list:
+    """Run independent Spark jobs (zero-argument functions) from driver threads; results in order."""
+    if not parallel or len(tasks) < 2:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def land_raw_zone(spark: SparkSession, extracts: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each extract to ``<root>/<entity>`` as text and report rows and columns landed.
 
     Row counts are read back from the written files, so the report states what
-    the raw zone now holds.
+    the raw zone now holds.  The extracts land as concurrent jobs.
     """
-    report = []
-    for source, df in extracts.items():
-        entity, columns = EXTRACTS[source]
-        path = f"{root}/{entity}"
-        write_delimited(df.select(*columns), path)
-        landed = read_delimited(spark, path, columns, multiline=True)
-        report.append((entity, landed.count(), len(columns)))
+
+    def land(source: str, df: DataFrame):
+        def run():
+            entity, columns = EXTRACTS[source]
+            path = f"{root}/{entity}"
+            write_delimited(df.select(*columns), path)
+            landed = read_delimited(spark, path, columns, multiline=True)
+            return (entity, landed.count(), len(columns))
+
+        return run
+
+    report = concurrently([land(source, df) for source, df in extracts.items()])
     return spark.createDataFrame(report, "entity string, row_count bigint, column_count int")
 
 
@@ -89,15 +102,10 @@ def write_gold(tables: dict[str, DataFrame], root: str, parallel: bool = True) -
     """
     paths = {name: f"{root}/{name}" for name in tables}
 
-    def write(name: str) -> None:
-        tables[name].write.mode("overwrite").parquet(paths[name])
+    def write(name: str):
+        return lambda: tables[name].write.mode("overwrite").parquet(paths[name])
 
-    if parallel and len(tables) > 1:
-        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-            list(pool.map(write, tables))
-    else:
-        for name in tables:
-            write(name)
+    concurrently([write(name) for name in tables], parallel)
     return paths
 
 
@@ -119,18 +127,26 @@ def as_export_text(df: DataFrame, decimal_comma: bool = False, sentinel: str = S
 def export_delimited(
     spark: SparkSession, tables: dict[str, DataFrame], root: str, *, decimal_comma: bool = False
 ) -> DataFrame:
-    """Publish each table to ``<root>/<name>`` as ``;`` text with a header and report rows read back."""
-    report = []
-    for name, df in tables.items():
-        path = f"{root}/{name}"
-        write_delimited(as_export_text(df, decimal_comma), path, null_value="")
-        back = (
-            spark.read.option("header", True)
-            .option("sep", ";")
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("multiLine", True)
-            .csv(path)
-        )
-        report.append((name, back.count()))
+    """Publish each table to ``<root>/<name>`` as ``;`` text with a header and report rows read back.
+
+    The tables are exported as concurrent jobs.
+    """
+
+    def export(name: str, df: DataFrame):
+        def run():
+            path = f"{root}/{name}"
+            write_delimited(as_export_text(df, decimal_comma), path, null_value="")
+            back = (
+                spark.read.option("header", True)
+                .option("sep", ";")
+                .option("quote", '"')
+                .option("escape", '"')
+                .option("multiLine", True)
+                .csv(path)
+            )
+            return (name, back.count())
+
+        return run
+
+    report = concurrently([export(name, df) for name, df in tables.items()])
     return spark.createDataFrame(report, "table_name string, row_count bigint")
