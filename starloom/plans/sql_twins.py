@@ -1,4 +1,4 @@
-"""DuckDB SQL twins of the jobs, used by the tests to check the Spark plans.
+"""DuckDB SQL twins of the jobs, used by the tests to check the Spark versions.
 
 Each constant computes, over views named after the extract tables
 (``invoice_lines``, ``customer_master``, ``customer_addresses``, ``divisions``,
@@ -452,7 +452,7 @@ STREAM_DAILY_REVENUE = f"""SELECT {_date('invoice_date')} AS invoice_date, count
   {_money(f'sum({_RAW_AMOUNT})')} AS total_amount
 FROM ({STREAM_INGEST_SALES_FILES}) GROUP BY 1 ORDER BY 1 NULLS FIRST"""
 
-ORACLE_SQL: dict[str, str] = {
+SQL_TWINS: dict[str, str] = {
     "dedupe_customers": DEDUPE_CUSTOMERS,
     "dedupe_addresses": DEDUPE_ADDRESSES,
     "parse_sales_measures": PARSE_SALES_MEASURES,

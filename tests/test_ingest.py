@@ -18,6 +18,7 @@ HEADER = ";".join(SALES_COLUMNS)
 
 
 def data_line(invoice_date="01/02/2018", amount="10,5", extra=0, cut=None):
+    """A landed sales line made up for the test; ``cut`` and ``extra`` corrupt it on purpose."""
     fields = ["" for _ in SALES_COLUMNS]
     fields[SALES_COLUMNS.index("invoice_date")] = invoice_date
     fields[SALES_COLUMNS.index("sales_amount")] = amount

@@ -19,6 +19,7 @@ from starloom.operators import (
 
 
 def test_survivor_is_first_by_other_columns_null_last(spark):
+    # Conflicting re-registrations made up for the test.
     rows = [
         ("k1", "Acme", "1"),
         ("k1", "ACME", "2"),

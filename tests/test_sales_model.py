@@ -20,6 +20,9 @@ from starloom.sources.extracts import (
 )
 
 
+# Sales, customers and addresses below are made up for the tests.
+
+
 def sale(customer_key, invoice_date, amount, quantity="1", item="widget", invoice="1", line="1"):
     row = dict.fromkeys(SALES_COLUMNS)
     row.update(customer_key=customer_key, invoice_date=invoice_date, sales_amount=amount, sales_quantity=quantity,
