@@ -105,8 +105,13 @@ def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> Data
     inputs already have many partitions and pass through untouched, so no
     shuffle is added at scale.
     """
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+    try:
+        n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(n) if current < n else df
 
 
 class RawTables:
