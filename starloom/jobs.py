@@ -178,6 +178,10 @@ def customer_rfm(spark, root):
     return star_reports.customer_rfm(star(spark, root))
 
 
+def customer_first_purchase_cohorts(spark, root):
+    return star_reports.customer_first_purchase_cohorts(star(spark, root))
+
+
 def customer_revenue_deciles(spark, root):
     return analytics.customer_revenue_deciles(star(spark, root))
 

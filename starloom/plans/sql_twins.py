@@ -263,6 +263,17 @@ ranked AS (
 bands AS (SELECT decile, count(*) AS customers, sum(revenue) AS s FROM ranked GROUP BY decile)""",
 )
 
+CUSTOMER_FIRST_PURCHASE_COHORTS = _star(
+    f"""SELECT CAST(floor(first_t / 12) AS INT) AS cohort_year, CAST(first_t % 12 + 1 AS INT) AS cohort_month,
+       CAST(t - first_t AS INT) AS months_since_first, count(*) AS customers, {_money('sum(amount)')} AS total_amount
+FROM (SELECT m.*, min(t) OVER (PARTITION BY customer_key) AS first_t FROM km m)
+GROUP BY 1, 2, 3 ORDER BY 1, 2, 3""",
+    """km AS (
+  SELECT c.customer_key, year(f.invoice_date) * 12 + month(f.invoice_date) - 1 AS t, sum(f.amount) AS amount
+  FROM fact f JOIN dim_customer c ON f.customer_sk = c.customer_sk
+  WHERE f.invoice_date IS NOT NULL GROUP BY 1, 2)""",
+)
+
 _RAW_AMOUNT = _num("sales_amount")
 _RAW_QTY = _num("sales_quantity", comma=False)
 
@@ -485,6 +496,7 @@ SQL_TWINS: dict[str, str] = {
     "basket_size_by_month": BASKET_SIZE_BY_MONTH,
     "customer_rfm": CUSTOMER_RFM,
     "customer_revenue_deciles": CUSTOMER_REVENUE_DECILES,
+    "customer_first_purchase_cohorts": CUSTOMER_FIRST_PURCHASE_COHORTS,
     "raw_total_revenue": RAW_TOTAL_REVENUE,
     "raw_total_units": RAW_TOTAL_UNITS,
     "raw_best_seller": RAW_BEST_SELLER,

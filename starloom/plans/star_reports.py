@@ -287,3 +287,36 @@ def customer_value(star: Star) -> DataFrame:
 def customer_rfm(star: Star) -> DataFrame:
     """Recency, frequency and monetary value per cleaned customer key, dated lines only."""
     return customer_value(star).drop("exact")
+
+
+def customer_first_purchase_cohorts(star: Star) -> DataFrame:
+    """Customers grouped by the month of their first dated invoice, with activity in each later month.
+
+    One row per (cohort year and month, months since the first purchase):
+    ``customers`` counts the cohort's customers who bought in that month and
+    ``total_amount`` is their revenue then, rounded to cents after summing.
+    Customers are the cleaned ``customer_key`` values; undated lines are left
+    out.  Everything is grouped aggregates: the fact is reduced per customer key
+    and month before the join that finds each customer's first month.
+    """
+    dated = star.fact.where(F.col("invoice_date").isNotNull())
+    per_sk_month = dated.groupBy(
+        "customer_sk", (F.year("invoice_date") * 12 + F.month("invoice_date") - 1).alias("t")
+    ).agg(_sum("amount"))
+    per_key_month = (
+        per_sk_month.join(star.dim_customer.select("customer_sk", "customer_key"), "customer_sk")
+        .groupBy("customer_key", "t")
+        .agg(F.sum("amount").alias("amount"))
+    )
+    first = per_key_month.groupBy("customer_key").agg(F.min("t").alias("first_t"))
+    active = per_key_month.join(first, "customer_key")
+    cohorts = active.groupBy("first_t", (F.col("t") - F.col("first_t")).alias("months_since_first")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("amount").alias("exact")
+    )
+    return cohorts.select(
+        F.floor(F.col("first_t") / 12).cast("int").alias("cohort_year"),
+        (F.pmod(F.col("first_t"), F.lit(12)) + 1).cast("int").alias("cohort_month"),
+        F.col("months_since_first").cast("int").alias("months_since_first"),
+        "customers",
+        round_money("exact").alias("total_amount"),
+    ).orderBy("cohort_year", "cohort_month", "months_since_first")
