@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import analytics, dept_history, models, quality, raw_reports, sales_model, star_reports
 from starloom.operators import fill_missing_text
+from starloom.operators.lineage import checkpoint
 from starloom.sources import landing, zones
 from starloom.sources.extracts import RawTables, read_raw_tables
 from starloom.streaming import upsert
@@ -82,10 +83,15 @@ def fact_sales(spark, root):
 
 
 def build_sales_star(spark, root):
-    """The batch job: profile computed once, then the fact and three dimensions written to gold."""
+    """The batch job: profile computed once, then the fact and three dimensions written to gold.
+
+    The customer profile and the distinct sales customer keys are checkpointed
+    first; the four tables are then written as concurrent jobs that read them.
+    """
     raw = raw_tables(spark, root)
     profile = sales_model.materialize_profile(raw)
-    built = sales_model.build_star(raw, profile=profile)
+    keys = checkpoint(sales_model.sales_customer_keys(raw.sales))
+    built = sales_model.build_star(raw, profile=profile, sales_keys=keys)
     paths = zones.write_gold(built.tables(), work_dir(spark, root, "gold"))
     counts = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

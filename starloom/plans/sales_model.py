@@ -262,15 +262,18 @@ class Star:
         }
 
 
-def build_star(raw: RawTables, profile: DataFrame | None = None, **join_options) -> Star:
+def build_star(
+    raw: RawTables, profile: DataFrame | None = None, sales_keys: DataFrame | None = None, **join_options
+) -> Star:
     """The star over the raw tables.
 
     The customer profile feeds the fact and both customer-side dimensions, so it
     is computed once and checkpointed (pass ``profile`` to reuse a stored one);
-    everything else stays lazy.
+    everything else stays lazy.  ``sales_keys`` may likewise pass stored
+    distinct sales customer keys.
     """
     profile = materialize_profile(raw) if profile is None else profile
-    keys = sales_customer_keys(raw.sales)
+    keys = sales_customer_keys(raw.sales) if sales_keys is None else sales_keys
     return Star(
         fact=fact_sales(raw.sales, profile, **join_options),
         dim_time=dim_time(raw.sales),
