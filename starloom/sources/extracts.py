@@ -167,3 +167,16 @@ def read_raw_tables(spark: SparkSession, root: str) -> RawTables:
         return read
 
     return RawTables(*[reader(name, cols, name == "invoice_lines") for name, (_, cols) in EXTRACTS.items()])
+
+
+def raw_tables_from_catalog(spark: SparkSession, database: str) -> RawTables:
+    """The five extracts read through the catalog tables ``database.sales`` … ``database.regions``.
+
+    Tables are opened by qualified name when first used; columns bind by
+    position as the tables declare them.
+    """
+
+    def reader(entity: str, cols: list[str]):
+        return lambda: bind_by_position(spark.table(f"`{database}`.`{entity}`"), cols)
+
+    return RawTables(*[reader(entity, cols) for entity, cols in EXTRACTS.values()])

@@ -125,3 +125,31 @@ def test_register_after_relanding_reads_the_new_files(spark, scratch_dir, data_d
     zones.land_raw_zone(spark, raw.by_source(), scratch_dir)
     again = {r.table_name: r.row_count for r in zones.register_raw_tables(spark, scratch_dir, "t_reland").collect()}
     assert again["sales"] == raw.sales.count()
+
+
+def test_unquoted_text_reader_keeps_quotes_and_binds_by_position(spark, scratch_dir):
+    # Dirty extract lines made up for the test: a lone quote, a short row, a long row, \N, an empty line.
+    path = f"{scratch_dir}/dirty"
+    lines = ['a;b;c', '1;"x;3', '4;5', '6;7;8;9', '\\N;;z', '', '10;11;12']
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(path)
+    rows = read_delimited(spark, path, ["p", "q", "r"], quoting=False).collect()
+    assert [tuple(r) for r in rows] == [
+        ("1", '"x', "3"),
+        ("4", "5", None),
+        ("6", "7", "8"),
+        (None, None, "z"),
+        ("10", "11", "12"),
+    ]
+
+
+def test_star_from_registered_text_tables_equals_star_from_extracts(spark, scratch_dir, data_dir):
+    from starloom.plans import sales_model, star_reports
+    from starloom.sources.extracts import raw_tables_from_catalog, read_raw_tables
+
+    raw = read_raw_tables(spark, f"{data_dir}/odd")
+    zones.land_raw_zone(spark, raw.by_source(), scratch_dir)
+    zones.register_raw_tables(spark, scratch_dir, "t_text_star")
+    from_text = raw_tables_from_catalog(spark, "t_text_star")
+    assert from_text.sales.exceptAll(raw.sales).count() == 0 and raw.sales.exceptAll(from_text.sales).count() == 0
+    for report in (star_reports.country_revenue_share, star_reports.top_customers):
+        assert report(sales_model.build_star(from_text)).collect() == report(sales_model.build_star(raw)).collect()
