@@ -184,6 +184,10 @@ def customer_rfm(spark, root):
     return star_reports.customer_rfm(star(spark, root))
 
 
+def revenue_by_item_class_month(spark, root):
+    return star_reports.revenue_by_item_class_month(star(spark, root))
+
+
 def customer_first_purchase_cohorts(spark, root):
     return star_reports.customer_first_purchase_cohorts(star(spark, root))
 

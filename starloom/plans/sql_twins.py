@@ -274,6 +274,13 @@ GROUP BY 1, 2, 3 ORDER BY 1, 2, 3""",
   WHERE f.invoice_date IS NOT NULL GROUP BY 1, 2)""",
 )
 
+REVENUE_BY_ITEM_CLASS_MONTH = _star(
+    f"""SELECT f.item_class, t.year, t.month, count(*) AS lines, CAST(sum(f.quantity) AS DOUBLE) AS total_quantity,
+       {_money('sum(f.amount)')} AS total_amount
+FROM fact f JOIN dim_time t ON f.time_sk = t.time_sk
+GROUP BY 1, 2, 3 ORDER BY 1, 2 NULLS FIRST, 3 NULLS FIRST"""
+)
+
 _RAW_AMOUNT = _num("sales_amount")
 _RAW_QTY = _num("sales_quantity", comma=False)
 
@@ -497,6 +504,7 @@ SQL_TWINS: dict[str, str] = {
     "customer_rfm": CUSTOMER_RFM,
     "customer_revenue_deciles": CUSTOMER_REVENUE_DECILES,
     "customer_first_purchase_cohorts": CUSTOMER_FIRST_PURCHASE_COHORTS,
+    "revenue_by_item_class_month": REVENUE_BY_ITEM_CLASS_MONTH,
     "raw_total_revenue": RAW_TOTAL_REVENUE,
     "raw_total_units": RAW_TOTAL_UNITS,
     "raw_best_seller": RAW_BEST_SELLER,

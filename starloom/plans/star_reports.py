@@ -320,3 +320,21 @@ def customer_first_purchase_cohorts(star: Star) -> DataFrame:
         "customers",
         round_money("exact").alias("total_amount"),
     ).orderBy("cohort_year", "cohort_month", "months_since_first")
+
+
+def revenue_by_item_class_month(star: Star) -> DataFrame:
+    """Lines, units and revenue per (item class, invoice year, month); NULL year and month for undated lines.
+
+    The fact is reduced per (time key, item class) before joining the time
+    dimension, so the join sees one row per class and date.
+    """
+    joined = _by_time(star, ["item_class"], [_lines(), _sum("quantity"), _sum("amount")], ["year", "month"])
+    return (
+        joined.groupBy("item_class", "year", "month")
+        .agg(
+            F.sum("lines").alias("lines"),
+            as_double(F.sum("quantity")).alias("total_quantity"),
+            round_money(F.sum("amount")).alias("total_amount"),
+        )
+        .orderBy("item_class", F.asc_nulls_first("year"), F.asc_nulls_first("month"))
+    )
