@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import parse_day_first, round_money
+from starloom.operators import skew_safe_join
 from starloom.operators.lineage import checkpoint
 from starloom.plans import star_reports
 from starloom.plans.sales_model import Star
@@ -68,11 +69,11 @@ def delivery_examples(star: Star) -> DataFrame:
         F.month("invoice_date").cast("string").alias("invoice_month"),
         (actual > promised).cast("double").alias("late"),
     )
-    return (
-        lines.join(star.dim_customer.select("customer_sk", "customer_key"), "customer_sk")
-        .join(star.dim_location.select("location_sk", "region_name"), "location_sk")
-        .drop("customer_sk", "location_sk")
+    with_customer = skew_safe_join(lines, star.dim_customer.select("customer_sk", "customer_key"), "customer_sk", "inner")
+    with_region = skew_safe_join(
+        with_customer, star.dim_location.select("location_sk", "region_name"), "location_sk", "inner"
     )
+    return with_region.drop("customer_sk", "location_sk")
 
 
 FEATURES = ["item_class", "u_m", "customer_key", "region_name", "invoice_month"]

@@ -302,14 +302,16 @@ def parse_invoice_dates(sales: DataFrame) -> DataFrame:
 
 def enrich_sales_lines(raw: RawTables, **join_options) -> DataFrame:
     """Every sales line with its matched customer, address country, division and region names, raw."""
-    enriched = enriched_customers(raw).select(
-        "customer_key",
-        F.col("customer_key").alias("__matched_key"),
-        "customer",
-        "address_number",
-        "country",
-        "division_name",
-        "region_name",
+    enriched = checkpoint(
+        enriched_customers(raw).select(
+            "customer_key",
+            F.col("customer_key").alias("__matched_key"),
+            "customer",
+            "address_number",
+            "country",
+            "division_name",
+            "region_name",
+        )
     )
     lines = raw.sales.select("invoice_number", "line_number", "customer_key")
     joined = skew_safe_join(lines, enriched, "customer_key", "left", **join_options)

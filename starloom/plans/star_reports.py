@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom import SENTINEL
 from starloom.functions import as_double, percent, round_money
-from starloom.operators import running_sum, top_k, top_k_per_group
+from starloom.operators import running_sum, skew_safe_join, top_k, top_k_per_group
 from starloom.plans.sales_model import Star
 
 
@@ -245,7 +245,8 @@ def basket_size_by_month(star: Star) -> DataFrame:
         .groupBy("time_sk", "invoice_number")
         .agg(_lines())
     )
-    joined = per_invoice.join(star.dim_time.select("time_sk", "year", "month"), "time_sk").where(
+    # One row per invoice and date: a hot date is handled by the size-checked join.
+    joined = skew_safe_join(per_invoice, star.dim_time.select("time_sk", "year", "month"), "time_sk", "inner").where(
         F.col("year").isNotNull()
     )
     # One invoice can span several days of a month; count it once per month.
@@ -264,7 +265,8 @@ def customer_value(star: Star) -> DataFrame:
     per_invoice = dated.groupBy("customer_sk", "invoice_number").agg(
         F.max("invoice_date").alias("last_invoice"), _sum("amount")
     )
-    joined = per_invoice.join(star.dim_customer.select("customer_sk", "customer_key"), "customer_sk")
+    # One row per customer and invoice: a customer with many invoices is salted or the dimension broadcast.
+    joined = skew_safe_join(per_invoice, star.dim_customer.select("customer_sk", "customer_key"), "customer_sk", "inner")
     per_key_invoice = joined.groupBy("customer_key", "invoice_number").agg(
         F.max("last_invoice").alias("last_invoice"), F.sum("amount").alias("amount")
     )
