@@ -43,42 +43,52 @@ def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def dedupe_customers(spark, root):
+    """One customer row per customer key; the survivor sorts first by the other columns."""
     return sales_model.dedupe_customers(raw_tables(spark, root).customers)
 
 
 def dedupe_addresses(spark, root):
+    """One address row per address number; the survivor sorts first by the other columns."""
     return sales_model.dedupe_addresses(raw_tables(spark, root).addresses)
 
 
 def parse_sales_measures(spark, root):
+    """Every sales line's eight measures as decimals (decimal comma read, missing as 0)."""
     return sales_model.parse_sales_measures(raw_tables(spark, root).sales)
 
 
 def parse_invoice_dates(spark, root):
+    """Every sales line's day-first invoice date parsed, with calendar parts and labels."""
     return sales_model.parse_invoice_dates(raw_tables(spark, root).sales)
 
 
 def fill_missing_customer_text(spark, root):
+    """The customer extract with every missing value replaced by the sentinel text."""
     return fill_missing_text(raw_tables(spark, root).customers)
 
 
 def enrich_sales_lines(spark, root):
+    """Every sales line with its matched customer, country, division and region, raw."""
     return sales_model.enrich_sales_lines(raw_tables(spark, root))
 
 
 def dim_time(spark, root):
+    """Writes the time dimension to the gold zone and returns it."""
     return _written(spark, star(spark, root).dim_time, work_dir(spark, root, "gold", "dim_time"))
 
 
 def dim_customer(spark, root):
+    """Writes the customer dimension to the gold zone and returns it."""
     return _written(spark, star(spark, root).dim_customer, work_dir(spark, root, "gold", "dim_customer"))
 
 
 def dim_location(spark, root):
+    """Writes the location dimension to the gold zone and returns it."""
     return _written(spark, star(spark, root).dim_location, work_dir(spark, root, "gold", "dim_location"))
 
 
 def fact_sales(spark, root):
+    """Writes the sales fact to the gold zone and returns it."""
     return _written(spark, star(spark, root).fact, work_dir(spark, root, "gold", "fact_sales"))
 
 
@@ -101,114 +111,142 @@ def build_sales_star(spark, root):
 
 
 def total_revenue(spark, root):
+    """Total revenue over the star."""
     return star_reports.total_revenue(star(spark, root))
 
 
 def total_units(spark, root):
+    """Total units over the star."""
     return star_reports.total_units(star(spark, root))
 
 
 def best_seller(spark, root):
+    """The item with the most units over the star."""
     return star_reports.best_seller(star(spark, root))
 
 
 def top_items_by_units(spark, root):
+    """The five items with the most units over the star."""
     return star_reports.top_items_by_units(star(spark, root))
 
 
 def top_items_by_revenue(spark, root):
+    """The five items with the most revenue over the star."""
     return star_reports.top_items_by_revenue(star(spark, root))
 
 
 def sales_by_month(spark, root):
+    """Units and revenue per calendar month, years pooled, over the star."""
     return star_reports.sales_by_month(star(spark, root))
 
 
 def country_revenue_share(spark, root):
+    """Revenue and share of total revenue per country over the star."""
     return star_reports.country_revenue_share(star(spark, root))
 
 
 def revenue_by_year(spark, root):
+    """Revenue per invoice year over the star."""
     return star_reports.revenue_by_year(star(spark, root))
 
 
 def top_customers(spark, root):
+    """The ten best (customer name, country) groups by revenue over the star."""
     return star_reports.top_customers(star(spark, root))
 
 
 def top_customers_total(spark, root):
+    """Combined rounded revenue of the ten best customers."""
     return star_reports.top_customers_total(star(spark, root))
 
 
 def revenue_by_year_month(spark, root):
+    """Units and revenue per (year, month) over the star."""
     return star_reports.revenue_by_year_month(star(spark, root))
 
 
 def revenue_by_country_year(spark, root):
+    """Lines and revenue per (country, year) over the star."""
     return star_reports.revenue_by_country_year(star(spark, root))
 
 
 def revenue_by_division_region(spark, root):
+    """Lines, units and revenue per (division, region) over the star."""
     return star_reports.revenue_by_division_region(star(spark, root))
 
 
 def top_items_per_year(spark, root):
+    """The five highest-revenue items within each invoice year."""
     return star_reports.top_items_per_year(star(spark, root))
 
 
 def country_revenue_growth(spark, root):
+    """Year-over-year revenue growth per country."""
     return star_reports.country_revenue_growth(star(spark, root))
 
 
 def cumulative_monthly_revenue(spark, root):
+    """Monthly revenue with its running year-to-date total."""
     return star_reports.cumulative_monthly_revenue(star(spark, root))
 
 
 def margin_by_item_class(spark, root):
+    """Revenue, cost, margin and margin share per item class."""
     return star_reports.margin_by_item_class(star(spark, root))
 
 
 def discount_by_sales_rep(spark, root):
+    """List-price revenue, discounts and discount rate per sales rep."""
     return star_reports.discount_by_sales_rep(star(spark, root))
 
 
 def returns_by_item(spark, root):
+    """Returned lines, units and value per item."""
     return star_reports.returns_by_item(star(spark, root))
 
 
 def basket_size_by_month(spark, root):
+    """Invoices, lines and lines per invoice per (year, month)."""
     return star_reports.basket_size_by_month(star(spark, root))
 
 
 def customer_rfm(spark, root):
+    """Recency, frequency and revenue per customer key."""
     return star_reports.customer_rfm(star(spark, root))
 
 
 def revenue_by_item_class_month(spark, root):
+    """Lines, units and revenue per (item class, year, month)."""
     return star_reports.revenue_by_item_class_month(star(spark, root))
 
 
 def customer_first_purchase_cohorts(spark, root):
+    """Monthly cohorts of first purchase with later-month activity."""
     return star_reports.customer_first_purchase_cohorts(star(spark, root))
 
 
 def customer_revenue_deciles(spark, root):
+    """Revenue concentration over ten equal-rank customer bands."""
     return analytics.customer_revenue_deciles(star(spark, root))
 
 
 def approx_amount_quantiles_by_country(spark, root):
+    """Approximate median and 90th percentile of line revenue per country."""
     return analytics.approx_amount_quantiles_by_country(star(spark, root))
 
 
 def customer_segments_kmeans(spark, root):
+    """K-means value segments of customers on recency, frequency and revenue."""
     return models.customer_segments(star(spark, root))
 
 
 def late_delivery_classifier(spark, root):
+    """Train and evaluate a late-delivery classifier; metrics per split."""
     return models.late_delivery_classifier(star(spark, root))
 
 
 def monthly_revenue_forecast(spark, root):
+    """Three-month linear revenue forecast per country."""
     return models.monthly_revenue_forecast(star(spark, root))
 
 
@@ -216,54 +254,67 @@ def monthly_revenue_forecast(spark, root):
 
 
 def raw_total_revenue(spark, root):
+    """Total revenue straight from the sales extract (control figure)."""
     return raw_reports.raw_total_revenue(raw_tables(spark, root))
 
 
 def raw_total_units(spark, root):
+    """Total units straight from the sales extract."""
     return raw_reports.raw_total_units(raw_tables(spark, root))
 
 
 def raw_best_seller(spark, root):
+    """The item with the most units, straight from the sales extract."""
     return raw_reports.raw_best_seller(raw_tables(spark, root))
 
 
 def raw_top_items_by_units(spark, root):
+    """The five items with the most units, straight from the sales extract."""
     return raw_reports.raw_top_items_by_units(raw_tables(spark, root))
 
 
 def raw_top_items_by_revenue(spark, root):
+    """The five items with the most revenue, straight from the sales extract."""
     return raw_reports.raw_top_items_by_revenue(raw_tables(spark, root))
 
 
 def raw_sales_by_month(spark, root):
+    """Units and revenue per two-digit month label, straight from the sales extract."""
     return raw_reports.raw_sales_by_month(raw_tables(spark, root))
 
 
 def raw_country_revenue_share(spark, root):
+    """Revenue share per country joining sales straight to raw addresses."""
     return raw_reports.raw_country_revenue_share(raw_tables(spark, root))
 
 
 def raw_revenue_by_year(spark, root):
+    """Revenue per four-digit year label, straight from the sales extract."""
     return raw_reports.raw_revenue_by_year(raw_tables(spark, root))
 
 
 def raw_top_customers(spark, root):
+    """The ten best customers from the raw tables, join duplication included."""
     return raw_reports.raw_top_customers(raw_tables(spark, root))
 
 
 def late_delivery_by_month(spark, root):
+    """Share of lines delivered after the promised date per (year, month)."""
     return analytics.late_delivery_by_month(raw_tables(spark, root))
 
 
 def approx_distinct_customers_by_month(spark, root):
+    """Estimated distinct buying customers per (year, month)."""
     return analytics.approx_distinct_customers_by_month(raw_tables(spark, root))
 
 
 def approx_heavy_hitter_items(spark, root):
+    """Items holding at least 1% of all positive units."""
     return analytics.approx_heavy_hitter_items(raw_tables(spark, root))
 
 
 def item_pairs_same_invoice(spark, root):
+    """The twenty item pairs that share the most invoices."""
     return analytics.item_pairs_same_invoice(raw_tables(spark, root))
 
 
@@ -271,31 +322,38 @@ def item_pairs_same_invoice(spark, root):
 
 
 def check_filled(spark, root):
+    """Missing and unparseable values per column of the five extracts."""
     return quality.check_filled(raw_tables(spark, root))
 
 
 def check_dimension_unique(spark, root):
+    """Surrogate keys that occur on more than one dimension row."""
     return quality.check_dimension_unique(star(spark, root))
 
 
 def check_star_integrity(spark, root):
+    """Whether the star keeps every line and every fact key resolves."""
     raw = raw_tables(spark, root)
     return quality.check_star_integrity(raw, sales_model.build_star(raw))
 
 
 def check_lookup_keys(spark, root):
+    """Repeated codes in the customer, address, division and region extracts."""
     return quality.check_lookup_keys(raw_tables(spark, root))
 
 
 def orphan_sales_customers(spark, root):
+    """Customer keys on sales with no customer record, with their lines and revenue."""
     return quality.orphan_sales_customers(raw_tables(spark, root))
 
 
 def customers_without_address(spark, root):
+    """Customers whose address number matches no address record."""
     return quality.customers_without_address(raw_tables(spark, root))
 
 
 def duplicate_sales_lines(spark, root):
+    """Whole sales rows delivered more than once."""
     return quality.duplicate_sales_lines(raw_tables(spark, root))
 
 
@@ -314,10 +372,12 @@ def reconcile_revenue_by_year(spark, root):
 
 
 def latest_dept_dates(spark, root):
+    """Each employee's latest start and latest end date, taken independently."""
     return dept_history.latest_dates(dept_history.read_history(spark, f"{root}/dept_assignments.parquet"))
 
 
 def current_dept_assignments(spark, root):
+    """Each employee's rows matching both latest dates."""
     return dept_history.current_rows(dept_history.read_history(spark, f"{root}/dept_assignments.parquet"))
 
 
@@ -341,10 +401,12 @@ def quarantine_malformed_lines(spark, root):
 
 
 def land_raw_zone(spark, root):
+    """Lands the five extracts as text in one raw directory each and reports them."""
     return zones.land_raw_zone(spark, raw_tables(spark, root).by_source(), work_dir(spark, root, "raw_zone"))
 
 
 def register_raw_tables(spark, root):
+    """Lands the extracts, registers commented text tables over them, reports rows read back."""
     raw_root = work_dir(spark, root, "raw_zone")
     zones.land_raw_zone(spark, raw_tables(spark, root).by_source(), raw_root)
     database = "sales_raw_" + hashlib.sha1(raw_root.encode("utf-8")).hexdigest()[:8]
@@ -352,10 +414,12 @@ def register_raw_tables(spark, root):
 
 
 def export_star_csv(spark, root):
+    """Publishes the star as ';' text with headers and reports rows read back."""
     return zones.export_delimited(spark, star(spark, root).tables(), work_dir(spark, root, "export"))
 
 
 def upsert_relanded_files(spark, root):
+    """Merges every landing into a file-keyed raw table and returns the held lines."""
     target = work_dir(spark, root, "raw", "sales_by_file")
     upsert.merge_landings(spark, _landed(spark, root), target)
     return upsert.merged_lines(spark, target)
