@@ -27,14 +27,17 @@ def work_dir(spark: SparkSession, root: str, *parts: str) -> str:
 
 
 def raw_tables(spark: SparkSession, root: str) -> RawTables:
+    """The five extracts under ``root``, opened when first used."""
     return read_raw_tables(spark, root)
 
 
 def star(spark: SparkSession, root: str) -> sales_model.Star:
+    """The star built from the extracts under ``root``."""
     return sales_model.build_star(raw_tables(spark, root))
 
 
 def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (replacing it) and return the table read back."""
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -364,6 +367,7 @@ def invalid_invoice_dates(spark, root):
 
 
 def reconcile_revenue_by_year(spark, root):
+    """Yearly revenue of the star against the raw extract, with the gap per year."""
     raw = raw_tables(spark, root)
     return quality.reconcile_revenue_by_year(raw, sales_model.build_star(raw))
 
@@ -385,6 +389,7 @@ def current_dept_assignments(spark, root):
 
 
 def _landed(spark: SparkSession, root: str) -> DataFrame:
+    """The landed text lines under ``root``."""
     return spark.read.parquet(f"{root}/landed_lines.parquet")
 
 
