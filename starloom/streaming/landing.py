@@ -5,16 +5,23 @@ in a landing directory and are read with Structured Streaming.  Each
 micro-batch (``foreachBatch``):
 
 1. finds the landings in the batch and keeps, per file name, only the first;
-2. drops file names already ingested by an earlier batch (a small registry);
+2. drops landings no earlier than one already ingested for the same file name
+   by an earlier batch (a small registry of (file name, landed_at));
 3. parses the surviving lines into the 21-column raw sales rows and appends
-   them, together with per-date revenue partials and the registry entries.
+   them, with per-file, per-date revenue partials and the registry entries.
+
+Readers take, per file name, the registered landing with the smallest
+``landed_at`` and keep only its rows and partials.  So a re-delivery that
+arrives after the first delivery is never written, and a first delivery that
+arrives after a re-delivery supersedes it; either way the result is the first
+landing of every file, whatever order the files reach the stream in.
 
 Every write replaces the partition ``batch_id=<id>`` of its table, and the
 registry is read only for earlier batch ids, so a batch replayed after a crash
 writes exactly what it wrote before: nothing is lost or counted twice, and the
 checkpoint makes a restart resume after the last committed batch.  A file that
-lands late is simply a new file name; its dates' partials are added whenever
-it arrives, so no total is dropped for lateness.
+lands late adds its dates' partials whenever it arrives, so no total is dropped
+for lateness.
 """
 
 from __future__ import annotations
@@ -85,14 +92,24 @@ def _ensure_registry(spark: SparkSession, paths: IngestPaths) -> None:
     spark.createDataFrame([], REGISTRY_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(paths.registry)
 
 
-def _earlier_files(spark: SparkSession, paths: IngestPaths, batch_id: int) -> DataFrame:
-    registry = spark.read.schema(REGISTRY_SCHEMA).parquet(paths.registry)
-    return registry.where(F.col("batch_id") < batch_id).select("file_name")
+def _registry(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    return spark.read.schema(REGISTRY_SCHEMA).parquet(paths.registry)
+
+
+def _held_before(spark: SparkSession, paths: IngestPaths, batch_id: int) -> DataFrame:
+    """Per file name, the earliest landing ingested by a batch before ``batch_id``."""
+    earlier = _registry(spark, paths).where(F.col("batch_id") < batch_id)
+    return earlier.groupBy("file_name").agg(F.min("landed_at").alias("held_at"))
+
+
+def current_landings(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """Per file name, the registered landing with the smallest ``landed_at``: the one that counts."""
+    return _registry(spark, paths).groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
 
 
 def daily_partials(lines: DataFrame) -> DataFrame:
-    """Lines and exact revenue per parsed invoice date (NULL for missing or invalid dates)."""
-    return lines.groupBy(parse_day_first("invoice_date").alias("invoice_date")).agg(
+    """Lines and exact revenue per landing and parsed invoice date (NULL for missing or invalid dates)."""
+    return lines.groupBy("file_name", "landed_at", parse_day_first("invoice_date").alias("invoice_date")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum(parse_decimal("sales_amount")).alias("amount")
     )
 
@@ -103,8 +120,13 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     batch = batch.persist()
     try:
         first = first_landings(batch)
-        landings = first.select("file_name", "landed_at").distinct()
-        landings = landings.join(_earlier_files(spark, paths, batch_id), "file_name", "left_anti")
+        landings = (
+            first.select("file_name", "landed_at")
+            .distinct()
+            .join(_held_before(spark, paths, batch_id), "file_name", "left")
+            .where(F.col("held_at").isNull() | (F.col("landed_at") < F.col("held_at")))
+            .select("file_name", "landed_at")
+        )
         new_lines = first.join(landings, ["file_name", "landed_at"], "left_semi")
         parsed = parse_landed_lines(new_lines)
         _write_batch_partition(parsed, paths.raw_sales, batch_id)
@@ -143,13 +165,16 @@ def run_ingest(
 
 
 def ingested_lines(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """The raw sales rows ingested so far."""
-    return spark.read.parquet(paths.raw_sales).drop("batch_id")
+    """The raw sales rows of the first landing of every file ingested so far."""
+    lines = spark.read.parquet(paths.raw_sales).drop("batch_id")
+    return lines.join(current_landings(spark, paths), ["file_name", "landed_at"], "left_semi").select(*lines.columns)
 
 
 def daily_revenue(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """Current lines and revenue per invoice date, summed over every batch's partials."""
-    partials = spark.read.parquet(paths.daily)
+    """Current lines and revenue per invoice date, summed over the partials of the counting landings."""
+    partials = spark.read.parquet(paths.daily).join(
+        current_landings(spark, paths), ["file_name", "landed_at"], "left_semi"
+    )
     return (
         partials.groupBy("invoice_date")
         .agg(F.sum("lines").cast("bigint").alias("lines"), round_money(F.sum("amount")).alias("total_amount"))

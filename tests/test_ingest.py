@@ -153,3 +153,29 @@ def test_star_from_registered_text_tables_equals_star_from_extracts(spark, scrat
     assert from_text.sales.exceptAll(raw.sales).count() == 0 and raw.sales.exceptAll(from_text.sales).count() == 0
     for report in (star_reports.country_revenue_share, star_reports.top_customers):
         assert report(sales_model.build_star(from_text)).collect() == report(sales_model.build_star(raw)).collect()
+
+
+def test_stream_result_does_not_depend_on_arrival_order(spark, scratch_dir, data_dir):
+    from starloom.functions import parse_day_first, parse_decimal, round_money
+
+    landed = spark.read.parquet(f"{data_dir}/sf0.001/landed_lines.parquet")
+    paths = IngestPaths(f"{scratch_dir}/out")
+    landing_dir = f"{scratch_dir}/landing"
+    times = sorted(r.landed_at for r in landed.select("landed_at").distinct().collect())
+    cut = times[len(times) // 2]
+    # Later landings reach the folder first; the earlier ones follow.
+    landed.where(F.col("landed_at") > cut).write.mode("append").parquet(landing_dir)
+    run_ingest(spark, landing_dir, paths)
+    landed.where(F.col("landed_at") <= cut).write.mode("append").parquet(landing_dir)
+    run_ingest(spark, landing_dir, paths)
+    expected = landing.parse_landed_lines(landing.first_landings(landed))
+    got = ingested_lines(spark, paths)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected.select(*got.columns)).count() == 0
+    daily = {r.invoice_date: (r.lines, r.total_amount) for r in daily_revenue(spark, paths).collect()}
+    exact = (
+        expected.groupBy(parse_day_first("invoice_date").alias("d"))
+        .agg(F.count(F.lit(1)).alias("n"), round_money(F.sum(parse_decimal("sales_amount"))).alias("t"))
+        .collect()
+    )
+    assert daily == {r.d: (r.n, r.t) for r in exact}
