@@ -5,7 +5,9 @@
   move less than a tolerance).
 * ``late_delivery_classifier`` fits a logistic regression that predicts late
   delivery from item class, unit, customer, region and invoice month, and
-  reports accuracy and AUC on invoices held out by hash.
+  reports accuracy and AUC on invoices held out by hash.  Categorical features
+  are hashed into a fixed-width vector, so high-cardinality customers need no
+  dictionary and no per-customer coefficient.
 * ``monthly_revenue_forecast`` fits a least-squares trend per country to the
   monthly revenue history with plain aggregates and extends it three months.
 """
@@ -16,7 +18,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +81,7 @@ def delivery_examples(star: Star) -> DataFrame:
 FEATURES = ["item_class", "u_m", "customer_key", "region_name", "invoice_month"]
 
 
-def late_delivery_classifier(star: Star, test_share: float = 0.2) -> DataFrame:
+def late_delivery_classifier(star: Star, test_share: float = 0.2, hashed_features: int = 1 << 18) -> DataFrame:
     """Train on most invoices, evaluate on the rest; one row per split with rows, accuracy and AUC."""
     examples = checkpoint(
         delivery_examples(star)
@@ -90,12 +92,12 @@ def late_delivery_classifier(star: Star, test_share: float = 0.2) -> DataFrame:
             ),
         )
     )
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in FEATURES]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in FEATURES], outputCols=[f"{c}_oh" for c in FEATURES], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in FEATURES], outputCol="features")
+    # Hashing keeps the feature vector a fixed width however many customers there
+    # are, and needs no label dictionary on the driver.
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=hashed_features, categoricalCols=FEATURES)
     lr = LogisticRegression(featuresCol="features", labelCol="late", maxIter=50, regParam=0.01)
     train = examples.where(F.col("split") == "train")
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+    model = Pipeline(stages=[hasher, lr]).fit(train)
     scored = model.transform(examples)
     evaluator = BinaryClassificationEvaluator(labelCol="late", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
     aucs = {s: evaluator.evaluate(scored.where(F.col("split") == s)) for s in ("train", "test")}
