@@ -5,11 +5,13 @@ Plan shape, chosen so that the only line-level shuffle is one join:
 1. *Customer profile* (customer-sized): deduplicated customers, left-joined to
    their deduplicated address, then to the division and region lookups.  The
    cleaned dimension attributes and both hashed keys are computed here, once
-   per customer rather than once per sales line.
+   per customer rather than once per sales line, and the result is
+   checkpointed because the fact and two dimensions read it.
 2. *Fact*: every sales line left-joined to the profile's keys on
-   ``customer_key`` with hot keys salted (``skew_safe_join``); lines with no
-   customer get the unknown members' keys.  Measures and dates are parsed in
-   the same projection.
+   ``customer_key`` (``skew_safe_join``: the profile is broadcast when its
+   counted size allows, otherwise hot keys are salted); lines with no customer
+   get the unknown members' keys.  Measures and dates are parsed in the same
+   projection.
 3. *Dimensions*: the profile rows whose key occurs on sales (a semi join with
    the distinct sales keys) plus the all-sentinel member when some line has no
    customer; the time dimension comes from the distinct invoice-date texts.
