@@ -106,7 +106,11 @@ def build_sales_star(spark, root):
     keys = checkpoint(sales_model.sales_customer_keys(raw.sales))
     built = sales_model.build_star(raw, profile=profile, sales_keys=keys)
     paths = zones.write_gold(built.tables(), work_dir(spark, root, "gold"))
-    counts = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
+
+    def count(name: str, path: str):
+        return lambda: (name, spark.read.parquet(path).count())
+
+    counts = zones.concurrently([count(name, path) for name, path in paths.items()])
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
