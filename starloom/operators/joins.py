@@ -6,12 +6,13 @@
   may carry a large share of the large side.  When the keyed side has at most
   ``broadcast_rows`` rows (counted first, so the bound is proven) it is
   broadcast and the large side is never shuffled, so skew cannot arise.
-  Otherwise keys of the large side that hold at least
-  ``hot_share`` of the rows (at most ``1 / hot_share`` of them, so their table
-  has a proven size bound and is broadcast) are spread over several salt
-  values; the other side repeats its rows for those keys once per salt.  The
-  join then runs on ``(key, salt)``, so no task receives a whole hot key, and
-  nothing about the result changes.
+  Otherwise every key of the large side with more than ``rows_per_salt`` rows
+  (and at least ``hot_share`` of all rows, so there are at most
+  ``1 / hot_share`` of them and their table has a proven size bound and is
+  broadcast) is spread over ``ceil(rows / rows_per_salt)`` salt values; the
+  other side repeats its rows for those keys once per salt.  The join then
+  runs on ``(key, salt)``, so no task receives more than about
+  ``rows_per_salt`` rows of one key, and nothing about the result changes.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
-DEFAULT_HOT_SHARE = 0.001
+DEFAULT_HOT_SHARE = 0.000001
 DEFAULT_ROWS_PER_SALT = 4_000_000
 DEFAULT_MAX_SALTS = 4096
 
@@ -52,15 +53,18 @@ def hot_keys(
     rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
     max_salts: int = DEFAULT_MAX_SALTS,
 ) -> DataFrame:
-    """Keys (NULL included) holding at least ``hot_share`` of ``df``'s rows, with a salt count each.
+    """Keys (NULL included) with more than ``rows_per_salt`` rows, with a salt count each.
 
-    The count is a map-side-combined aggregate; the share test uses a scalar
-    subquery, so nothing is collected to the driver.
+    Only keys holding at least ``hot_share`` of all rows qualify, which bounds
+    the result at ``1 / hot_share`` rows.  The count is a map-side-combined
+    aggregate; the share test uses a scalar subquery, so nothing is collected
+    to the driver.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
     total = counts.agg(F.sum("__rows")).scalar()
     salts = F.least(F.lit(max_salts), F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(rows_per_salt))))
-    return counts.where(F.col("__rows") >= F.lit(hot_share) * total).select(
+    hot = (F.col("__rows") > F.lit(rows_per_salt)) & (F.col("__rows") >= F.lit(hot_share) * total)
+    return counts.where(hot).select(
         F.col(key).alias("__hot_key"), salts.cast("int").alias("__salts")
     )
 
