@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import is_present, parse_day_first, percent, round_money
 from starloom.operators import global_rank, skew_safe_join, top_k
+from starloom.operators.lineage import checkpoint
 from starloom.plans import star_reports
 from starloom.plans.raw_reports import raw_quantity
 from starloom.plans.sales_model import Star
@@ -86,8 +87,11 @@ def approx_heavy_hitter_items(raw: RawTables, share: float = 0.01) -> DataFrame:
 
 def customer_revenue_deciles(star: Star) -> DataFrame:
     """Customers in ten equal-rank revenue bands with each band's share and cumulative share."""
-    value = star_reports.customer_value(star).select(
-        "customer_key", F.coalesce(F.col("exact"), F.lit(0)).alias("revenue")
+    # Read three times below (ranking, count, total): stored once, customer-sized.
+    value = checkpoint(
+        star_reports.customer_value(star).select(
+            "customer_key", F.coalesce(F.col("exact"), F.lit(0)).alias("revenue")
+        )
     )
     ranked = global_rank(value, [F.desc("revenue"), F.asc("customer_key")], "r")
     n = value.agg(F.count(F.lit(1))).scalar()
