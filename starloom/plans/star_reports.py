@@ -275,7 +275,8 @@ def customer_value(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("invoices"),
         F.sum("amount").alias("exact"),
     )
-    latest = dated.agg(F.max("invoice_date")).scalar()
+    # Taken from the per-invoice table, so the fact is read once.
+    latest = per_invoice.agg(F.max("last_invoice")).scalar()
     return per_key.select(
         "customer_key",
         "last_invoice",
