@@ -10,8 +10,9 @@ Plan shape, chosen so that the only line-level shuffle is one join:
 2. *Fact*: every sales line left-joined to the profile's keys on
    ``customer_key`` (``skew_safe_join``: the profile is broadcast when its
    counted size allows, otherwise hot keys are salted); lines with no customer
-   get the unknown members' keys.  Measures and dates are parsed in the same
-   projection.
+   get the unknown members' keys.  Invoice dates are parsed and hashed once
+   per distinct date text and looked up the same way; measures are parsed in
+   the projection.
 3. *Dimensions*: the profile rows whose key occurs on sales (a semi join with
    the distinct sales keys) plus the all-sentinel member when some line has no
    customer; the time dimension comes from the distinct invoice-date texts.
@@ -166,14 +167,28 @@ def customer_profile(enriched: DataFrame) -> DataFrame:
     )
 
 
+def invoice_date_lookup(sales: DataFrame) -> DataFrame:
+    """One row per distinct invoice-date text: the parsed date and its time key.
+
+    Parsing and hashing once per text instead of once per line; there are far
+    fewer distinct texts than lines.
+    """
+    texts = sales.select("invoice_date").distinct()
+    parsed = texts.withColumn("__invoice_date", parse_day_first("invoice_date"))
+    return parsed.select("invoice_date", "__invoice_date", date_key("__invoice_date").alias("__time_sk"))
+
+
 def fact_projection(lines: DataFrame) -> DataFrame:
-    """Cleaned and parsed fact columns of joined lines that carry ``customer_sk``/``location_sk``."""
-    # Parse once; the projection below reads the parsed date five times.
-    lines = lines.withColumn("__invoice_date", parse_day_first("invoice_date"))
+    """Cleaned and parsed fact columns of joined lines.
+
+    ``lines`` carry ``customer_sk``/``location_sk`` from the profile and
+    ``__invoice_date``/``__time_sk`` from ``invoice_date_lookup`` (NULL when
+    unmatched).
+    """
     invoice_date = F.col("__invoice_date")
     cols = {
         "customer_sk": F.coalesce(F.col("customer_sk"), F.lit(UNKNOWN_CUSTOMER_SK)),
-        "time_sk": date_key(invoice_date),
+        "time_sk": F.coalesce(F.col("__time_sk"), F.lit(UNKNOWN_TIME_SK)),
         "location_sk": F.coalesce(F.col("location_sk"), F.lit(UNKNOWN_LOCATION_SK)),
         "invoice_date": invoice_date,
         "amount": parse_decimal("sales_amount", missing_as_zero=True),
@@ -194,7 +209,8 @@ def fact_sales(sales: DataFrame, profile: DataFrame, **join_options) -> DataFram
     """One fact row per enriched sales line (fan-out from repeated lookup codes included)."""
     keys = profile.select("customer_key", "customer_sk", "location_sk")
     joined = skew_safe_join(sales.select(*SALES_COLUMNS), keys, "customer_key", "left", **join_options)
-    return fact_projection(joined)
+    dated = skew_safe_join(joined, invoice_date_lookup(sales), "invoice_date", "left", **join_options)
+    return fact_projection(dated)
 
 
 def sales_customer_keys(sales: DataFrame) -> DataFrame:
