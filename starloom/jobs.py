@@ -105,7 +105,7 @@ def build_sales_star(spark, root):
     profile = sales_model.materialize_profile(raw)
     keys = checkpoint(sales_model.sales_customer_keys(raw.sales))
     built = sales_model.build_star(raw, profile=profile, sales_keys=keys)
-    paths = zones.write_gold(built.tables(), work_dir(spark, root, "gold"))
+    paths = zones.write_gold(built.tables(), work_dir(spark, root, "star"))
 
     def count(name: str, path: str):
         return lambda: (name, spark.read.parquet(path).count())
