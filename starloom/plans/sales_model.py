@@ -138,9 +138,9 @@ def enriched_customers(raw: RawTables) -> DataFrame:
     """
     customers = dedupe_customers(raw.customers)
     addresses = dedupe_addresses(raw.addresses)
-    # Customer-sized on both sides: Spark picks broadcast or shuffle by size, and
-    # adaptive execution splits a hot address number on the customer side.
-    with_address = customers.join(addresses, "address_number", "left")
+    # Addresses are broadcast when their counted size allows; beyond that, an
+    # address number shared by many customers (or NULL) is salted.
+    with_address = skew_safe_join(customers, addresses, "address_number", "left")
     with_division = lookup_join(with_address, raw.divisions, "division", "left")
     return lookup_join(with_division, raw.regions, "region_code", "left")
 
