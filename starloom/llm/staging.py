@@ -1,0 +1,22 @@
+"""Intermediate tables on the storage that all executors share."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Writes ``df`` as Parquet below ``spark.checkpoint.dir`` and reads it back.
+
+    This cuts the lineage, survives lost executors, and keeps later steps from
+    computing ``df`` again.  Each call writes to a new folder.
+    """
+    spark = df.sparkSession
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir must name a folder on shared storage")
+    path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
