@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from .staging import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-DRAWS = 1 << 16
+#: Groups of documents by id within a source, which take their extra copies together; this bounds the rows sorted for a source.
+DRAWS = 1 << 12
 NO_SHIFT = -DRAWS - 1
 NEWTON_STEPS = 40
 CLOSE = 1e-9
