@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .bytes_of_text import ALPHANUMERIC
+from .bytes_of_text import ALPHANUMERIC, small_batches
 
 #: Benchmark text in one automaton, which takes some hundred times as much memory.  A larger benchmark
 #: is dealt over several, and a task holds one of them at a time.
@@ -103,17 +103,17 @@ def benchmark_overlap(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         only = automaton(shared[0].value, window) if parts == 1 else None
-        for batch in batches:
-            texts = [x.as_py() or "" for x in batch.column(at)]
+        for part in small_batches(batches, at):
+            texts = [x.as_py() or "" for x in part.column(at)]
             normal = [f" {b' '.join(_words(x)).decode()} " for x in texts]
-            counts = [x.count(" ") - 1 if len(x) > 2 else 0 for x in normal]
             hits = [[] for _ in texts]
             for k in range(parts):
                 finder = only or automaton(shared[k].value, window)
                 for own, x in zip(hits, normal if finder else []):
                     own.extend(finder.iter(x))
+            counts = [x.count(" ") - 1 if len(x) > 2 else 0 for x in normal]
             found = [(c, *(_passages(x, h, n) if h else (0, [], []))) for x, c, h, n in zip(texts, counts, hits, normal)]
             made = [pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*batch.schema.names, *RESULT.names])
+            yield pa.RecordBatch.from_arrays([*part.columns, *made], [*part.schema.names, *RESULT.names])
 
     return docs.mapInArrow(scan, T.StructType([*docs.schema.fields, *RESULT.fields]))

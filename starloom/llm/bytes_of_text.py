@@ -12,8 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
-GROUP_BYTES = 4 << 20
+PIECE_BYTES = 1 << 18
+GROUP_BYTES = 1 << 20
 
 _rng = np.random.default_rng(20240607)
 _FACTOR = np.uint64(0x9E3779B97F4A7C1B)
@@ -82,6 +82,14 @@ def row_groups(bounds: np.ndarray, limit: int = GROUP_BYTES) -> Iterator[tuple[i
         first = min(last, n)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text_column: int, limit: int = 8 * GROUP_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes of text, with unused memory given back in between."""
+    for batch in batches:
+        for first, last in row_groups(flat(batch.column(text_column))[1], limit):
+            yield batch.slice(first, last - first)
+        pa.default_memory_pool().release_unused()
+
+
 def _pieces(data: np.ndarray, start: int, end: int, word: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cuts ``start:end`` at separators, so that temporary arrays stay small."""
     while end - start > PIECE_BYTES:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 
 EDGE = 0xFF
-STRIPS = 8192
+STRIPS = 4096
 
 
 @dataclass

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .bytes_of_text import flat, row_groups
+from .bytes_of_text import flat, row_groups, small_batches
 from .contexts import Contexts, build_contexts, count_contexts, longest_first, read
 from .sampling import sample_texts
 
@@ -94,7 +94,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in small_batches(batches, at):
             data, bounds = flat(batch.column(at))
             best, score = np.full(len(batch), len(names) - 1), np.zeros(len(batch))
             for first, last in row_groups(bounds):

@@ -55,7 +55,7 @@ def _signatures(width: int, bands: int):
     factors = rng.integers(1, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_bytes.small_batches(batches, 1):
             data, bounds = text_bytes.flat(batch.column(1))
             for first, last in text_bytes.row_groups(bounds):
                 words, at = text_bytes.word_hashes(data, bounds[first : last + 1])

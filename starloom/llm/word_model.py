@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .bytes_of_text import flat, row_groups, word_hashes
+from .bytes_of_text import flat, row_groups, small_batches, word_hashes
 from .likelihood import TextModel
 from .staging import stored
 
@@ -56,7 +56,7 @@ def score_words(docs: DataFrame, training: DataFrame, model: TextModel, text_col
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts, model = shared.value
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in small_batches(batches, at):
             data, bounds = flat(batch.column(at))
             scores = model.log10_probability(data, bounds)
             for first, last in row_groups(bounds):
