@@ -16,7 +16,7 @@ from starloom.functions.text import col_of, is_missing
 
 MEASURE_TYPE = "decimal(18,6)"
 MONEY_TYPE = "decimal(18,2)"
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_decimal(

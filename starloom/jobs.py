@@ -11,9 +11,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.plans import analytics, dept_history, models, quality, raw_reports, sales_model, star_reports
-from starloom.operators import fill_missing_text
+from starloom.operators import fill_missing_text, hot_keys
 from starloom.operators.lineage import checkpoint
 from starloom.sources import landing, zones
 from starloom.sources.extracts import RawTables, read_raw_tables
@@ -77,7 +78,7 @@ def enrich_sales_lines(spark, root):
 
 def dim_time(spark, root):
     """Writes the time dimension to the gold zone and returns it."""
-    return _written(spark, star(spark, root).dim_time, work_dir(spark, root, "gold", "dim_time"))
+    return _written(spark, sales_model.dim_time(raw_tables(spark, root).sales), work_dir(spark, root, "gold", "dim_time"))
 
 
 def dim_customer(spark, root):
@@ -98,13 +99,14 @@ def fact_sales(spark, root):
 def build_sales_star(spark, root):
     """The batch job: profile computed once, then the fact and three dimensions written to gold.
 
-    The customer profile and the distinct sales customer keys are checkpointed
-    first; the four tables are then written as concurrent jobs that read them.
+    The customer profile and the number of sales lines of each customer key are
+    stored first.  The counts give both the keys that occur on sales and the
+    hot ones among them.  The four tables are then written as concurrent jobs.
     """
     raw = raw_tables(spark, root)
     profile = sales_model.materialize_profile(raw)
-    keys = checkpoint(sales_model.sales_customer_keys(raw.sales))
-    built = sales_model.build_star(raw, profile=profile, sales_keys=keys)
+    counts = checkpoint(raw.sales.groupBy("customer_key").agg(F.count(F.lit(1)).alias("rows")))
+    built = sales_model.build_star(raw, profile=profile, sales_keys=counts.select("customer_key"), hot=hot_keys(counts, "customer_key"))
     paths = zones.write_gold(built.tables(), work_dir(spark, root, "star"))
 
     def count(name: str, path: str):

@@ -4,7 +4,7 @@ from starloom.operators.aggregate import global_rank, running_sum, share_of_tota
 from starloom.operators.checks import duplicate_keys, reconcile, repeated_codes, unresolved_count
 from starloom.operators.cleanse import fill_missing_text, parse_measures
 from starloom.operators.dedupe import keep_first_by_key
-from starloom.operators.joins import hot_keys, lookup_join, skew_safe_join
+from starloom.operators.joins import hot_keys, salted, skew_safe_join
 
 __all__ = [
     "duplicate_keys",
@@ -12,12 +12,12 @@ __all__ = [
     "global_rank",
     "hot_keys",
     "keep_first_by_key",
-    "lookup_join",
     "parse_measures",
     "reconcile",
     "repeated_codes",
     "running_sum",
     "share_of_total",
+    "salted",
     "skew_safe_join",
     "top_k",
     "top_k_per_group",

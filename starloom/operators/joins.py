@@ -1,111 +1,59 @@
-"""Joins that stay sound when one side is huge or one key is hot.
-
-* ``lookup_join`` hints a broadcast only after counting the lookup, and falls
-  back to a plain (shuffled) join above the limit.
-* ``skew_safe_join`` joins a large table to a keyed table when a single key
-  may carry a large share of the large side.  When the keyed side has at most
-  ``broadcast_rows`` rows (counted first, so the bound is proven) it is
-  broadcast and the large side is never shuffled, so skew cannot arise.
-  Otherwise every key of the large side with more than ``rows_per_salt`` rows
-  (and at least ``hot_share`` of all rows, so there are at most
-  ``1 / hot_share`` of them and their table has a proven size bound and is
-  broadcast) is spread over ``ceil(rows / rows_per_salt)`` salt values; the
-  other side repeats its rows for those keys once per salt.  The join then
-  runs on ``(key, salt)``, so no task receives more than about
-  ``rows_per_salt`` rows of one key, and nothing about the result changes.
+"""Joins that stay sound when one key is hot.
+
+``skew_safe_join`` leaves the physical plan to Spark, whose size estimates and
+adaptive execution pick the strategy.  Where the row counts of the keys are
+known, a job can pass the hot ones: their rows are then spread over salt
+values, and the other side repeats its rows for those keys once per salt.  The
+join runs on ``(key, salt)``, so no task gets much more than ``rows_per_salt``
+rows of one key, and the result stays the same.  Defining a join starts no job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
-DEFAULT_HOT_SHARE = 0.000001
 DEFAULT_ROWS_PER_SALT = 4_000_000
-DEFAULT_MAX_SALTS = 4096
 
 
-def lookup_join(
-    df: DataFrame,
-    lookup: DataFrame,
-    on: str | list[str],
-    how: str = "left",
-    max_broadcast_rows: int | None = None,
-) -> DataFrame:
-    """Join a lookup table.
+def hot_keys(counts: DataFrame, key: str, rows: str = "rows", *, rows_per_salt: int = DEFAULT_ROWS_PER_SALT) -> DataFrame:
+    """Keys of ``counts`` (NULL included) with more than ``rows_per_salt`` rows, and their numbers of salts.
 
-    By default no hint is given: Spark broadcasts the lookup when its estimated
-    size is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both
-    sides otherwise.  With ``max_broadcast_rows`` the lookup is counted and
-    broadcast only within that bound.
+    A table of n rows has at most ``n / rows_per_salt`` of them.
     """
-    if max_broadcast_rows is not None and lookup.count() <= max_broadcast_rows:
-        lookup = F.broadcast(lookup)
-    return df.join(lookup, on, how)
+    salts = F.ceil(F.col(rows) / F.lit(rows_per_salt))
+    return counts.where(F.col(rows) > rows_per_salt).select(F.col(key).alias("__hot_key"), salts.alias("__salts"))
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    *,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
-    max_salts: int = DEFAULT_MAX_SALTS,
-) -> DataFrame:
-    """Keys (NULL included) with more than ``rows_per_salt`` rows, with a salt count each.
+def salted(big: DataFrame, key: str, hot: DataFrame, spread: Column | None = None) -> DataFrame:
+    """``big`` with a ``__salt`` column: 0, or one of a hot key's salts.
 
-    Only keys holding at least ``hot_share`` of all rows qualify, which bounds
-    the result at ``1 / hot_share`` rows.  The count is a map-side-combined
-    aggregate; the share test uses a scalar subquery, so nothing is collected
-    to the driver.
+    By default the salt is a hash of the row, which a retried task repeats
+    whatever order its rows come in.  Equal rows then share a salt.  For a
+    table read from files, ``F.monotonically_increasing_id()`` spreads those
+    too and is just as repeatable.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
-    total = counts.agg(F.sum("__rows")).scalar()
-    salts = F.least(F.lit(max_salts), F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(rows_per_salt))))
-    hot = (F.col("__rows") > F.lit(rows_per_salt)) & (F.col("__rows") >= F.lit(hot_share) * total)
-    return counts.where(hot).select(
-        F.col(key).alias("__hot_key"), salts.cast("int").alias("__salts")
-    )
+    spread = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]) if spread is None else spread
+    numbered = big.withColumn("__spread", spread)
+    # The hot keys are few by construction (see hot_keys), so a copy goes to every executor.
+    found = numbered.join(F.broadcast(hot), numbered[key].eqNullSafe(hot["__hot_key"]), "left")
+    salt = F.coalesce(F.pmod("__spread", "__salts"), F.lit(0))
+    return found.withColumn("__salt", salt.cast("long")).drop("__hot_key", "__salts", "__spread")
 
 
 def skew_safe_join(
-    big: DataFrame,
-    other: DataFrame,
-    key: str,
-    how: str = "left",
-    *,
-    hot: DataFrame | None = None,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
-    max_salts: int = DEFAULT_MAX_SALTS,
-    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    big: DataFrame, other: DataFrame, key: str, how: str = "left", *, hot: DataFrame | None = None, spread: Column | None = None
 ) -> DataFrame:
-    """``big.join(other, key, how)``, broadcasting a small ``other`` or salting hot keys of ``big``.
+    """``big.join(other, key, how)`` for an ``inner`` or ``left`` join, with the rows of ``hot`` keys spread.
 
-    ``how`` is ``inner`` or ``left``.  NULL keys match nothing, as in any equi-join;
-    a hot NULL key is spread like any other.  The salt is a hash of the whole
-    row, so a recomputed partition gets the same salts.  Pass
-    ``broadcast_rows=None`` to always take the salted shuffle join.
+    NULL keys match nothing, as in any equi-join; a hot NULL key is spread
+    like any other.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
-    if broadcast_rows is not None and other.count() <= broadcast_rows:
-        return big.join(F.broadcast(other), key, how)
     if hot is None:
-        hot = hot_keys(big, key, hot_share=hot_share, rows_per_salt=rows_per_salt, max_salts=max_salts)
-    hot = F.broadcast(hot)
-    salt = F.when(F.col("__salts").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.col("__salts"))
-    )
-    left = (
-        big.join(hot, big[key].eqNullSafe(hot["__hot_key"]), "left")
-        .withColumn("__salt", salt.cast("int"))
-        .drop("__hot_key", "__salts")
-    )
-    right = (
-        other.join(hot, other[key] == hot["__hot_key"], "left")
-        .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__salts"), F.lit(1)) - 1)))
-        .drop("__hot_key", "__salts")
-    )
-    return left.join(right, [key, "__salt"], how).drop("__salt")
+        return big.join(other, key, how)
+    repeated = other.join(F.broadcast(hot), other[key] == hot["__hot_key"], "left")
+    salts = F.sequence(F.lit(0).cast("long"), F.coalesce("__salts", F.lit(1)).cast("long") - 1)
+    repeated = repeated.withColumn("__salt", F.explode(salts)).drop("__hot_key", "__salts")
+    return salted(big, key, hot, spread).join(repeated, [key, "__salt"], how).drop("__salt")

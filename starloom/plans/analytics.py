@@ -119,53 +119,51 @@ def customer_revenue_deciles(star: Star) -> DataFrame:
 PAIR_SCHEMA = "item_a string, item_b string, invoices bigint"
 
 
-def item_pairs_same_invoice(raw: RawTables, k: int = 20, item_block: int = 4096) -> DataFrame:
+def item_pairs_same_invoice(raw: RawTables, k: int = 20, item_block: int = 2048, chunk_rows: int = 20_000) -> DataFrame:
     """The ``k`` item pairs found together on the most invoices.
 
     Invoice-item incidences are deduplicated (map-side), hashed by invoice so
-    each invoice sits in one partition, and every partition adds up its
-    co-occurrence matrix with matrix products instead of listing pairs per
-    invoice, in blocks of items so the memory per task stays bounded however
-    large the catalogue grows; partial counts per pair are then summed across
-    partitions.  Items sort by code point, so ``item_a`` is the smaller of the two.
+    each invoice sits in one partition, and sorted.  A task reads its invoices
+    in chunks and emits partial counts for each chunk, from a product of 0/1
+    matrices of at most ``item_block`` items a side.  Its memory depends neither
+    on the partition's size nor on the catalogue.  Partial counts are then
+    summed.  Items sort by code point, so ``item_a`` is the smaller of the two.
     """
-    # Defined inside the job so that it ships to Python workers by value.
-    def cooccurrence(batches, chunk: int = 2048, block: int = item_block):
-        """Per partition: invoice-item incidence X; accumulate Xᵀ·X over invoice chunks, one
-        block of items against another at a time, and emit the nonzero upper triangle."""
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        inv_codes, _ = pd.factorize(pdf["invoice_number"], sort=False)
-        item_codes, items = pd.factorize(pdf["item_number"], sort=True)
-        order = np.argsort(inv_codes, kind="stable")
-        inv_sorted, item_sorted = inv_codes[order], item_codes[order]
-        bounds = np.searchsorted(inv_sorted, np.arange(0, inv_sorted.max() + 1 + chunk, chunk))
-        starts = range(0, len(items), block)
-        for bi in starts:
-            for bj in starts:
-                if bj < bi:
-                    continue
-                counts = np.zeros((min(block, len(items) - bi), min(block, len(items) - bj)), dtype=np.int64)
-                for lo, hi in zip(bounds[:-1], bounds[1:]):
-                    if hi <= lo:
-                        continue
-                    rows = inv_sorted[lo:hi] - inv_sorted[lo]
-                    cols = item_sorted[lo:hi]
-                    left = np.zeros((rows.max() + 1, counts.shape[0]), dtype=np.float32)
-                    right = np.zeros((rows.max() + 1, counts.shape[1]), dtype=np.float32)
-                    in_i = (cols >= bi) & (cols < bi + counts.shape[0])
-                    in_j = (cols >= bj) & (cols < bj + counts.shape[1])
-                    left[rows[in_i], cols[in_i] - bi] = 1.0
-                    right[rows[in_j], cols[in_j] - bj] = 1.0
-                    counts += np.rint(left.T @ right).astype(np.int64)
-                a, b = np.nonzero(np.triu(counts, k=1) if bi == bj else counts)
-                if len(a):
-                    yield pd.DataFrame({"item_a": items[a + bi], "item_b": items[b + bj], "invoices": counts[a, b]})
+
+    # Defined inside the job so that they ship to Python workers by value.
+    def chunks(batches):
+        """Whole invoices, about ``chunk_rows`` incidences at a time."""
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += len(batch)
+            if rows < chunk_rows:
+                continue
+            pdf = pd.concat(held, ignore_index=True)
+            last = int(pdf["invoice_number"].searchsorted(pdf["invoice_number"].iloc[-1]))
+            if last:
+                yield pdf.iloc[:last]
+            held = [pdf.iloc[last:]]
+            rows = len(held[0])
+        if rows:
+            yield pd.concat(held, ignore_index=True)
+
+    def cooccurrence(batches):
+        for pdf in chunks(batches):
+            invoices, numbers = pd.factorize(pdf["invoice_number"])
+            codes, items = pd.factorize(pdf["item_number"], sort=True)
+            for i in range(0, len(items), item_block):
+                for j in range(i, len(items), item_block):
+                    left, right = (np.zeros((len(numbers), min(item_block, len(items) - k)), np.float32) for k in (i, j))
+                    for k, side in ((i, left), (j, right)):
+                        inside = (codes >= k) & (codes < k + item_block)
+                        side[invoices[inside], codes[inside] - k] = 1
+                    counts = left.T @ right
+                    a, b = np.nonzero(np.triu(counts, k=1) if i == j else counts)
+                    yield pd.DataFrame({"item_a": items[a + i], "item_b": items[b + j], "invoices": counts[a, b].astype(np.int64)})
 
     present = raw.sales.where(is_present("invoice_number") & is_present("item_number"))
-    incidences = present.select("invoice_number", "item_number").distinct().repartition("invoice_number")
+    incidences = present.select("invoice_number", "item_number").distinct().repartition("invoice_number").sortWithinPartitions("invoice_number")
     partial = incidences.mapInPandas(cooccurrence, PAIR_SCHEMA)
     pairs = partial.groupBy("item_a", "item_b").agg(F.sum("invoices").alias("invoices"))
     return top_k(pairs, k, [F.desc("invoices"), F.asc("item_a"), F.asc("item_b")]).select(

@@ -38,7 +38,7 @@ from starloom.functions import (
     surrogate_key,
     unknown_key,
 )
-from starloom.operators import keep_first_by_key, lookup_join, skew_safe_join
+from starloom.operators import keep_first_by_key, skew_safe_join
 from starloom.operators.lineage import checkpoint
 from starloom.sources.extracts import SALES_COLUMNS, RawTables
 
@@ -138,11 +138,8 @@ def enriched_customers(raw: RawTables) -> DataFrame:
     """
     customers = dedupe_customers(raw.customers)
     addresses = dedupe_addresses(raw.addresses)
-    # Addresses are broadcast when their counted size allows; beyond that, an
-    # address number shared by many customers (or NULL) is salted.
-    with_address = skew_safe_join(customers, addresses, "address_number", "left")
-    with_division = lookup_join(with_address, raw.divisions, "division", "left")
-    return lookup_join(with_division, raw.regions, "region_code", "left")
+    with_address = customers.join(addresses, "address_number", "left")
+    return with_address.join(raw.divisions, "division", "left").join(raw.regions, "region_code", "left")
 
 
 def customer_profile(enriched: DataFrame) -> DataFrame:
@@ -167,28 +164,16 @@ def customer_profile(enriched: DataFrame) -> DataFrame:
     )
 
 
-def invoice_date_lookup(sales: DataFrame) -> DataFrame:
-    """One row per distinct invoice-date text: the parsed date and its time key.
-
-    Parsing and hashing once per text instead of once per line; there are far
-    fewer distinct texts than lines.
-    """
-    texts = sales.select("invoice_date").distinct()
-    parsed = texts.withColumn("__invoice_date", parse_day_first("invoice_date"))
-    return parsed.select("invoice_date", "__invoice_date", date_key("__invoice_date").alias("__time_sk"))
-
-
 def fact_projection(lines: DataFrame) -> DataFrame:
     """Cleaned and parsed fact columns of joined lines.
 
-    ``lines`` carry ``customer_sk``/``location_sk`` from the profile and
-    ``__invoice_date``/``__time_sk`` from ``invoice_date_lookup`` (NULL when
+    ``lines`` carry ``customer_sk``/``location_sk`` from the profile (NULL when
     unmatched).
     """
-    invoice_date = F.col("__invoice_date")
+    invoice_date = parse_day_first("invoice_date")
     cols = {
         "customer_sk": F.coalesce(F.col("customer_sk"), F.lit(UNKNOWN_CUSTOMER_SK)),
-        "time_sk": F.coalesce(F.col("__time_sk"), F.lit(UNKNOWN_TIME_SK)),
+        "time_sk": date_key(invoice_date),
         "location_sk": F.coalesce(F.col("location_sk"), F.lit(UNKNOWN_LOCATION_SK)),
         "invoice_date": invoice_date,
         "amount": parse_decimal("sales_amount", missing_as_zero=True),
@@ -205,12 +190,15 @@ def fact_projection(lines: DataFrame) -> DataFrame:
     return lines.select(*[cols[c].alias(c) for c in FACT_COLUMNS])
 
 
-def fact_sales(sales: DataFrame, profile: DataFrame, **join_options) -> DataFrame:
-    """One fact row per enriched sales line (fan-out from repeated lookup codes included)."""
+def fact_sales(sales: DataFrame, profile: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """One fact row per enriched sales line (fan-out from repeated lookup codes included).
+
+    ``hot`` names customer keys with very many lines (``operators.hot_keys``);
+    ``sales`` must then come straight from files.
+    """
     keys = profile.select("customer_key", "customer_sk", "location_sk")
-    joined = skew_safe_join(sales.select(*SALES_COLUMNS), keys, "customer_key", "left", **join_options)
-    dated = skew_safe_join(joined, invoice_date_lookup(sales), "invoice_date", "left", **join_options)
-    return fact_projection(dated)
+    spread = F.monotonically_increasing_id() if hot is not None else None
+    return fact_projection(skew_safe_join(sales.select(*SALES_COLUMNS), keys, "customer_key", "left", hot=hot, spread=spread))
 
 
 def sales_customer_keys(sales: DataFrame) -> DataFrame:
@@ -281,19 +269,18 @@ class Star:
 
 
 def build_star(
-    raw: RawTables, profile: DataFrame | None = None, sales_keys: DataFrame | None = None, **join_options
+    raw: RawTables, profile: DataFrame | None = None, sales_keys: DataFrame | None = None, hot: DataFrame | None = None
 ) -> Star:
-    """The star over the raw tables.
+    """The star over the raw tables, without starting a job.
 
-    The customer profile feeds the fact and both customer-side dimensions, so it
-    is computed once and checkpointed (pass ``profile`` to reuse a stored one);
-    everything else stays lazy.  ``sales_keys`` may likewise pass stored
-    distinct sales customer keys.
+    A report over it computes only the columns and tables it uses.  A job that
+    needs all of it may pass a stored ``profile``, stored distinct sales
+    customer keys and the ``hot`` ones among them.
     """
-    profile = materialize_profile(raw) if profile is None else profile
+    profile = customer_profile(enriched_customers(raw)) if profile is None else profile
     keys = sales_customer_keys(raw.sales) if sales_keys is None else sales_keys
     return Star(
-        fact=fact_sales(raw.sales, profile, **join_options),
+        fact=fact_sales(raw.sales, profile, hot),
         dim_time=dim_time(raw.sales),
         dim_customer=dim_customer(profile, keys),
         dim_location=dim_location(profile, keys),
@@ -318,21 +305,19 @@ def parse_invoice_dates(sales: DataFrame) -> DataFrame:
     )
 
 
-def enrich_sales_lines(raw: RawTables, **join_options) -> DataFrame:
+def enrich_sales_lines(raw: RawTables) -> DataFrame:
     """Every sales line with its matched customer, address country, division and region names, raw."""
-    enriched = checkpoint(
-        enriched_customers(raw).select(
-            "customer_key",
-            F.col("customer_key").alias("__matched_key"),
-            "customer",
-            "address_number",
-            "country",
-            "division_name",
-            "region_name",
-        )
+    enriched = enriched_customers(raw).select(
+        "customer_key",
+        F.col("customer_key").alias("__matched_key"),
+        "customer",
+        "address_number",
+        "country",
+        "division_name",
+        "region_name",
     )
     lines = raw.sales.select("invoice_number", "line_number", "customer_key")
-    joined = skew_safe_join(lines, enriched, "customer_key", "left", **join_options)
+    joined = skew_safe_join(lines, enriched, "customer_key", "left")
     return joined.select(
         "invoice_number",
         "line_number",

@@ -97,23 +97,6 @@ def read_extract(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     return bind_by_position(spark.read.parquet(path), columns)
 
 
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a scan with fewer partitions than the cluster's default parallelism one per core.
-
-    A small file yields one or two scan partitions, which would leave per-row
-    parsing on one or two cores; a round-robin repartition spreads it.  Large
-    inputs already have many partitions and pass through untouched, so no
-    shuffle is added at scale.
-    """
-    try:
-        n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(n) if current < n else df
-
-
 class RawTables:
     """The five raw extracts, bound by position and typed as text.
 
@@ -159,14 +142,10 @@ class RawTables:
 
 def read_raw_tables(spark: SparkSession, root: str) -> RawTables:
     """Read ``<root>/<table>.parquet`` for the five extracts."""
-    def reader(name: str, cols: list[str], spread: bool):
-        def read() -> DataFrame:
-            df = read_extract(spark, f"{root}/{name}.parquet", cols)
-            return spread_small_input(df) if spread else df
-
-        return read
+    def reader(name: str, cols: list[str]):
+        return lambda: read_extract(spark, f"{root}/{name}.parquet", cols)
 
-    return RawTables(*[reader(name, cols, name == "invoice_lines") for name, (_, cols) in EXTRACTS.items()])
+    return RawTables(*[reader(name, cols) for name, (_, cols) in EXTRACTS.items()])
 
 
 def raw_tables_from_catalog(spark: SparkSession, database: str) -> RawTables:

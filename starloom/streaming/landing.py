@@ -5,8 +5,10 @@ in a landing directory and are read with Structured Streaming.  Each
 micro-batch (``foreachBatch``):
 
 1. finds the landings in the batch and keeps, per file name, only the first;
-2. drops landings no earlier than one already ingested for the same file name
-   by an earlier batch (a small registry of (file name, landed_at));
+2. drops landings later than one already ingested for the same file name by an
+   earlier batch (a small registry of (file name, landed_at)), and lines of the
+   same landing that an earlier batch has stored, as a landing may reach the
+   stream in several batches;
 3. parses the surviving lines into the 21-column raw sales rows and appends
    them, with per-file, per-date revenue partials and the registry entries.
 
@@ -45,6 +47,9 @@ LANDED_SCHEMA = T.StructType(
 )
 
 
+LINE_KEYS = ["file_name", "landed_at", "line_no"]
+
+
 @dataclass(frozen=True)
 class IngestPaths:
     """Folders of one ingestion pipeline, all on shared storage."""
@@ -87,8 +92,10 @@ REGISTRY_SCHEMA = T.StructType(
 )
 
 
-def _ensure_registry(spark: SparkSession, paths: IngestPaths) -> None:
+def _ensure_tables(spark: SparkSession, paths: IngestPaths) -> None:
     # An empty append creates the folder, so later reads with a schema always succeed.
+    rows = parse_landed_lines(spark.createDataFrame([], LANDED_SCHEMA)).withColumn("batch_id", F.lit(0).cast("bigint"))
+    rows.write.mode("append").partitionBy("batch_id").parquet(paths.raw_sales)
     spark.createDataFrame([], REGISTRY_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(paths.registry)
 
 
@@ -102,6 +109,12 @@ def _held_before(spark: SparkSession, paths: IngestPaths, batch_id: int) -> Data
     return earlier.groupBy("file_name").agg(F.min("landed_at").alias("held_at"))
 
 
+def _stored_before(spark: SparkSession, paths: IngestPaths, batch_id: int) -> DataFrame:
+    """Lines stored by a batch before ``batch_id``."""
+    schema = T.StructType([*(LANDED_SCHEMA[k] for k in LINE_KEYS), T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(paths.raw_sales).where(F.col("batch_id") < batch_id)
+
+
 def current_landings(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """Per file name, the registered landing with the smallest ``landed_at``: the one that counts."""
     return _registry(spark, paths).groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
@@ -124,10 +137,15 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
             first.select("file_name", "landed_at")
             .distinct()
             .join(_held_before(spark, paths, batch_id), "file_name", "left")
-            .where(F.col("held_at").isNull() | (F.col("landed_at") < F.col("held_at")))
+            .where(F.col("held_at").isNull() | (F.col("landed_at") <= F.col("held_at")))
             .select("file_name", "landed_at")
         )
-        new_lines = first.join(landings, ["file_name", "landed_at"], "left_semi")
+        stored = _stored_before(spark, paths, batch_id).join(landings, ["file_name", "landed_at"], "left_semi")
+        new_lines = (
+            first.join(landings, ["file_name", "landed_at"], "left_semi")
+            .dropDuplicates(LINE_KEYS)
+            .join(stored, LINE_KEYS, "left_anti")
+        )
         parsed = parse_landed_lines(new_lines)
         _write_batch_partition(parsed, paths.raw_sales, batch_id)
         _write_batch_partition(daily_partials(parsed), paths.daily, batch_id)
@@ -148,7 +166,7 @@ def run_ingest(
     The file source hands files over oldest first, so landings are applied in
     arrival order; the checkpoint records which files were already taken.
     """
-    _ensure_registry(spark, paths)
+    _ensure_tables(spark, paths)
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -105,3 +105,8 @@ def test_percent_is_exact_and_null_on_zero(spark):
     df = spark.createDataFrame(rows, "p decimal(28,6), w decimal(28,6)")
     got = [r.x for r in df.select(percent("p", "w").alias("x")).collect()]
     assert got == [Decimal("33.33"), Decimal("66.67"), None, Decimal("-12.50"), None, Decimal("0.00")]
+
+
+def test_a_number_with_a_line_break_is_unreadable(spark):
+    df = spark.createDataFrame([("12\n",), ("12",)], "v string")
+    assert [r[0] for r in df.select(parse_decimal("v").cast("int")).collect()] == [None, 12]

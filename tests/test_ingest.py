@@ -179,3 +179,23 @@ def test_stream_result_does_not_depend_on_arrival_order(spark, scratch_dir, data
         .collect()
     )
     assert daily == {r.d: (r.n, r.t) for r in exact}
+
+
+def test_a_landing_split_over_batches_loses_and_repeats_nothing(spark, scratch_dir):
+    import datetime
+
+    from starloom.streaming import landing
+
+    # Made-up lines of one file, delivered twice; its parts arrive one batch each, one of them again.
+    first, again = datetime.datetime(2018, 1, 2), datetime.datetime(2018, 3, 1)
+    line = lambda k: ";".join([f"v{k}"] * 21)
+    parts = [(first, [0, 1, 2]), (first, [3, 4]), (again, [0, 1, 2, 3, 4]), (first, [1, 2]), (first, [5])]
+    paths, folder = landing.IngestPaths(f"{scratch_dir}/out"), f"{scratch_dir}/landing"
+    for k, (landed_at, numbers) in enumerate(parts):
+        rows = [("a.csv", n, landed_at, line(n)) for n in numbers]
+        spark.createDataFrame(rows, landing.LANDED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        if k in (1, 4):  # the others wait, so that batches and restarts differ
+            landing.run_ingest(spark, folder, paths, max_files_per_trigger=1)
+    got = landing.ingested_lines(spark, paths).select("line_no", "landed_at", "sales_rep").collect()
+    assert sorted(tuple(r) for r in got) == [(n, first, f"v{n}") for n in range(1, 6)]
+    assert landing.daily_revenue(spark, paths).first().lines == 5

@@ -12,6 +12,8 @@ from starloom.operators import (
     keep_first_by_key,
     reconcile,
     repeated_codes,
+    hot_keys,
+    salted,
     skew_safe_join,
     top_k,
     unresolved_count,
@@ -57,20 +59,22 @@ def test_salted_join_equals_plain_join_with_hot_and_null_keys(spark):
     ldf = spark.createDataFrame(left, "key string, n int")
     rdf = spark.createDataFrame(right, "key string, val string")
     for how in ("left", "inner"):
-        salted = skew_safe_join(ldf, rdf, "key", how, broadcast_rows=None, hot_share=0.05, rows_per_salt=40)
-        got = sorted((tuple(r) for r in salted.select("key", "n", "val").collect()), key=str)
+        hot = hot_keys(ldf.groupBy("key").agg(F.count("*").alias("rows")), "key", rows_per_salt=40)
+        joined = skew_safe_join(ldf, rdf, "key", how, hot=hot)
+        got = sorted((tuple(r) for r in joined.select("key", "n", "val").collect()), key=str)
         assert got == _brute_join(left, right, how)
-        broadcast = skew_safe_join(ldf, rdf, "key", how)
-        assert sorted((tuple(r) for r in broadcast.select("key", "n", "val").collect()), key=str) == got
+        plain = skew_safe_join(ldf, rdf, "key", how)
+        assert sorted((tuple(r) for r in plain.select("key", "n", "val").collect()), key=str) == got
 
 
 def test_salted_join_spreads_a_hot_key(spark):
-    ldf = spark.createDataFrame([("hot", i) for i in range(400)] + [("c", 1)], "key string, n int")
+    ldf = spark.createDataFrame([("hot", 0)] * 400 + [(None, 0)] * 200 + [("c", 1)], "key string, n int")
     rdf = spark.createDataFrame([("hot", "x"), ("c", "y")], "key string, val string")
-    salted = skew_safe_join(ldf, rdf, "key", "left", broadcast_rows=None, hot_share=0.1, rows_per_salt=50)
-    plan = salted._jdf.queryExecution().simpleString()
-    assert "Generate" in plan and "SortMergeJoin" in plan
-    assert salted.count() == 401
+    hot = hot_keys(ldf.groupBy("key").agg(F.count("*").alias("rows")), "key", rows_per_salt=50)
+    spread = F.monotonically_increasing_id()
+    per_salt = {(r["key"], r["__salt"]): r["count"] for r in salted(ldf, "key", hot, spread).groupBy("key", "__salt").count().collect()}
+    assert len(per_salt) == 8 + 4 + 1 and max(per_salt.values()) < 100
+    assert skew_safe_join(ldf, rdf, "key", "left", hot=hot, spread=spread).count() == 601
 
 
 def test_global_rank_matches_sorting(spark):

@@ -7,9 +7,10 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starloom.functions import parse_decimal
-from starloom.operators import keep_first_by_key, skew_safe_join
+from starloom.operators import hot_keys, keep_first_by_key, skew_safe_join
 
 SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -83,7 +84,7 @@ def test_salted_join_matches_nested_loops(spark, left_keys, right_rows, how):
     ldf = spark.createDataFrame(left, "key string, n int")
     rdf = spark.createDataFrame(right_rows, "key string, v int")
     got = sorted(
-        (tuple(r) for r in skew_safe_join(ldf, rdf, "key", how, broadcast_rows=None, hot_share=0.2, rows_per_salt=3)
+        (tuple(r) for r in skew_safe_join(ldf, rdf, "key", how, hot=hot_keys(ldf.groupBy("key").agg(F.count("*").alias("rows")), "key", rows_per_salt=3))
          .select("key", "n", "v").collect()),
         key=repr,
     )

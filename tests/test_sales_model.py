@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from starloom import SENTINEL
+from starloom.operators import hot_keys
 from starloom.plans import quality, raw_reports, sales_model, star_reports
 from starloom.plans.sales_model import UNKNOWN_CUSTOMER_SK, UNKNOWN_LOCATION_SK, UNKNOWN_TIME_SK
 from starloom.sources.extracts import (
@@ -158,13 +159,14 @@ def test_top_customers_group_names_across_keys(spark):
     assert [(r.customer, r.total_amount) for r in rows] == [("Other", Decimal("15.00")), ("Same", Decimal("15.00"))]
 
 
-def test_salted_fact_equals_broadcast_fact(spark, data_dir):
+def test_salted_fact_equals_plain_fact(spark, data_dir):
     from starloom.sources.extracts import read_raw_tables
 
     raw = read_raw_tables(spark, f"{data_dir}/odd")
     profile = sales_model.materialize_profile(raw)
     plain = sales_model.fact_sales(raw.sales, profile)
-    salted = sales_model.fact_sales(raw.sales, profile, broadcast_rows=None, hot_share=0.01, rows_per_salt=500)
+    counts = raw.sales.groupBy("customer_key").agg(F.count(F.lit(1)).alias("rows"))
+    salted = sales_model.fact_sales(raw.sales, profile, hot_keys(counts, "customer_key", rows_per_salt=50))
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
     assert salted.agg(F.count(F.lit(1))).first()[0] == plain.count()
 
@@ -183,3 +185,16 @@ def test_reports_over_published_star_equal_lazy_star(spark, data_dir, scratch_di
     assert names == ["gold_fact_sales", "gold_dim_time", "gold_dim_customer", "gold_dim_location"]
     total = spark.sql("SELECT CAST(sum(amount) AS DECIMAL(18,2)) AS t FROM gold_fact_sales").first().t
     assert total == star_reports.total_revenue(stored).first().total_amount
+
+
+def test_defining_a_report_starts_no_job_and_reads_only_its_columns(spark, data_dir):
+    from starloom import jobs
+
+    spark.sparkContext.setJobGroup("define", "define")
+    report = jobs.total_revenue(spark, f"{data_dir}/sf0.001")
+    jobs_started = spark.sparkContext.statusTracker().getJobIdsForGroup("define")
+    spark.sparkContext.setJobGroup("tests", "tests")
+    # Opening a Parquet table reads its footer in one small job each.
+    assert len(jobs_started) <= 5
+    scan = next(x for x in report._jdf.queryExecution().executedPlan().toString().splitlines() if "invoice_lines" in x)
+    assert "sales_amount" in scan and "sales_rep" not in scan and "invoice_date" not in scan.split("ReadSchema")[1]
