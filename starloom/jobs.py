@@ -351,6 +351,11 @@ def check_lookup_keys(spark, root):
     return quality.check_lookup_keys(raw_tables(spark, root))
 
 
+def stale_customer_records(spark, root):
+    """Customers whose latest sale is over a year older than the latest sale of all."""
+    return quality.stale_customer_records(raw_tables(spark, root))
+
+
 def orphan_sales_customers(spark, root):
     """Customer keys on sales with no customer record, with their lines and revenue."""
     return quality.orphan_sales_customers(raw_tables(spark, root))

@@ -154,3 +154,18 @@ def reconcile_revenue_by_year(raw: RawTables, star: Star) -> DataFrame:
         F.col("diff").cast("decimal(18,2)").alias("diff"),
         "matched",
     ).orderBy(F.asc_nulls_first("year"))
+
+
+def stale_customer_records(raw: RawTables, days: int = 365) -> DataFrame:
+    """Customers whose latest dated sale lies more than ``days`` days before the latest sale of all.
+
+    Customers without any dated sale are listed too, with NULL dates.  Sales
+    are reduced to one date per customer key before the join.
+    """
+    dated = raw.sales.select("customer_key", parse_day_first("invoice_date").alias("sold"))
+    latest = dated.groupBy("customer_key").agg(F.max("sold").alias("last_sale"))
+    reference = latest.agg(F.max("last_sale")).scalar()
+    customers = dedupe_customers(raw.customers).select("customer_key", "customer")
+    since = F.date_diff(reference, F.col("last_sale")).alias("days_since")
+    rows = customers.join(latest, "customer_key", "left").select("customer_key", "customer", "last_sale", since)
+    return rows.where(F.col("last_sale").isNull() | (F.col("days_since") > days))

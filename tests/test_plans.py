@@ -86,3 +86,18 @@ def test_bracket_groups_spots_an_unpartitioned_window(spark):
 
     assert [bracket_groups(x) for x in window_lines(unpartitioned)] == [2]
     assert [bracket_groups(x) for x in window_lines(partitioned)] == [3]
+
+
+def test_stale_customers_by_hand(spark):
+    from starloom.plans import quality
+    from starloom.sources.extracts import CUSTOMER_COLUMNS, SALES_COLUMNS, RawTables
+
+    def rows(columns, *given):
+        return spark.createDataFrame([tuple(g.get(c) for c in columns) for g in given], ", ".join(f"{c} string" for c in columns))
+
+    sold = [("a", "01/01/2018"), ("a", "3/1/2018"), ("b", "02/01/2018"), ("c", "03/01/2019"), ("d", "31/02/2018"), (None, "01/01/2017")]
+    sales = rows(SALES_COLUMNS, *({"customer_key": k, "invoice_date": d} for k, d in sold))
+    customers = rows(CUSTOMER_COLUMNS, *({"customer_key": k, "customer": f"name {k}"} for k in ("a", "b", "c", "d", None)))
+    found = quality.stale_customer_records(RawTables(sales, customers, None, None, None)).collect()
+    # a was last seen exactly 365 days before the latest sale; d and the NULL key have no dated sale.
+    assert {r.customer_key: r.days_since for r in found} == {"b": 366, "d": None, None: None}
