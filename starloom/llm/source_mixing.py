@@ -20,6 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Groups of documents by id within a source, which take their extra copies together; this bounds the rows sorted for a source.
 DRAWS = 1 << 12
 NO_SHIFT = -DRAWS - 1
+TURNS = 4
 NEWTON_STEPS = 40
 CLOSE = 1e-9
 
@@ -142,20 +143,26 @@ def mix_sources(
     tried = tried.unionByName(steps.groupBy("source", "target").agg(F.sum("sure").alias("s")).select("source", F.lit(NO_SHIFT).alias("shift"), (F.col("target") - F.col("s")).alias("missed")))
     shifts = tried.groupBy("source").agg(F.min_by(F.struct("shift", "missed"), F.struct(F.abs("missed"), "shift")).alias("best")).select("source", "best.*")
 
-    # What is still missing is made up for, as far as possible, by the one place where the choice is turned round.
+    # What is still missing is made up for, as far as possible, by a few places where the choice is turned round.
     change = F.when(F.col("above") > F.col("shift"), F.col("more")).otherwise(-F.col("more"))
     after = F.abs(F.col("missed") - change)
-    turned = (
-        steps.where("above IS NOT NULL")
-        .join(shifts, "source")
-        .where(after < F.abs("missed"))
-        .groupBy("source")
-        .agg(F.min_by("above", F.struct(after, "above")).alias("__turned"))
-    )
-    plan = plan.join(shifts.select("source", F.col("shift").alias("__shift")), "source").join(turned, "source", "left")
+    shifts = stored(shifts.withColumn("turned", F.array().cast("array<bigint>")))
+    for _ in range(TURNS):
+        better = steps.where("above IS NOT NULL").join(shifts, "source").where((after < F.abs("missed")) & ~F.array_contains("turned", F.col("above")))
+        best = better.groupBy("source").agg(F.min_by(F.struct("above", change.alias("change")), F.struct(after, "above")).alias("best"))
+        found = F.col("best").isNotNull()
+        shifts = stored(
+            shifts.join(best, "source", "left").select(
+                "source",
+                "shift",
+                (F.col("missed") - F.coalesce("best.change", F.lit(0))).alias("missed"),
+                F.when(found, F.array_append("turned", F.col("best.above"))).otherwise(F.col("turned")).alias("turned"),
+            )
+        )
+    plan = plan.join(shifts.select("source", F.col("shift").alias("__shift"), F.col("turned").alias("__turned")), "source")
     plan = stored(plan.withColumnRenamed("source", "__source"))
 
     whole, above = rounding("__base", "__draw")
-    more = F.coalesce((above <= F.col("__shift")) != above.eqNullSafe(F.col("__turned")), F.lit(False))
+    more = F.coalesce((above <= F.col("__shift")) != F.array_contains("__turned", above), F.lit(False))
     copies = (whole + more.cast("int")).cast("int")
     return sized.join(plan, "__source").withColumn("copies", copies).drop("__source", "__draw", "__base", "__shift", "__turned", "tilt")
