@@ -8,11 +8,9 @@ Plan shape, chosen so that the only line-level shuffle is one join:
    per customer rather than once per sales line, and the result is
    checkpointed because the fact and two dimensions read it.
 2. *Fact*: every sales line left-joined to the profile's keys on
-   ``customer_key`` (``skew_safe_join``: the profile is broadcast when its
-   counted size allows, otherwise hot keys are salted); lines with no customer
-   get the unknown members' keys.  Invoice dates are parsed and hashed once
-   per distinct date text and looked up the same way; measures are parsed in
-   the projection.
+   ``customer_key`` (``skew_safe_join``, with the hot keys spread in the batch
+   job); lines with no customer get the unknown members' keys.  Dates and
+   measures are parsed in the projection.
 3. *Dimensions*: the profile rows whose key occurs on sales (a semi join with
    the distinct sales keys) plus the all-sentinel member when some line has no
    customer; the time dimension comes from the distinct invoice-date texts.
