@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import col_of
 
-DAY_FIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DAY_FIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def parse_day_first(c: str | Column) -> Column:

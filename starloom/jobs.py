@@ -11,12 +11,11 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starloom.plans import analytics, dept_history, models, quality, raw_reports, sales_model, star_reports
-from starloom.operators import fill_missing_text, hot_keys
-from starloom.operators.lineage import checkpoint
-from starloom.sources import landing, zones
+from starloom.plans import analytics, dept_history, master_data, models, quality, raw_reports, sales_model, star_reports, warehouse
+from starloom.functions import parse_decimal
+from starloom.operators import fill_missing_text
+from starloom.sources import deliveries, landing, zones
 from starloom.sources.extracts import RawTables, read_raw_tables
 from starloom.streaming import upsert
 
@@ -43,6 +42,11 @@ def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _database(folder: str) -> str:
+    """Name of the catalog database over one raw zone."""
+    return "sales_raw_" + hashlib.sha1(folder.encode("utf-8")).hexdigest()[:8]
+
+
 # Model steps -----------------------------------------------------------------
 
 
@@ -97,17 +101,8 @@ def fact_sales(spark, root):
 
 
 def build_sales_star(spark, root):
-    """The batch job: profile computed once, then the fact and three dimensions written to gold.
-
-    The customer profile and the number of sales lines of each customer key are
-    stored first.  The counts give both the keys that occur on sales and the
-    hot ones among them.  The four tables are then written as concurrent jobs.
-    """
-    raw = raw_tables(spark, root)
-    profile = sales_model.materialize_profile(raw)
-    counts = checkpoint(raw.sales.groupBy("customer_key").agg(F.count(F.lit(1)).alias("rows")))
-    built = sales_model.build_star(raw, profile=profile, sales_keys=counts.select("customer_key"), hot=hot_keys(counts, "customer_key"))
-    paths = zones.write_gold(built.tables(), work_dir(spark, root, "star"))
+    """The batch job: builds the star, publishes its four tables and reports their rows."""
+    paths = warehouse.publish_star(raw_tables(spark, root), work_dir(spark, root, "gold"))
 
     def count(name: str, path: str):
         return lambda: (name, spark.read.parquet(path).count())
@@ -116,6 +111,18 @@ def build_sales_star(spark, root):
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def sales_warehouse_run(spark, root):
+    """The whole run: raw zone, catalog tables, published star, and every sales report from it."""
+    return warehouse.run_warehouse(
+        spark,
+        raw_tables(spark, root),
+        raw_zone=work_dir(spark, root, "warehouse", "raw_zone"),
+        database=_database(work_dir(spark, root, "warehouse")),
+        gold=work_dir(spark, root, "warehouse", "gold"),
+        checks=work_dir(spark, root, "warehouse", "checks"),
+    )
+
+
 # Star reports -------------------------------------------------------------------
 
 
@@ -234,6 +241,11 @@ def customer_first_purchase_cohorts(spark, root):
     return star_reports.customer_first_purchase_cohorts(star(spark, root))
 
 
+def dashboard_sales_cube(spark, root):
+    """Sales for every combination and subtotal of year, country and item class."""
+    return star_reports.sales_cube(star(spark, root))
+
+
 def customer_revenue_deciles(spark, root):
     """Revenue concentration over ten equal-rank customer bands."""
     return analytics.customer_revenue_deciles(star(spark, root))
@@ -356,6 +368,16 @@ def stale_customer_records(spark, root):
     return quality.stale_customer_records(raw_tables(spark, root))
 
 
+def customer_account_groups(spark, root):
+    """Customer keys that belong to one business, by shared names and addresses."""
+    return master_data.customer_account_groups(raw_tables(spark, root))
+
+
+def item_master(spark, root):
+    """The prevailing name and class of every item number."""
+    return master_data.item_master(raw_tables(spark, root))
+
+
 def orphan_sales_customers(spark, root):
     """Customer keys on sales with no customer record, with their lines and revenue."""
     return quality.orphan_sales_customers(raw_tables(spark, root))
@@ -425,8 +447,7 @@ def register_raw_tables(spark, root):
     """Lands the extracts, registers commented text tables over them, reports rows read back."""
     raw_root = work_dir(spark, root, "raw_zone")
     zones.land_raw_zone(spark, raw_tables(spark, root).by_source(), raw_root)
-    database = "sales_raw_" + hashlib.sha1(raw_root.encode("utf-8")).hexdigest()[:8]
-    return zones.register_raw_tables(spark, raw_root, database)
+    return zones.register_raw_tables(spark, raw_root, _database(raw_root))
 
 
 def export_star_csv(spark, root):
@@ -434,8 +455,30 @@ def export_star_csv(spark, root):
     return zones.export_delimited(spark, star(spark, root).tables(), work_dir(spark, root, "export"))
 
 
+def export_star_for_dashboard(spark, root):
+    """Exports the star as one ';' file with decimal commas per table and returns the sales fact as it reads back."""
+    folder = work_dir(spark, root, "dashboard")
+    built = star(spark, root)
+    zones.export_delimited(spark, built.tables(), folder, decimal_comma=True, single_file=True)
+    back = zones.read_export(spark, f"{folder}/fact_sales")
+    measures = {f.name: parse_decimal(f.name) for f in built.fact.schema if f.dataType.typeName() == "decimal"}
+    return back.withColumns(measures)
+
+
+def load_verified_deliveries(spark, root):
+    """Loads the deliveries that arrived whole, sets the others aside, and reports on each."""
+    return deliveries.load_verified(
+        spark,
+        _landed(spark, root),
+        spark.read.parquet(f"{root}/delivery_manifests.parquet"),
+        raw_sales=work_dir(spark, root, "raw", "sales_verified"),
+        quarantine=work_dir(spark, root, "quarantine", "deliveries"),
+        report=work_dir(spark, root, "raw", "deliveries"),
+    )
+
+
 def upsert_relanded_files(spark, root):
     """Merges every landing into a file-keyed raw table and returns the held lines."""
-    target = work_dir(spark, root, "raw", "sales_by_file")
+    target = work_dir(spark, root, "raw", "sales_merged")
     upsert.merge_landings(spark, _landed(spark, root), target)
     return upsert.merged_lines(spark, target)

@@ -1,4 +1,4 @@
-"""Grouped sums, rankings and shares.
+"""Grouped sums and rankings.
 
 Sums are partial-then-final hash aggregates, so a hot group never has to fit in
 one task.  Rankings are ``orderBy(...).limit(k)``, which Spark plans as a
@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions import percent
 from starloom.operators.lineage import checkpoint
 
 
@@ -29,11 +28,6 @@ def top_k_per_group(df: DataFrame, group: list[str], k: int, order: list[Column]
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def share_of_total(df: DataFrame, measure: str, total: Column, out: str = "pct") -> DataFrame:
-    """Add ``100 * measure / total`` rounded half-up to two places (NULL for a zero total)."""
-    return df.withColumn(out, percent(F.col(measure), total))
-
-
 def running_sum(df: DataFrame, measure: str, partition: list[str], order: list[str], out: str) -> DataFrame:
     """Cumulative sum of ``measure`` within ``partition`` in ``order``, current row included."""
     w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -5,23 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starloom import SENTINEL
-from starloom.functions import fill_missing, parse_decimal
+from starloom.functions import fill_missing
 
 
 def fill_missing_text(df: DataFrame, cols: list[str] | None = None, sentinel: str = SENTINEL) -> DataFrame:
     """Missing values (NULL, empty, spaces) become ``sentinel``; others are untouched."""
     cols = df.columns if cols is None else cols
     return df.withColumns({c: fill_missing(c, sentinel) for c in cols})
-
-
-def parse_measures(
-    df: DataFrame,
-    comma_cols: list[str],
-    plain_cols: list[str] = (),
-    *,
-    missing_as_zero: bool = True,
-) -> DataFrame:
-    """Parse text measures in place: ``comma_cols`` read a decimal comma, ``plain_cols`` do not."""
-    exprs = {c: parse_decimal(c, decimal_comma=True, missing_as_zero=missing_as_zero) for c in comma_cols}
-    exprs.update({c: parse_decimal(c, decimal_comma=False, missing_as_zero=missing_as_zero) for c in plain_cols})
-    return df.withColumns(exprs)

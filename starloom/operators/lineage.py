@@ -1,7 +1,9 @@
-"""Cutting lineage with reliable checkpoints on the cluster's shared storage."""
+"""Cutting lineage with checkpoints and intermediate tables on the storage that all executors share."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -19,3 +21,18 @@ def checkpoint(df: DataFrame, eager: bool = True) -> DataFrame:
             raise RuntimeError("spark.checkpoint.dir must name a folder on shared storage")
         sc.setCheckpointDir(folder)
     return df.checkpoint(eager=eager)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Writes ``df`` as Parquet below ``spark.checkpoint.dir`` and reads it back.
+
+    Unlike a checkpoint, the table keeps its columns apart, so later steps read
+    only those they use.  Each call writes to a new folder.
+    """
+    spark = df.sparkSession
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir must name a folder on shared storage")
+    path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

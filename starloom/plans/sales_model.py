@@ -162,8 +162,8 @@ def customer_profile(enriched: DataFrame) -> DataFrame:
     )
 
 
-def fact_projection(lines: DataFrame) -> DataFrame:
-    """Cleaned and parsed fact columns of joined lines.
+def fact_projection(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Cleaned and parsed fact columns of joined lines, after the columns named in ``keep``.
 
     ``lines`` carry ``customer_sk``/``location_sk`` from the profile (NULL when
     unmatched).
@@ -185,18 +185,20 @@ def fact_projection(lines: DataFrame) -> DataFrame:
     for c in FACT_COLUMNS:
         if c not in cols:
             cols[c] = fill_missing(c)
-    return lines.select(*[cols[c].alias(c) for c in FACT_COLUMNS])
+    return lines.select(*keep, *[cols[c].alias(c) for c in FACT_COLUMNS])
 
 
-def fact_sales(sales: DataFrame, profile: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def fact_sales(sales: DataFrame, profile: DataFrame, hot: DataFrame | None = None, keep: list[str] = []) -> DataFrame:
     """One fact row per enriched sales line (fan-out from repeated lookup codes included).
 
+    Other columns of ``sales`` named in ``keep`` come first, unchanged.
+
     ``hot`` names customer keys with very many lines (``operators.hot_keys``);
     ``sales`` must then come straight from files.
     """
     keys = profile.select("customer_key", "customer_sk", "location_sk")
     spread = F.monotonically_increasing_id() if hot is not None else None
-    return fact_projection(skew_safe_join(sales.select(*SALES_COLUMNS), keys, "customer_key", "left", hot=hot, spread=spread))
+    return fact_projection(skew_safe_join(sales.select(*keep, *SALES_COLUMNS), keys, "customer_key", "left", hot=hot, spread=spread), keep)
 
 
 def sales_customer_keys(sales: DataFrame) -> DataFrame:

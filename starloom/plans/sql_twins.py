@@ -470,6 +470,63 @@ STREAM_DAILY_REVENUE = f"""SELECT {_date('invoice_date')} AS invoice_date, count
   {_money(f'sum({_RAW_AMOUNT})')} AS total_amount
 FROM ({STREAM_INGEST_SALES_FILES}) GROUP BY 1 ORDER BY 1 NULLS FIRST"""
 
+DASHBOARD_SALES_CUBE = _star(
+    f"""SELECT CASE WHEN level = '' THEN 'total' ELSE level END AS level, year, country, item_class, lines, invoices, customers,
+       total_quantity, total_amount FROM (
+  SELECT concat_ws('+', CASE WHEN grouping(t.year) = 0 THEN 'year' END, CASE WHEN grouping(l.country) = 0 THEN 'country' END,
+                   CASE WHEN grouping(f.item_class) = 0 THEN 'item_class' END) AS level,
+         t.year, l.country, f.item_class, count(*) AS lines,
+         count(DISTINCT nullif(f.invoice_number, {S})) AS invoices, count(DISTINCT nullif(c.customer_key, {S})) AS customers,
+         CAST(sum(f.quantity) AS DOUBLE) AS total_quantity, {_money('sum(f.amount)')} AS total_amount
+  FROM fact f JOIN dim_time t ON f.time_sk = t.time_sk JOIN dim_location l ON f.location_sk = l.location_sk
+       JOIN dim_customer c ON f.customer_sk = c.customer_sk
+  GROUP BY CUBE (t.year, l.country, f.item_class))"""
+)
+EXPORT_STAR_FOR_DASHBOARD = (
+    f"SELECT * REPLACE (coalesce(strftime(invoice_date, '%Y-%m-%d'), {S}) AS invoice_date) FROM ({FACT_SALES})"
+)
+
+
+def _prevailing(column: str) -> str:
+    return (
+        f"(SELECT {column} FROM invoice_lines x WHERE x.item_number = s.item_number AND NOT {_missing('x.' + column)} "
+        f"GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1)"
+    )
+
+
+ITEM_MASTER = f"""SELECT item_number, {_prevailing('item')} AS item, {_prevailing('item_class')} AS item_class,
+  count(DISTINCT CASE WHEN NOT {_missing('item')} THEN item END) AS item_spellings, count(*) AS lines,
+  min({_date('invoice_date')}) AS first_sale, max({_date('invoice_date')}) AS last_sale
+FROM invoice_lines s WHERE NOT {_missing('item_number')} GROUP BY item_number"""
+
+STALE_CUSTOMER_RECORDS = f"""WITH sold AS (SELECT customer_key, max({_date('invoice_date')}) AS last_sale FROM invoice_lines GROUP BY customer_key),
+reference AS (SELECT max(last_sale) AS day FROM sold)
+SELECT c.customer_key, c.customer, s.last_sale, CAST(r.day - s.last_sale AS INT) AS days_since
+FROM ({DEDUPE_CUSTOMERS}) c LEFT JOIN sold s ON c.customer_key = s.customer_key CROSS JOIN reference r
+WHERE s.last_sale IS NULL OR r.day - s.last_sale > 365"""
+
+_LOADED = """SELECT d.*, count(l.line_no) AS lines, coalesce(sum(strlen(l.line) + 1), 0) AS bytes,
+  count(*) FILTER (WHERE l.line_no > 0 AND trim(l.line, ' ') <> '') AS data_lines
+FROM (SELECT file_name, landed_at FROM landed_lines UNION SELECT file_name, landed_at FROM delivery_manifests) d
+LEFT JOIN landed_lines l ON d.file_name = l.file_name AND d.landed_at = l.landed_at GROUP BY ALL"""
+LOAD_VERIFIED_DELIVERIES = f"""WITH checked AS (
+  SELECT a.*, m.line_count AS expected_lines, m.byte_count AS expected_bytes,
+    CASE WHEN m.file_name IS NULL THEN 'unannounced' WHEN a.lines = m.line_count AND a.bytes = m.byte_count THEN 'complete'
+         ELSE 'mismatched' END AS status
+  FROM ({_LOADED}) a LEFT JOIN delivery_manifests m ON a.file_name = m.file_name AND a.landed_at = m.landed_at),
+marked AS (
+  SELECT *, status = 'complete' AND NOT EXISTS (SELECT 1 FROM checked n WHERE n.file_name = c.file_name
+    AND n.status = 'complete' AND n.landed_at > c.landed_at) AS loaded FROM checked c)
+SELECT file_name, landed_at, lines, CAST(bytes AS BIGINT) AS bytes, expected_lines, expected_bytes, status, loaded,
+  CASE WHEN loaded THEN data_lines ELSE 0 END AS loaded_rows FROM marked"""
+
+# The fact over the latest landing of each file in place of the sales extract.
+STREAM_SALES_STAR = (
+    FACT_SALES.replace("WITH ", f"WITH invoice_lines AS ({_parsed(UPSERT_RELANDED_FILES)}),", 1)
+    .replace("SELECT coalesce(customer_sk,", "SELECT file_name, line_no, coalesce(customer_sk,", 1)
+    .replace("SELECT customer_sk, time_sk,", "SELECT file_name, line_no, customer_sk, time_sk,", 1)
+)
+
 SQL_TWINS: dict[str, str] = {
     "dedupe_customers": DEDUPE_CUSTOMERS,
     "dedupe_addresses": DEDUPE_ADDRESSES,
@@ -536,4 +593,10 @@ SQL_TWINS: dict[str, str] = {
     "upsert_relanded_files": UPSERT_RELANDED_FILES,
     "stream_ingest_sales_files": STREAM_INGEST_SALES_FILES,
     "stream_daily_revenue": STREAM_DAILY_REVENUE,
+    "dashboard_sales_cube": DASHBOARD_SALES_CUBE,
+    "export_star_for_dashboard": EXPORT_STAR_FOR_DASHBOARD,
+    "item_master": ITEM_MASTER,
+    "stale_customer_records": STALE_CUSTOMER_RECORDS,
+    "load_verified_deliveries": LOAD_VERIFIED_DELIVERIES,
+    "stream_sales_star": STREAM_SALES_STAR,
 }

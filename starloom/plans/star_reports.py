@@ -341,3 +341,35 @@ def revenue_by_item_class_month(star: Star) -> DataFrame:
         )
         .orderBy("item_class", F.asc_nulls_first("year"), F.asc_nulls_first("month"))
     )
+
+
+def sales_cube(star: Star) -> DataFrame:
+    """Sales by year, country and item class at every level of detail, down to the grand total.
+
+    ``level`` names the attributes a row keeps; the others are NULL.  Invoices
+    and customers are distinct counts within the row.  Lines of one invoice and
+    item class are summed up before the joins and the eight levels.
+    """
+    keys = ["year", "country", "item_class"]
+    reduced = star.fact.groupBy("time_sk", "location_sk", "customer_sk", "item_class", "invoice_number").agg(
+        _lines(), _sum("quantity"), _sum("amount")
+    )
+    joined = (
+        reduced.join(star.dim_time.select("time_sk", "year"), "time_sk")
+        .join(star.dim_location.select("location_sk", "country"), "location_sk")
+        .join(star.dim_customer.select("customer_sk", "customer_key"), "customer_sk")
+    )
+    known = lambda c: F.count_distinct(F.when(F.col(c) != SENTINEL, F.col(c)))
+    kept = F.concat_ws("+", *[F.when(F.grouping(k) == 0, F.lit(k)) for k in keys])
+    return (
+        joined.cube(*keys)
+        .agg(
+            kept.alias("kept"),
+            F.sum("lines").alias("lines"),
+            known("invoice_number").alias("invoices"),
+            known("customer_key").alias("customers"),
+            as_double(F.sum("quantity")).alias("total_quantity"),
+            round_money(F.sum("amount")).alias("total_amount"),
+        )
+        .select(F.when(F.col("kept") == "", "total").otherwise(F.col("kept")).alias("level"), *keys, "lines", "invoices", "customers", "total_quantity", "total_amount")
+    )

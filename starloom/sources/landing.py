@@ -58,16 +58,6 @@ def malformed_lines(landed: DataFrame, expected_fields: int = len(SALES_COLUMNS)
     )
 
 
-def latest_landings(landed: DataFrame) -> DataFrame:
-    """Data lines of the latest landing of each file name.
-
-    The latest ``landed_at`` per file is a small aggregate joined back on
-    ``(file_name, landed_at)``; no file's lines are gathered into one task.
-    """
-    latest = landed.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    return landed.join(latest, ["file_name", "landed_at"], "left_semi").where(is_data_line())
-
-
 def first_landings(landed: DataFrame) -> DataFrame:
     """All lines of the first landing of each file name."""
     first = landed.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))

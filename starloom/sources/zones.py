@@ -1,10 +1,11 @@
 """Raw and gold zones on shared storage.
 
-* Raw zone: one directory per entity, all-text ``;``-delimited files with a
-  header, replaced on every run.  ``\\N`` marks NULL, so NULL, empty and
-  all-space values read back exactly as landed.
-* Catalog: a database and one commented ``USING csv`` table per entity over
-  the raw directories, created only when absent.  CSV binds columns by position.
+* Raw zone: one directory per entity, all-text Parquet, replaced on every run.
+  Every value reads back exactly as landed, whatever characters it holds, and
+  NULL, empty and all-space values stay apart.
+* Catalog: a database and one commented table per entity over the raw
+  directories, created only when absent.  Columns were bound by position when
+  the extract landed.
 * Gold zone: the star tables, written as Parquet (or text for export), each
   replacing its previous version.
 """
@@ -17,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import SENTINEL
-from starloom.sources.delimited import NULL_TEXT, read_delimited, write_delimited
-from starloom.sources.extracts import EXTRACT_COMMENTS, EXTRACTS
+from starloom.sources.delimited import write_delimited
+from starloom.sources.extracts import EXTRACT_COMMENTS, EXTRACTS, bind_by_position
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
@@ -38,7 +39,7 @@ def concurrently(tasks: list, parallel: bool = True) -> list:
 
 
 def land_raw_zone(spark: SparkSession, extracts: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write each extract to ``<root>/<entity>`` as text and report rows and columns landed.
+    """Write each extract to ``<root>/<entity>``, every column as text, and report rows and columns landed.
 
     Row counts are read back from the written files, so the report states what
     the raw zone now holds.  The extracts land as concurrent jobs.
@@ -48,9 +49,8 @@ def land_raw_zone(spark: SparkSession, extracts: dict[str, DataFrame], root: str
         def run():
             entity, columns = EXTRACTS[source]
             path = f"{root}/{entity}"
-            write_delimited(df.select(*columns), path)
-            landed = read_delimited(spark, path, columns, multiline=True)
-            return (entity, landed.count(), len(columns))
+            bind_by_position(df, columns).write.mode("overwrite").parquet(path)
+            return (entity, spark.read.parquet(path).count(), len(columns))
 
         return run
 
@@ -58,11 +58,6 @@ def land_raw_zone(spark: SparkSession, extracts: dict[str, DataFrame], root: str
     return spark.createDataFrame(report, "entity string, row_count bigint, column_count int")
 
 
-def read_raw_zone(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The landed entities read back as text, keyed by entity name."""
-    return {entity: read_delimited(spark, f"{root}/{entity}", cols) for entity, cols in EXTRACTS.values()}
-
-
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -81,9 +76,7 @@ def register_raw_tables(spark: SparkSession, root: str, database: str = "sales_r
     for entity, columns in EXTRACTS.values():
         cols = ", ".join(f"`{c}` STRING COMMENT {_quote(c.replace('_', ' '))}" for c in columns)
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{database}`.`{entity}` ({cols}) USING csv "
-            f"OPTIONS (header 'true', sep ';', quote '\"', escape '\"', nullValue {_quote(NULL_TEXT)}, "
-            f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false') "
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{entity}` ({cols}) USING parquet "
             f"LOCATION {_quote(root + '/' + entity)} COMMENT {_quote(EXTRACT_COMMENTS[entity])}"
         )
         # The directory may have been re-landed since the table was first read.
@@ -124,27 +117,27 @@ def as_export_text(df: DataFrame, decimal_comma: bool = False, sentinel: str = S
     return df.select(*out)
 
 
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """An exported table, every column as text; an empty field is NULL."""
+    reader = spark.read.option("header", True).option("sep", ";").option("quote", '"').option("escape", '"')
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    return reader.option("multiLine", True).csv(path)
+
+
 def export_delimited(
-    spark: SparkSession, tables: dict[str, DataFrame], root: str, *, decimal_comma: bool = False
+    spark: SparkSession, tables: dict[str, DataFrame], root: str, *, decimal_comma: bool = False, single_file: bool = False
 ) -> DataFrame:
     """Publish each table to ``<root>/<name>`` as ``;`` text with a header and report rows read back.
 
-    The tables are exported as concurrent jobs.
+    With ``single_file`` a table is one file, which one task writes.  The
+    tables are exported as concurrent jobs.
     """
 
     def export(name: str, df: DataFrame):
         def run():
             path = f"{root}/{name}"
-            write_delimited(as_export_text(df, decimal_comma), path, null_value="")
-            back = (
-                spark.read.option("header", True)
-                .option("sep", ";")
-                .option("quote", '"')
-                .option("escape", '"')
-                .option("multiLine", True)
-                .csv(path)
-            )
-            return (name, back.count())
+            write_delimited(as_export_text(df, decimal_comma), path, single_file=single_file, null_value="")
+            return (name, read_export(spark, path).count())
 
         return run
 

@@ -32,22 +32,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starloom.functions import parse_day_first, parse_decimal, round_money
-from starloom.sources.landing import first_landings, parse_landed_lines
-
-LANDED_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType(), False),
-        T.StructField("line_no", T.LongType(), False),
-        T.StructField("landed_at", T.TimestampNTZType(), False),
-        T.StructField("line", T.StringType(), False),
-    ]
-)
-
-
-LINE_KEYS = ["file_name", "landed_at", "line_no"]
+from starloom.sources.extracts import SALES_COLUMNS
+from starloom.sources.landing import parse_landed_lines
+from starloom.streaming import versions
 
 
 @dataclass(frozen=True)
@@ -73,51 +62,11 @@ class IngestPaths:
         return f"{self.root}/_checkpoint"
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
-REGISTRY_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("landed_at", T.TimestampNTZType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-
 def _ensure_tables(spark: SparkSession, paths: IngestPaths) -> None:
-    # An empty append creates the folder, so later reads with a schema always succeed.
-    rows = parse_landed_lines(spark.createDataFrame([], LANDED_SCHEMA)).withColumn("batch_id", F.lit(0).cast("bigint"))
-    rows.write.mode("append").partitionBy("batch_id").parquet(paths.raw_sales)
-    spark.createDataFrame([], REGISTRY_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(paths.registry)
-
-
-def _registry(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    return spark.read.schema(REGISTRY_SCHEMA).parquet(paths.registry)
-
-
-def _held_before(spark: SparkSession, paths: IngestPaths, batch_id: int) -> DataFrame:
-    """Per file name, the earliest landing ingested by a batch before ``batch_id``."""
-    earlier = _registry(spark, paths).where(F.col("batch_id") < batch_id)
-    return earlier.groupBy("file_name").agg(F.min("landed_at").alias("held_at"))
-
-
-def _stored_before(spark: SparkSession, paths: IngestPaths, batch_id: int) -> DataFrame:
-    """Lines stored by a batch before ``batch_id``."""
-    schema = T.StructType([*(LANDED_SCHEMA[k] for k in LINE_KEYS), T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(paths.raw_sales).where(F.col("batch_id") < batch_id)
-
-
-def current_landings(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """Per file name, the registered landing with the smallest ``landed_at``: the one that counts."""
-    return _registry(spark, paths).groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    rows = parse_landed_lines(spark.createDataFrame([], versions.LANDED_SCHEMA))
+    versions.ensure_table(spark, rows.schema, paths.raw_sales)
+    versions.ensure_table(spark, daily_partials(rows).schema, paths.daily)
+    versions.ensure_table(spark, versions.LANDING_SCHEMA, paths.registry)
 
 
 def daily_partials(lines: DataFrame) -> DataFrame:
@@ -129,27 +78,14 @@ def daily_partials(lines: DataFrame) -> DataFrame:
 
 def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     """Apply one micro-batch of landed lines; idempotent for a given ``batch_id``."""
-    spark = batch.sparkSession
+    known = versions.registry(batch.sparkSession, paths.registry).where(F.col("batch_id") < batch_id)
     batch = batch.persist()
     try:
-        first = first_landings(batch)
-        landings = (
-            first.select("file_name", "landed_at")
-            .distinct()
-            .join(_held_before(spark, paths, batch_id), "file_name", "left")
-            .where(F.col("held_at").isNull() | (F.col("landed_at") <= F.col("held_at")))
-            .select("file_name", "landed_at")
-        )
-        stored = _stored_before(spark, paths, batch_id).join(landings, ["file_name", "landed_at"], "left_semi")
-        new_lines = (
-            first.join(landings, ["file_name", "landed_at"], "left_semi")
-            .dropDuplicates(LINE_KEYS)
-            .join(stored, LINE_KEYS, "left_anti")
-        )
+        landings, new_lines = versions.still_to_store(batch, known, paths.raw_sales, latest=False)
         parsed = parse_landed_lines(new_lines)
-        _write_batch_partition(parsed, paths.raw_sales, batch_id)
-        _write_batch_partition(daily_partials(parsed), paths.daily, batch_id)
-        _write_batch_partition(landings, paths.registry, batch_id)
+        versions.write_batch(parsed, paths.raw_sales, batch_id)
+        versions.write_batch(daily_partials(parsed), paths.daily, batch_id)
+        versions.write_batch(landings, paths.registry, batch_id)
     finally:
         batch.unpersist()
 
@@ -167,32 +103,19 @@ def run_ingest(
     arrival order; the checkpoint records which files were already taken.
     """
     _ensure_tables(spark, paths)
-    reader = spark.readStream.schema(LANDED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing_dir)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, paths))
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    apply = lambda batch, batch_id: ingest_batch(batch, batch_id, paths)
+    versions.run_stream(spark, landing_dir, paths.checkpoint, apply, max_files_per_trigger=max_files_per_trigger)
 
 
 def ingested_lines(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The raw sales rows of the first landing of every file ingested so far."""
-    lines = spark.read.parquet(paths.raw_sales).drop("batch_id")
-    return lines.join(current_landings(spark, paths), ["file_name", "landed_at"], "left_semi").select(*lines.columns)
+    lines = versions.current_lines(spark, paths.raw_sales, paths.registry, latest=False)
+    return lines.select("file_name", "line_no", "landed_at", *SALES_COLUMNS)
 
 
 def daily_revenue(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """Current lines and revenue per invoice date, summed over the partials of the counting landings."""
-    partials = spark.read.parquet(paths.daily).join(
-        current_landings(spark, paths), ["file_name", "landed_at"], "left_semi"
-    )
+    partials = versions.current_lines(spark, paths.daily, paths.registry, latest=False)
     return (
         partials.groupBy("invoice_date")
         .agg(F.sum("lines").cast("bigint").alias("lines"), round_money(F.sum("amount")).alias("total_amount"))

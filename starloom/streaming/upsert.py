@@ -1,63 +1,36 @@
 """Merge landings into a raw table keyed by file, so a re-delivered file replaces its lines.
 
-The target is partitioned by ``file_name``.  A merge takes, per file, the
-latest landing among the given ones that is not older than what the target
-holds, and overwrites exactly those files' partitions (dynamic partition
-overwrite); every other file is untouched.  Every landing's lines are stored,
-header included, so even a landing with no data lines replaces the old ones;
-readers see only data lines.  Applying the same landings again rewrites the
-same rows, so reruns are idempotent.
+The target is a pair of tables (see ``streaming.versions``): ``lines`` and a
+small registry of landings.  A merge reads the registry and appends the lines
+of landings that are not older than what the target holds; readers see only the
+latest landing of each file.  Every landing is noted, so even one without data
+lines replaces the old ones.  Applying the same landings again adds nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from starloom.operators.lineage import checkpoint
 from starloom.sources.landing import is_data_line
-
-TARGET_SCHEMA = T.StructType(
-    [
-        T.StructField("line_no", T.LongType()),
-        T.StructField("landed_at", T.TimestampNTZType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("file_name", T.StringType()),
-    ]
-)
-
-
-def _current(spark: SparkSession, target: str) -> DataFrame:
-    spark.createDataFrame([], TARGET_SCHEMA).write.mode("append").partitionBy("file_name").parquet(target)
-    return spark.read.schema(TARGET_SCHEMA).parquet(target)
+from starloom.streaming import versions
 
 
 def merge_landings(spark: SparkSession, landed: DataFrame, target: str) -> None:
-    """Apply ``landed`` (rows of one or more landings) to the file-partitioned ``target``."""
-    current = _current(spark, target).groupBy("file_name").agg(F.max("landed_at").alias("held_at"))
-    latest = landed.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    # Checkpointed so the write below does not read the partitions it replaces.
-    to_apply = checkpoint(
-        latest.join(current, "file_name", "left")
-        .where(F.col("held_at").isNull() | (F.col("landed_at") >= F.col("held_at")))
-        .select("file_name", "landed_at")
-    )
-    rows = landed.join(to_apply, ["file_name", "landed_at"], "left_semi")
-    (
-        rows.select("line_no", "landed_at", "line", "file_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .parquet(target)
-    )
+    """Apply ``landed``, the lines of one or more landings or parts of them, to ``target``; one merge at a time."""
+    lines_path, registry_path = f"{target}/lines", f"{target}/landings"
+    versions.ensure_table(spark, versions.LANDED_SCHEMA, lines_path)
+    versions.ensure_table(spark, versions.LANDING_SCHEMA, registry_path)
+    known = versions.registry(spark, registry_path)
+    # A merge that stopped before it noted its landings is repeated under the same number.
+    batch_id = known.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
+    known = known.where(F.col("batch_id") < batch_id)
+    landings, lines = versions.still_to_store(landed.select(*versions.LANDED_SCHEMA.names), known, lines_path, latest=True)
+    versions.write_batch(lines, lines_path, batch_id)
+    versions.write_batch(landings, registry_path, batch_id)
 
 
 def merged_lines(spark: SparkSession, target: str) -> DataFrame:
-    """Data lines currently held: one row per line of each file's latest applied landing."""
-    return (
-        spark.read.schema(TARGET_SCHEMA)
-        .parquet(target)
-        .where(is_data_line())
-        .select("file_name", "line_no", "landed_at", "line")
-    )
+    """Data lines currently held: one row per line of each file's latest landing."""
+    held = versions.current_lines(spark, f"{target}/lines", f"{target}/landings", latest=True)
+    return held.where(is_data_line()).select("file_name", "line_no", "landed_at", "line")

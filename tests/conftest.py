@@ -27,6 +27,7 @@ EXTRACT_TABLES = [
     "sales_regions",
     "dept_assignments",
     "landed_lines",
+    "delivery_manifests",
 ]
 
 

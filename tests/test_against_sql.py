@@ -8,9 +8,9 @@ from starloom import jobs
 from starloom.plans.sql_twins import SQL_TWINS
 from tests.conftest import assert_same_rows, duck
 
-ODD_ONLY = {"fact_sales", "parse_sales_measures", "parse_invoice_dates", "enrich_sales_lines", "ingest_sales_extract"}
+ODD_ONLY = {"fact_sales", "parse_sales_measures", "parse_invoice_dates", "enrich_sales_lines", "ingest_sales_extract", "export_star_for_dashboard", "item_master"}
 # Jobs with staged input that live outside the library; their own tests cover them.
-STAGED = {"stream_ingest_sales_files", "stream_daily_revenue"}
+STAGED = {"stream_ingest_sales_files", "stream_daily_revenue", "stream_sales_star"}
 
 
 @pytest.mark.parametrize("name", sorted(set(SQL_TWINS) - STAGED))

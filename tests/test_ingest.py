@@ -54,11 +54,11 @@ def test_parse_binds_by_position_and_skips_header_and_blank(spark):
 
 
 def test_raw_zone_round_trip_is_exact(spark, scratch_dir):
-    tricky = [("a;b", '"q"', "  ", "", None, "x\ty", "\\n", " lead", "trail ", "ü", "1", "2")]
+    tricky = [("a;b", '"q"', "  ", "", None, "x\ty", "\\N", "line 1\r\nline \"2\";", "trail ", "ü", "1", "2")]
     df = spark.createDataFrame(tricky, text_schema(CUSTOMER_COLUMNS))
     report = zones.land_raw_zone(spark, {"customer_master": df}, scratch_dir).collect()
     assert [(r.entity, r.row_count, r.column_count) for r in report] == [("customers", 1, 12)]
-    back = read_delimited(spark, f"{scratch_dir}/customers", CUSTOMER_COLUMNS, multiline=True).collect()
+    back = spark.read.parquet(f"{scratch_dir}/customers").collect()
     assert [tuple(r) for r in back] == tricky
     again = zones.land_raw_zone(spark, {"customer_master": df}, scratch_dir).collect()
     assert again == report
@@ -184,7 +184,7 @@ def test_stream_result_does_not_depend_on_arrival_order(spark, scratch_dir, data
 def test_a_landing_split_over_batches_loses_and_repeats_nothing(spark, scratch_dir):
     import datetime
 
-    from starloom.streaming import landing
+    from starloom.streaming import landing, versions
 
     # Made-up lines of one file, delivered twice; its parts arrive one batch each, one of them again.
     first, again = datetime.datetime(2018, 1, 2), datetime.datetime(2018, 3, 1)
@@ -193,7 +193,7 @@ def test_a_landing_split_over_batches_loses_and_repeats_nothing(spark, scratch_d
     paths, folder = landing.IngestPaths(f"{scratch_dir}/out"), f"{scratch_dir}/landing"
     for k, (landed_at, numbers) in enumerate(parts):
         rows = [("a.csv", n, landed_at, line(n)) for n in numbers]
-        spark.createDataFrame(rows, landing.LANDED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        spark.createDataFrame(rows, versions.LANDED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
         if k in (1, 4):  # the others wait, so that batches and restarts differ
             landing.run_ingest(spark, folder, paths, max_files_per_trigger=1)
     got = landing.ingested_lines(spark, paths).select("line_no", "landed_at", "sales_rep").collect()
