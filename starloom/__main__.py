@@ -4,8 +4,14 @@
     python -m starloom country_revenue_share /data/extracts --show 20
     python -m starloom build_sales_star /data/extracts
     python -m starloom raw_total_revenue /data/extracts --output /data/reports/raw_total --format csv
+    python -m starloom publish-star sales_raw /lake/gold
+    python -m starloom top_customers /lake/gold --published
     python -m starloom ingest-stream /landing/sales /lake/sales_ingest
 
+``publish-star`` builds the star from the registered tables of a catalog
+database and publishes it to a folder.  With ``--published``, a star report
+reads such a folder instead of building the star from extracts.
+
 ``ingest-stream`` takes every landed file not yet ingested (first landing per file
 name), appends its lines to ``<output>/raw_sales``, updates the daily revenue
 partials, and prints the current daily totals; rerun it whenever files land.
@@ -22,6 +28,10 @@ import inspect
 from pyspark.sql import SparkSession
 
 from starloom import jobs
+from starloom.plans import star_reports
+from starloom.plans.sales_model import load_star
+from starloom.plans.warehouse import REPORTS, publish_star
+from starloom.sources.extracts import raw_tables_from_catalog
 from starloom.streaming.landing import IngestPaths, daily_revenue, run_ingest
 
 
@@ -38,12 +48,13 @@ def job_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="starloom", description="Run a starloom job over a folder of extracts.")
-    parser.add_argument("job", nargs="?", help="job name (see --list) or ingest-stream")
-    parser.add_argument("root", nargs="?", help="folder holding <table>.parquet extracts")
+    parser.add_argument("job", nargs="?", help="job name (see --list), publish-star or ingest-stream")
+    parser.add_argument("root", nargs="?", help="folder holding <table>.parquet extracts; for publish-star, the database")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output folder is given")
     parser.add_argument("--output", help="write the result to this folder instead of printing it")
-    parser.add_argument("output_root", nargs="?", help="for ingest-stream: folder for ingested data and progress")
+    parser.add_argument("output_root", nargs="?", help="for publish-star and ingest-stream: folder for the results")
+    parser.add_argument("--published", action="store_true", help="report from the published star in the given folder")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     args = parser.parse_args(argv)
     if args.list:
@@ -55,10 +66,20 @@ def main(argv: list[str] | None = None) -> None:
         run_ingest(spark, args.root, paths)
         daily_revenue(spark, paths).show(args.show, truncate=False)
         return
+    if args.job == "publish-star" and args.root and args.output_root:
+        spark = SparkSession.builder.appName("starloom-publish-star").getOrCreate()
+        publish_star(raw_tables_from_catalog(spark, args.root), args.output_root)
+        return
+    reports = {f.__name__ for f, _ in REPORTS}
+    if args.published and args.job not in reports:
+        parser.error(f"--published goes with one of: {', '.join(sorted(reports))}")
     if args.job not in job_names() or not args.root:
         parser.error("give a job name from --list and the extracts folder")
     spark = SparkSession.builder.appName(f"starloom-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.root)
+    if args.published:
+        result = getattr(star_reports, args.job)(load_star(spark, args.root))
+    else:
+        result = getattr(jobs, args.job)(spark, args.root)
     if args.output:
         writer = result.write.mode("overwrite")
         if args.format == "csv":

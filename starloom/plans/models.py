@@ -22,6 +22,7 @@ from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom import SENTINEL
 from starloom.functions import parse_day_first, round_money
 from starloom.operators import skew_safe_join
 from starloom.operators.lineage import checkpoint
@@ -30,8 +31,11 @@ from starloom.plans.sales_model import Star
 
 
 def customer_segments(star: Star, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:
-    """Segment per customer key from standardized log-scaled RFM figures, plus the figures themselves."""
-    rfm = star_reports.customer_value(star).select(
+    """Segment per customer key from standardized log-scaled RFM figures, plus the figures themselves.
+
+    Lines without a known customer form no segment member.
+    """
+    rfm = star_reports.customer_value(star).where(F.col("customer_key") != SENTINEL).select(
         "customer_key",
         "recency_days",
         "invoices",
