@@ -19,7 +19,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom import SENTINEL
@@ -117,9 +117,9 @@ def late_delivery_classifier(star: Star, test_share: float = 0.2, hashed_feature
 def monthly_revenue_forecast(star: Star, horizon: int = 3) -> DataFrame:
     """Per country, a least-squares linear trend of monthly revenue extended ``horizon`` months.
 
-    Months are numbered ``year * 12 + month - 1``; the fit uses the sums of
-    t, y, t*y and t*t per country, so it is a single aggregate.  Forecasts
-    start after the last month seen in the whole history.
+    A country's history runs from its first month with sales to the last month
+    of all, and months without sales in between count as 0.  Months are
+    numbered from the country's first, so the fit is a single aggregate.
     """
     monthly = (
         star.fact.where(F.col("invoice_date").isNotNull())
@@ -131,22 +131,23 @@ def monthly_revenue_forecast(star: Star, horizon: int = 3) -> DataFrame:
         .agg(F.sum("amount").cast("double").alias("y"))
     )
     last_t = monthly.agg(F.max("t")).scalar()
-    fit = monthly.groupBy("country").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("t").alias("st"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("y")).alias("sty"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"),
+    first = F.min("t").over(Window.partitionBy("country"))
+    fit = (
+        monthly.withColumn("first", first)
+        .groupBy("country", "first")
+        .agg(F.sum("y").alias("sy"), F.sum((F.col("t") - F.col("first")) * F.col("y")).alias("sty"))
+        .withColumn("n", (last_t - F.col("first") + 1).cast("bigint"))
     )
-    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n"))
+    n = F.col("n")
+    st, stt = n * (n - 1) / 2, n * (n - 1) * (2 * n - 1) / 6
+    slope = F.when(n > 1, (n * F.col("sty") - st * F.col("sy")) / (n * stt - st * st)).otherwise(F.lit(0.0))
+    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * st) / n)
     ahead = fit.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn("t", last_t + F.col("step"))
     return ahead.select(
         "country",
         (F.floor(F.col("t") / 12)).cast("int").alias("year"),
         (F.pmod(F.col("t"), F.lit(12)) + 1).cast("int").alias("month"),
         "step",
-        round_money(F.col("intercept") + F.col("slope") * F.col("t")).alias("forecast_amount"),
+        round_money(F.col("intercept") + F.col("slope") * (F.col("t") - F.col("first"))).alias("forecast_amount"),
         F.col("n").alias("history_months"),
     ).orderBy("country", "step")

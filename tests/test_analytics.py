@@ -96,7 +96,8 @@ def test_forecast_is_the_least_squares_trend(spark, data_dir):
     )
     last_t = max(r.t for r in history)
     country = forecast[0].country
-    pts = sorted((r.t, r.y) for r in history if r.country == country)
+    sold = {r.t: r.y for r in history if r.country == country}
+    pts = [(t, sold.get(t, 0.0)) for t in range(min(sold), last_t + 1)]
     t = np.array([p[0] for p in pts], dtype=float)
     y = np.array([p[1] for p in pts])
     slope, intercept = np.polyfit(t, y, 1) if len(pts) > 1 else (0.0, y[0])
