@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import benchmark_overlap, language_id, near_duplicates, sharding, source_mixing
-from starloom.llm.staging import stored
+from starloom.operators.lineage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,9 +22,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keeps one document of each group of near-duplicates.
+
+    Repeated rows count as one document.  Documents without an id stay.
+    """
+    kept = near_duplicates.near_duplicates(docs).where("kept AND doc_id IS NOT NULL")
+    kept = stored(kept.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")))
+    out = docs.where("doc_id IS NULL").unionByName(docs.join(kept.where("rows = 1"), "doc_id", "left_semi").select(docs.columns))
+    repeated = kept.where("rows > 1")
+    if not repeated.isEmpty():  # spares unique documents a shuffle of their texts
+        out = out.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns))
+    return out
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

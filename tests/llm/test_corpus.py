@@ -213,3 +213,15 @@ def test_empty_tables(spark):
     assert nearest_neighbours.nearest_neighbours(vectors, F.lit(True)).count() == 0
     lines = spark.createDataFrame([], "conv_id long, position long, line string, role string, begins boolean")
     assert chat_roles.recover_roles(lines, chat_roles.fit_roles(lines)).count() == 0
+
+
+def test_pipeline_stage_keeps_one_of_each_group_and_documents_without_id(spark):
+    # Made-up texts: a repeated row, an id with two texts, a copy under another id, and no id at all.
+    import corpus_pipeline
+
+    text = lambda k: " ".join(f"w{k}x{n}" for n in range(30))
+    rows = [(1, text(1)), (1, text(1)), (2, text(2)), (2, text(3)), (4, text(1)), (None, text(5)), (6, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    key = lambda r: (r[0] or 0, r[1] or "")
+    assert sorted(map(tuple, got), key=key) == sorted([(1, text(1)), (2, text(2)), (2, text(3)), (None, text(5)), (6, None), (7, "")], key=key)
