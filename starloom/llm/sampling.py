@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 from .bytes_of_text import flat
 
 _PARTS = 1 << 30
+#: Longer texts than one part in so many of a share are cut.
+_PIECES = 64
 
 
 def sample_texts(docs: DataFrame, id_column: str, text_column: str, group_column: str | None, sample_bytes: int) -> dict[object, tuple[np.ndarray, np.ndarray]]:
-    """About ``sample_bytes`` of whole texts in all, drawn by id in equal shares for each group.
+    """About ``sample_bytes`` of text in all, drawn by id in equal shares for each group.
 
     Returns each group's bytes and row offsets.  A group that has less than
-    its share is taken whole.  Texts of over a tenth of a share are passed
-    over, except where the group is taken whole.  NULL texts take no part.
+    its share is taken whole.  Of others, long texts are cut into pieces that
+    are drawn one by one, so that every text counts by its length and no
+    single one fills the share.  Every group has a row at least.  NULL texts
+    take no part.
     """
     group = F.lit(0) if group_column is None else F.col(f"`{group_column}`")
     rows = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"), group.alias("group")).where("text IS NOT NULL")
@@ -26,8 +30,16 @@ def sample_texts(docs: DataFrame, id_column: str, text_column: str, group_column
         share = sample_bytes // len(totals)
         own = rows.where(F.col("group") == F.lit(name))
         if totals[name] > share:
-            few = int(_PARTS * share / totals[name])
-            own = own.where((F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(_PARTS)) < few) & (F.octet_length("text") <= share // 10))
+            own = _drawn(own, share / totals[name], max(1, share // _PIECES))
         data, bounds = flat(own.select("text").toArrow()["text"])
         out[name] = data, np.array(bounds)
     return out
+
+
+def _drawn(rows: DataFrame, rate: float, piece: int) -> DataFrame:
+    """Pieces of up to ``piece`` characters, each drawn with probability ``rate``; one at least."""
+    start = F.substring("text", 1, 256)  # tells rows apart that share an id or have none
+    drawn = lambda k: F.pmod(F.xxhash64("id", start, k), F.lit(_PARTS)) < int(_PARTS * rate)
+    numbers = F.filter(F.sequence(F.lit(0), F.floor((F.char_length("text") - 1) / piece).cast("int")), drawn)
+    pieces = rows.where("text <> ''").select(F.explode(F.transform(numbers, lambda k: F.substring(F.col("text"), k * piece + 1, F.lit(piece)))).alias("text"))
+    return rows.where("text <> ''").select(F.substring("text", 1, piece).alias("text")).limit(1) if pieces.isEmpty() else pieces

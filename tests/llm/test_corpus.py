@@ -20,6 +20,7 @@ from starloom.llm import (
     likelihood,
     near_duplicates,
     nearest_neighbours,
+    sampling,
     secret_spans,
     sharding,
     source_mixing,
@@ -156,6 +157,16 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert [r.lang_pred == "und" for r in language_id.identify_languages(odd.coalesce(1), model).collect()] == [True, True, True, False]
 
 
+def test_languages_with_long_texts_fill_their_share_of_the_sample(spark):
+    # Made-up texts: one language has nothing but a few long ones, another rows without an id.
+    rows = [(k, "lom rak tun " * 9000, "x") for k in range(4)] + [(None, f"eia oue ria {k} " * 9, "y") for k in range(3000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    samples = sampling.sample_texts(frame, "doc_id", "text", "lang", 80_000)
+    assert all(20_000 < bounds[-1] - bounds[0] < 60_000 for _, bounds in samples.values())
+    model = language_id.fit_languages(frame, sample_bytes=80_000)
+    assert language_id.identify_languages(frame, model).where("lang_pred = lang").count() == len(rows)
+
+
 def test_passages_lead_back_to_the_original_text(spark):
     item = "One two, three FOUR five six seven eight nine ten eleven"
     texts = ["Zero -- " + item.upper().replace(" ", "\n") + "! é end", "one two three four five six seven eight nine", None, "so ÉTÉ, là"]
