@@ -21,9 +21,10 @@ from .guess_cost import log10_guesses
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_CONTEXT = re.compile(
-    r"""(?:password|passwd|passphrase|pwd|secret|token|api_?key|access_?key|private_?key|credentials?|bearer)["']?(?:\x20{0,4}[:=]\x20{0,4}|\x20)["']?([^\s"'<>,;]{6,})""", re.I | re.A
-)
+_NAME = r"""(?:password|passwd|passphrase|pwd|secret|token|api_?key|access_?key|private_?key|credentials?|bearer)["']?"""
+_VALUE = r"""["']?([^\s"'<>,;]{6,})"""
+_ASSIGNED = re.compile(_NAME + r"\x20{0,4}[:=]\x20{0,4}" + _VALUE, re.I | re.A)
+_SPOKEN = re.compile(_NAME + r"\x20" + _VALUE, re.I | re.A)
 #: Every text with a match of any pattern above matches this one, which is cheap to test for whole columns.
 _ANY = r"(?i:passw|passphrase|pwd|secret|token|api_?key|access_?key|private_?key|credential|bearer)|AKIA|[0-9a-f]{24}"
 
@@ -42,8 +43,11 @@ def find_secrets(text: str, words: dict[str, int], least_guesses: float = LEAST_
     values += [("access", m.span(), m[0]) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     values += [("hex", m.span(), m[0]) for m in _HEX.finditer(text)]
     found = [(kind, span, log10_guesses(value, words)) for kind, span, value in values]
-    rated = ((m.span(1), log10_guesses(m[1], words)) for m in _CONTEXT.finditer(text) if re.search(r"\d", m[1]))
-    found += [("guess", span, cost) for span, cost in rated if cost >= least_guesses]
+    rated = lambda matches: [("guess", m.span(1), cost) for m in matches if (cost := log10_guesses(m[1], words)) >= least_guesses]
+    assigned = rated(_ASSIGNED.finditer(text))
+    ends = {span[1] for _, span, _ in assigned}
+    # After a mere blank, most values are the next word of a sentence, or the name of an assignment.
+    found += assigned + rated(m for m in _SPOKEN.finditer(text) if re.search(r"\d", m[1]) and m.end(1) not in ends)
     found.sort(key=lambda x: (x[1][0], KINDS.index(x[0])))
     return [{"kind": kind, "start": start, "end": end, "log10_guesses": cost} for kind, (start, end), cost in found]
 
@@ -53,8 +57,9 @@ def secret_spans(docs: DataFrame, words: dict[str, int], text_column: str = "tex
 
     ``assign`` spans an assignment to a name like ``token``, ``access`` an
     access key, ``hex`` a long hexadecimal number, and ``guess`` any value in
-    a credential context that has a digit and takes ``10 ** least_guesses``
-    guesses or more.  ``words`` has the guesses that dictionary words take.
+    a credential context that takes ``10 ** least_guesses`` guesses or more.
+    Where only a blank separates name and value, the value must have a digit.
+    ``words`` has the guesses that dictionary words take.
     NULL and empty texts have no secrets.  A column named ``secrets`` is
     replaced.
     """

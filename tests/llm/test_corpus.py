@@ -204,6 +204,14 @@ def test_guess_costs_tell_keys_from_placeholders(spark):
     assert found == [[("guess", "hJ8kd02LLpqZ"), ("assign", "token=abcdef")], [], []]
 
 
+def test_assigned_values_without_a_digit_are_priced(spark):
+    # Made-up values, written for this test.
+    texts = ["pwd: qTzVhWkLmXrB", "password: $Qx!zT&kP", "secret token: qTzVhWkLmXrB", "passphrase=changeyourpassword", "the secret qTzVhWkLmXrB", "the secret qTzVhWkLmXr7"]
+    words = {"password": 2, "change": 300, "your": 50}
+    found = [[text[s["start"] : s["end"]] for s in secret_spans.find_secrets(text, words) if s["kind"] == "guess"] for text in texts]
+    assert found == [["qTzVhWkLmXrB"], ["$Qx!zT&kP"], ["qTzVhWkLmXrB"], [], [], ["qTzVhWkLmXr7"]]
+
+
 def test_licence_phrases_need_their_words_in_place(spark):
     texts = ["Released under the MIT License.", "mit the under license", "Apache-License, (Version 2)", None, "CC BY-NC cc by nc"]
     frame = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
