@@ -32,8 +32,21 @@ TEMPLATES = [
     ("cc0", "cc0 1 0 universal", 4),
     ("isc", "permission to use copy modify and or distribute this software for any purpose", 9),
     ("unlicense", "this is free and unencumbered software released into the public domain", 6),
+    # Notices at the head of source files name the publisher before the version.  Those of the LGPL match above.
+    ("gpl-3", "gnu general public license as published by the free software foundation either version 3", 14),
+    ("gpl-3", "gnu general public license as published by the free software foundation version 3", 13),
+    ("gpl-3", "version 3 of the gnu general public license", 8),
+    ("gpl-2", "gnu general public license as published by the free software foundation either version 2", 14),
+    ("gpl-2", "gnu general public license as published by the free software foundation version 2", 13),
+    ("gpl-2", "version 2 of the gnu general public license", 8),
+    ("agpl-3", "gnu affero general public license as published by the free software foundation either version 3", 15),
+    ("agpl-3", "gnu affero general public license as published by the free software foundation version 3", 14),
+    ("agpl-3", "version 3 of the gnu affero general public license", 9),
+    ("lgpl", "gnu library general public license", 5),
 ]
 BASE_TEMPLATES = 3
+#: Words that are rare among the templates at most, but not in texts.
+FILLERS = {"a", "and", "any", "as", "by", "in", "is", "of", "or", "the", "this", "to"}
 LEAST_SHARE = 0.7
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -47,7 +60,7 @@ def rare_word_index(templates: list[tuple[str, str, int]]) -> dict[str, list[tup
     index = defaultdict(list)
     for k, (_, phrase, mandatory) in enumerate(templates):
         words = phrase.split()
-        at = max(range(mandatory), key=lambda i: (idf(words[i]), len(words[i]), -i))
+        at = max(range(mandatory), key=lambda i: (words[i] not in FILLERS, idf(words[i]), len(words[i]), -i))
         index[words[at]].append((k, at))
     return dict(index)
 

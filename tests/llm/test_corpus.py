@@ -219,6 +219,24 @@ def test_licence_phrases_need_their_words_in_place(spark):
     assert got == {0: [("mit", 1)], 1: [], 2: [("apache-2", 0)], 3: [], 4: [("cc-by-nc", 0), ("cc-by-nc", 3)]}
 
 
+def test_notices_of_gnu_source_files_are_found(spark):
+    notice = "# it under the terms of the GNU {} License as published by\n# the Free Software Foundation{} version {} of the License, or\n# (at your option) any later version."
+    texts = {
+        notice.format("General Public", ", either", 3): "gpl-3",
+        notice.format("General Public", "; either", 2): "gpl-2",
+        notice.format("General Public", ";", 2): "gpl-2",
+        notice.format("Affero General Public", ", either", 3): "agpl-3",
+        notice.format("Lesser General Public", "; either", "2.1"): "lgpl",
+        notice.format("Library General Public", "; either", 2): "lgpl",
+        "under version 3 of the GNU General Public License": "gpl-3",
+        "GNU General Public License, version 3.": "gpl-3",
+        "as published by the Free Software Foundation, either version 3": None,
+    }
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.text: [n.label for n in r.notices] for r in licence_scan.licence_notices(frame).collect()}
+    assert got == {text: [label] if label else [] for text, label in texts.items()}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicates.near_duplicates(none).count() == 0
