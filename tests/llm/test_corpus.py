@@ -204,6 +204,12 @@ def test_guess_costs_tell_keys_from_placeholders(spark):
     assert found == [[("guess", "hJ8kd02LLpqZ"), ("assign", "token=abcdef")], [], []]
 
 
+def test_long_fillers_stay_cheap():
+    cost = lambda value: guess_cost.log10_guesses(value, {})
+    assert cost("0" * 300) < 6 and cost("ab1" * 5000) < 10 and cost("qwertyuiopoiuytrew" * 40) < 35
+    assert cost("0" * 300 + "hJ8#kd02LLpq") > 15  # made-up value
+
+
 def test_assigned_values_without_a_digit_are_priced(spark):
     # Made-up values, written for this test.
     texts = ["pwd: qTzVhWkLmXrB", "password: $Qx!zT&kP", "secret token: qTzVhWkLmXrB", "passphrase=changeyourpassword", "the secret qTzVhWkLmXrB", "the secret qTzVhWkLmXr7"]
