@@ -15,8 +15,13 @@ from starloom.operators.lineage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without any letter and sets ``lang`` to the language found."""
+    """Drops texts without any letter and sets ``lang`` to the language found.
+
+    If no text has a language to learn from, ``lang`` stays as it is.
+    """
     model = language_id.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify_languages(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .bytes_of_text import flat, row_groups, small_batches
-from .contexts import Contexts, build_contexts, count_contexts, longest_first, read
+from .contexts import EDGE, Contexts, build_contexts, count_contexts, longest_first, read
 from .sampling import sample_texts
 
 LONGEST = 4
@@ -58,12 +58,13 @@ def _escape_costs(contexts: Contexts, counts: np.ndarray) -> np.ndarray:
 def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", *, sample_bytes: int = SAMPLE_BYTES) -> LanguageModel:
     """Fits a model on a sample of about ``sample_bytes`` of the labelled texts, the same share for each language.
 
-    Rows without a language or text take no part.  There must be at least one
-    language.
+    Rows without a language or text take no part.  If no others are left, the
+    model has no languages and finds none.
     """
     samples = sample_texts(labelled.where(F.col(f"`{language_column}`").isNotNull()), id_column, text_column, language_column, sample_bytes)
     if not samples:
-        raise ValueError("no labelled texts to learn languages from")
+        contexts = build_contexts(np.full(1, EDGE, np.uint64), np.ones(1), LONGEST, STATES)
+        return LanguageModel([], contexts, np.zeros((0, len(contexts.step)), np.float32))
     found = [count_contexts(*sample, LONGEST) for sample in samples.values()]
     contexts = build_contexts(np.concatenate([k for k, _ in found]), np.concatenate([n for _, n in found]), LONGEST, max(256, STATES // len(samples)))
     counts = [np.bincount(read(contexts, *sample)[0], minlength=len(contexts.step)) for sample in samples.values()]
@@ -84,7 +85,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
 
     ``score`` is the probability of the language given the whole text, with
     all languages equally likely before.  A text that is NULL or has no letter
-    is ``und`` with a score of 0.  Ties go to the first language by name.
+    is ``und`` with a score of 0, and so is every text if the model has no
+    languages.  Ties go to the first language by name.
     Columns of ``docs`` with these names are replaced.
     """
     docs = docs.drop("lang_pred", "score")
@@ -97,7 +99,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
         for batch in small_batches(batches, at):
             data, bounds = flat(batch.column(at))
             best, score = np.full(len(batch), len(names) - 1), np.zeros(len(batch))
-            for first, last in row_groups(bounds):
+            for first, last in row_groups(bounds) if model.languages else ():
                 own = bounds[first : last + 1]
                 codes, starts = read(model.contexts, data, own)
                 bits = np.stack([np.add.reduceat(table[codes], starts, dtype=np.float64) for table in model.bits])

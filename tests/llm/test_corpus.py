@@ -258,6 +258,18 @@ def test_empty_tables(spark):
     assert chat_roles.recover_roles(lines, chat_roles.fit_roles(lines)).count() == 0
 
 
+def test_without_known_languages_texts_stay(spark, scratch_dir):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "some words", None, "s", ""), (2, "?!", None, "s", ""), (3, None, "aa", "s", "")], DOCS)
+    assert {r.lang_pred for r in language_id.identify_languages(docs, language_id.fit_languages(docs)).collect()} == {"und"}
+    for name, rows, ids in (("unlabelled", docs, [1]), ("empty", docs.limit(0), [])):
+        folder = f"{scratch_dir}/{name}"
+        rows.write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+        assert [r.doc_id for r in corpus_pipeline.run(spark, folder).collect()] == ids
+
+
 def test_pipeline_stage_keeps_one_of_each_group_and_documents_without_id(spark):
     # Made-up texts: a repeated row, an id with two texts, a copy under another id, and no id at all.
     import corpus_pipeline
