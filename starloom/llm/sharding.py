@@ -7,19 +7,23 @@ clockwise to the next shard with room.  Capacities add up to the number of
 rows and differ by one at most, so the shards' row counts do too.
 
 Only row counts per cell reach the driver (``CELLS`` numbers at most).  It
-walks the ring once and returns which stretch of each cell goes where.
+walks the ring once and returns which stretch of each cell goes where.  A cell
+that is crowded, as many rows share an id or have none, is ranked in parts.
 """
 
 from __future__ import annotations
 
 import bisect
 import hashlib
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CELLS = 1 << 16
 VIRTUAL_NODES = 256
+#: Cells with more rows, and with several times the average, are ranked in parts.
+CROWDED = 1 << 14
 
 
 def _ring(shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
@@ -71,7 +75,34 @@ def assign_shards(docs: DataFrame, id_column: str = "doc_id", *, shards: int = 8
     stretches = docs.sparkSession.createDataFrame(
         _stretches(counts, shards, virtual_nodes), "__cell long, __first long, __last long, shard int, __slot long"
     )
-    rank = F.row_number().over(Window.partitionBy("__cell").orderBy("__key", F.col(f"`{id_column}`"))) - 1
-    ranked = docs.withColumn("__rank", rank)
+    docs = _in_parts(docs, counts)
+    rank = F.row_number().over(Window.partitionBy("__cell", "__part").orderBy("__key", F.col(f"`{id_column}`"), "__row")) - 1
+    ranked = docs.withColumn("__rank", rank + F.col("__before"))
     placed = ranked.join(F.broadcast(stretches), "__cell").where("__rank BETWEEN __first AND __last")
-    return placed.withColumn("slot", F.col("__slot") + F.col("__rank") - F.col("__first")).drop("__cell", "__key", "__rank", "__first", "__last", "__slot")
+    return placed.withColumn("slot", F.col("__slot") + F.col("__rank") - F.col("__first")).drop(
+        "__cell", "__row", "__part", "__before", "__key", "__rank", "__first", "__last", "__slot"
+    )
+
+
+def _in_parts(docs: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """Adds ``__part`` of the cell and ``__before``, the rows in the cell's earlier parts.
+
+    In crowded cells ``__row``, a hash of the whole row, decides on the part,
+    and on the order of rows that share an id.
+    """
+    most = max(CROWDED, 4 * sum(counts.values()) // CELLS)
+    parts = [(cell, -(-n // most)) for cell, n in counts.items() if n > most]
+    if not parts:
+        return docs.withColumns({name: F.lit(0) for name in ("__row", "__part", "__before")})
+    spark = docs.sparkSession
+    hashed = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]  # Spark hashes no maps
+    docs = docs.join(F.broadcast(spark.createDataFrame(parts, "__cell long, __parts long")), "__cell", "left")
+    docs = docs.withColumn("__row", F.when(F.col("__parts").isNotNull(), F.xxhash64(*hashed)))
+    docs = docs.withColumn("__part", F.coalesce(F.pmod("__row", "__parts"), F.lit(0))).drop("__parts")
+    crowded = docs.where(F.col("__cell").isin([cell for cell, _ in parts]))
+    before, offsets = defaultdict(int), []
+    for cell, part, n in sorted(crowded.groupBy("__cell", "__part").agg(F.count(F.lit(1))).collect()):
+        offsets.append((cell, part, before[cell]))
+        before[cell] += n
+    offsets = F.broadcast(spark.createDataFrame(offsets, "__cell long, __part long, __before long"))
+    return docs.join(offsets, ["__cell", "__part"], "left").fillna(0, ["__before"])

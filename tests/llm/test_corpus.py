@@ -123,6 +123,21 @@ def test_shards_are_even_gapless_and_move_little(spark):
     assert (nine["shard_x"] != nine["shard_y"]).mean() < 0.35  # dealing by remainder moves eight ninths
 
 
+def test_rows_that_share_an_id_are_ranked_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "CROWDED", 100)
+    frame = spark.range(5003).select(F.when(F.col("id") % 3 == 0, F.col("id")).when(F.col("id") % 3 == 1, -1).alias("doc_id"), F.col("id").alias("row"))
+    cells = frame.withColumn("__cell", F.coalesce(F.when(F.col("doc_id") < 0, 1), F.when(F.col("doc_id").isNull(), 2), F.lit(3)).cast("long"))
+    parts = sharding._in_parts(cells, {r["__cell"]: r["count"] for r in cells.groupBy("__cell").count().collect()})
+    assert parts.groupBy("__cell", "__part").count().agg(F.max("count")).first()[0] < 200
+    placed = sharding.assign_shards(frame, shards=8)
+    assert placed.columns == ["doc_id", "row", "shard", "slot"]
+    rows = placed.toPandas()
+    assert sorted(rows["row"]) == list(range(5003)) and rows["shard"].value_counts().agg(["min", "max"]).tolist() == [625, 626]
+    assert all(sorted(own["slot"]) == list(range(len(own))) for _, own in rows.groupby("shard"))
+    again = sharding.assign_shards(frame.repartition(5), shards=8).toPandas()
+    assert len(again.merge(rows, on=["row", "shard", "slot"])) == 5003
+
+
 def test_text_model_is_a_distribution_and_learns(docs):
     data, bounds = flat(docs.select("text").toArrow()["text"])
     made = contexts.build_contexts(*contexts.count_contexts(data, bounds, 4), 4, 500)
