@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 
 from . import benchmark_overlap as overlap
 from . import nearest_neighbours as neighbours
-from . import guess_cost, language_id, licence_scan, likelihood, near_duplicates, secret_spans, sharding, source_mixing, word_model
+from . import collocations, guess_cost, host_trust, language_id, licence_scan, likelihood, near_duplicates, secret_spans, sharding, source_mixing, word_model
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+#: Hosts and paths that are blocked or allowed whatever links to them.
+URL_RULES = [
+    host_trust.Rule("net", "/", "block"),
+    host_trust.Rule("example.net", "/en/", "allow"),
+    host_trust.Rule("example.com", "/de/", "block"),
+    host_trust.Rule("org", "/fr/", "allow"),
+]
+
+
 def _joined(values: Column) -> Column:
     return F.concat_ws(",", values)
 
@@ -116,3 +125,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         spans(F.col("secrets")).alias("spans"),
         F.array_max(F.transform("secrets", lambda x: x["log10_guesses"])).alias("log10_guesses"),
     )
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to keep, by rules and by the links between hosts."""
+    judged = host_trust.judge_pages(table(spark, folder, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    found = collocations.collocations(table(spark, folder, "documents"))
+    return found.withColumnRenamed("group", "lang")
