@@ -23,8 +23,8 @@ def checkpoint(df: DataFrame, eager: bool = True) -> DataFrame:
     return df.checkpoint(eager=eager)
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Writes ``df`` as Parquet below ``spark.checkpoint.dir`` and reads it back.
+def stored(df: DataFrame, **options: str) -> DataFrame:
+    """Writes ``df`` as Parquet below ``spark.checkpoint.dir``, with the writer's ``options``, and reads it back.
 
     Unlike a checkpoint, the table keeps its columns apart, so later steps read
     only those they use.  Each call writes to a new folder.
@@ -34,5 +34,5 @@ def stored(df: DataFrame) -> DataFrame:
     if not root:
         raise RuntimeError("spark.checkpoint.dir must name a folder on shared storage")
     path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
