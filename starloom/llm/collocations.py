@@ -37,6 +37,16 @@ _SPARSE = 16
 _SIGNS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed, as most of the memory of a task holds such arrays."""
+    raw = numbers.tobytes()
+    return len(raw).to_bytes(8, "big") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "big"), codec="zstd"), np.int32)
+
+
 def _block(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
     """Distinct words of several texts, and for each place the number of its word, or -1 between two pieces."""
     numbers: dict[bytes, int] = defaultdict(count().__next__)
@@ -60,75 +70,90 @@ def _numbered_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 if words:
                     counts = np.bincount(places[places >= 0], minlength=len(words))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([next(number)]), pa.array([group]), pa.array([words], pa.list_(pa.binary())).cast(pa.list_(pa.string())), pa.array([counts]), pa.array([places.tobytes()])],
+                        [pa.array([next(number)]), pa.array([group]), pa.array([words], pa.list_(pa.binary())).cast(pa.list_(pa.string())), pa.array([counts]), pa.array([_packed(places)])],
                         ["block", "group", "symbols", "counts", "places"],
                     )
 
 
-def count_pairs(left: np.ndarray, right: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs as ``left * width + right``, their counts, and the index of each given pair among them."""
+def count_pairs(left: np.ndarray, right: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs as ``left * width + right``, and their counts."""
     tiles = left // TILE * (width // TILE + 1) + right // TILE
     order = np.argsort(tiles, kind="stable")
     edges = np.flatnonzero(np.diff(tiles[order], prepend=-1, append=-1))
     full = np.diff(edges) * _SPARSE >= TILE * TILE
-    codes, counts, index = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.empty(len(left), np.int64)
-    found = 0
+    codes, counts = [], []
     for a, b in zip(edges[:-1][full], edges[1:][full]):
         own = order[a:b]
-        cells = left[own] % TILE * TILE + right[own] % TILE
-        filled = np.bincount(cells, minlength=TILE * TILE)
+        filled = np.bincount(left[own] % TILE * TILE + right[own] % TILE)
         used = np.flatnonzero(filled)
         corner = left[own[0]] // TILE * TILE * width + right[own[0]] // TILE * TILE
         codes.append(corner + used // TILE * width + used % TILE)
         counts.append(filled[used])
-        index[own] = found + np.cumsum(filled > 0)[cells] - 1
-        found += len(used)
     rest = order[np.repeat(~full, np.diff(edges))]
-    sparse, inverse, n = np.unique(left[rest] * width + right[rest], return_inverse=True, return_counts=True)
-    index[rest] = found + inverse
-    return np.concatenate([*codes, sparse]), np.concatenate([*counts, n]), index
+    sparse, n = np.unique(left[rest] * width + right[rest], return_counts=True)
+    return np.concatenate([*codes, sparse]), np.concatenate([*counts, n])
+
+
+def _ranks(values: np.ndarray, known: pa.StructArray) -> np.ndarray:
+    """The ``id`` that ``known`` gives for each value, or -1."""
+    given = known.field("value").to_numpy()
+    order = np.argsort(given)
+    at = order[np.minimum(np.searchsorted(given, values, sorter=order), len(given) - 1)]
+    return np.where(given[at] == values, known.field("id").to_numpy()[at], -1)
 
 
 def _longer_phrases(length: int, width: int):
-    """Counts, in blocks of phrases of ``length`` words, those with one word more.
+    """Counts, in blocks of texts, the phrases with one word more than ``length``.
 
-    ``numbers`` gives the ranks of the frequent symbols of a block.  ``words``
-    has the rank of the word at each place, once it is known.
+    ``numbers`` gives the ranks of a block's frequent phrases of ``length``
+    words.  From the second round on, a place has the rank of the phrase of
+    ``length - 1`` words that begins there, and the rank of its own word.
     """
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                block, group, places, words, numbers = (batch.column(c)[k] for c in ("block", "group", "places", "words", "numbers"))
-                places = np.frombuffer(places.as_buffer(), np.int32)
-                known = numbers.values
-                symbols = np.full(max(int(places.max(initial=-1)) + 2, 1), -1, np.int64)  # the last one stands for -1
-                symbols[known.field("symbol").to_numpy()] = known.field("id").to_numpy()
-                phrases = symbols[places]
-                words = phrases if length == 1 else np.frombuffer(words.as_buffer(), np.int32)
-                last = len(places) - length
-                if last <= 0:
-                    continue
-                at = np.flatnonzero((phrases[:last] >= 0) & (phrases[1 : last + 1] >= 0) & (words[length:] >= 0))
+                row = {name: batch.column(name)[k] for name in batch.schema.names}
+                shorter, words = (_unpacked(row[c].as_py()) if row[c].is_valid else None for c in ("places", "words"))
+                if length > 1:
+                    shorter, own = (words if shorter is None else shorter)[: 1 - length].astype(np.int64), words[length - 1 :]
+                    shorter = np.where((shorter >= 0) & (own >= 0), shorter * width + own, -1)
+                phrases = _ranks(shorter, row["numbers"].values)
+                words = phrases if length == 1 else words
+                at = np.flatnonzero((phrases[:-1] >= 0) & (phrases[1:] >= 0) & (words[length : length + len(phrases) - 1] >= 0))
                 if not len(at):
                     continue
-                codes, counts, index = count_pairs(phrases[at], words[at + length].astype(np.int64), width)
-                longer, needed = np.full(len(places), -1, np.int32), np.full(len(places), -1, np.int32)
-                longer[at] = index
+                codes, counts = count_pairs(phrases[at], words[at + length].astype(np.int64), width)
+                begins, needed = np.full((2, len(words)), -1, np.int32)
                 needed[at + length] = words[at + length]
-                columns = [pa.array([block.as_py()]), pa.array([group.as_py()]), pa.array([codes]), pa.array([counts]), pa.array([longer.tobytes()]), pa.array([needed.tobytes()])]
-                yield pa.RecordBatch.from_arrays(columns, ["block", "group", "symbols", "counts", "places", "words"])
+                if length == 1:
+                    needed[at] = words[at]
+                else:
+                    begins[at] = phrases[at]
+                columns = [[row["block"].as_py()], [codes], [counts], [None if length == 1 else _packed(begins)], [_packed(needed)]]
+                types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["block", "symbols", "counts", "places", "words"])
+                pa.default_memory_pool().release_unused()
 
     return extend
 
 
-def _frequent(blocks: DataFrame, least_count: int) -> tuple[DataFrame, DataFrame]:
-    """The symbols of ``blocks`` that occur often enough in all, ranked from 0, and each block's ranks of them."""
-    symbols = blocks.select("block", "group", F.posexplode(F.arrays_zip("symbols", "counts")).alias("symbol", "x")).select("block", "group", "symbol", "x.*")
-    sums = symbols.groupBy("group", F.col("symbols").alias("value")).agg(F.sum("counts").alias("n")).where(F.col("n") >= least_count)
-    ranked = stored(global_rank(sums, [F.desc("n"), F.asc("group"), F.asc("value")], "id").withColumn("id", F.col("id") - 1))
-    own = symbols.withColumnRenamed("symbols", "value").join(ranked, ["group", "value"])
-    return ranked, own.groupBy("block").agg(F.collect_list(F.struct("symbol", "id")).alias("numbers"))
+def _stored(blocks: DataFrame) -> DataFrame:
+    return stored(blocks, compression="zstd")
+
+
+def _frequent(blocks: DataFrame, keys: list[str], least_count: int) -> tuple[DataFrame, DataFrame]:
+    """The symbols of ``blocks`` that occur often enough in all, ranked from 0, and each block's ranks of them.
+
+    ``keys`` tell symbols apart.  A block names words by their place in its
+    list, and longer phrases by their own number.
+    """
+    symbols = blocks.select("*", F.posexplode(F.arrays_zip("symbols", "counts")).alias("at", "x")).select("block", *keys[:-1], "at", F.col("x.symbols").alias("symbol"), F.col("x.counts").alias("count"))
+    sums = symbols.groupBy(*keys).agg(F.sum("count").alias("n")).where(F.col("n") >= least_count)
+    ranked = stored(global_rank(sums, [F.desc("n"), *keys], "id").withColumn("id", F.col("id") - 1))
+    value = F.col("at").cast("long") if len(keys) > 1 else F.col("symbol")
+    own = symbols.join(ranked, keys).select("block", F.struct(value.alias("value"), "id").alias("number"))
+    return ranked, own.groupBy("block").agg(F.collect_list("number").alias("numbers"))
 
 
 def frequent_phrases(docs: DataFrame, text_column: str, group_column: str, *, least_count: int, longest: int) -> tuple[DataFrame, DataFrame]:
@@ -139,23 +164,23 @@ def frequent_phrases(docs: DataFrame, text_column: str, group_column: str, *, le
     """
     group = F.coalesce(F.col(f"`{group_column}`").cast("string"), F.lit(UNKNOWN_GROUP))
     texts = docs.select(group.alias("group"), F.col(f"`{text_column}`").alias("text")).where("text <> ''")
-    blocks = stored(texts.mapInArrow(_numbered_texts, "block long, group string, symbols array<string>, counts array<long>, places binary"))
+    blocks = _stored(texts.mapInArrow(_numbered_texts, "block long, group string, symbols array<string>, counts array<long>, places binary"))
     totals = blocks.groupBy("group").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("total"))
-    words, numbers = _frequent(blocks, least_count)
+    words, numbers = _frequent(blocks, ["group", "symbol"], least_count)
     width = max(words.count(), 1)
-    last_words = words.select(F.col("id").alias("word"), F.col("value").alias("last"))
-    phrases = words.select("id", "group", F.col("value").alias("phrase"), F.lit(1).alias("length"), "n")
+    last_words = words.select(F.col("id").alias("word"), F.col("symbol").alias("last"))
+    phrases = words.select("id", "group", F.col("symbol").alias("phrase"), F.lit(1).alias("length"), "n")
     out = phrases.drop("id")
     blocks = blocks.withColumn("words", F.lit(None).cast("binary"))
     for length in range(1, longest):
         # The phrases of a block are few, its texts many: they stay where they are while the phrases can be sent to them.
-        known = blocks.select("block", "group", "places", "words").join(numbers, "block")
+        known = blocks.select("block", "places", "words").join(numbers, "block")
         extend = _longer_phrases(length, width)
-        blocks = stored(known.mapInArrow(extend, "block long, group string, symbols array<long>, counts array<long>, places binary, words binary"))
-        pairs, numbers = _frequent(blocks, least_count)
+        blocks = _stored(known.mapInArrow(extend, "block long, symbols array<long>, counts array<long>, places binary, words binary"))
+        pairs, numbers = _frequent(blocks, ["symbol"], least_count)
         if pairs.isEmpty():
             break
-        split = pairs.select("id", "n", F.expr(f"value div {width}").alias("first"), (F.col("value") % width).alias("word"))
+        split = pairs.select("id", "n", F.expr(f"symbol div {width}").alias("first"), (F.col("symbol") % width).alias("word"))
         firsts = phrases.select(F.col("id").alias("first"), "group", "phrase")
         longer = split.join(firsts, "first").join(last_words, "word")
         phrases = stored(longer.select("id", "group", F.concat_ws(" ", "phrase", "last").alias("phrase"), F.lit(length + 1).alias("length"), "n"))
