@@ -21,9 +21,9 @@ profile rows and so two fact rows per line, exactly as the joins state.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom import SENTINEL
@@ -38,7 +38,7 @@ from starloom.functions import (
 )
 from starloom.operators import keep_first_by_key, skew_safe_join
 from starloom.operators.lineage import checkpoint
-from starloom.sources.extracts import SALES_COLUMNS, RawTables
+from starloom.sources.extracts import SALES_COLUMNS, LazyTables, RawTables
 
 MONEY_COLUMNS = [
     "discount_amount",
@@ -83,6 +83,7 @@ LOCATION_ATTRIBUTES = [
     "customer_address_3",
     "customer_address_4",
 ]
+STAR_TABLES = ("fact_sales", "dim_time", "dim_customer", "dim_location")
 TIME_ATTRIBUTES = ["invoice_date", "year", "month", "day", "quarter"]
 
 # The sales model hashes attributes with no separator, keeping published keys stable.
@@ -136,8 +137,12 @@ def enriched_customers(raw: RawTables) -> DataFrame:
     """
     customers = dedupe_customers(raw.customers)
     addresses = dedupe_addresses(raw.addresses)
-    with_address = customers.join(addresses, "address_number", "left")
-    return with_address.join(raw.divisions, "division", "left").join(raw.regions, "region_code", "left")
+    return with_lookups(customers.join(addresses, "address_number", "left"), raw)
+
+
+def with_lookups(customers: DataFrame, raw: RawTables) -> DataFrame:
+    """``customers`` with their division and region names, once for each match."""
+    return customers.join(raw.divisions, "division", "left").join(raw.regions, "region_code", "left")
 
 
 def customer_profile(enriched: DataFrame) -> DataFrame:
@@ -162,30 +167,33 @@ def customer_profile(enriched: DataFrame) -> DataFrame:
     )
 
 
-def fact_projection(lines: DataFrame, keep: list[str]) -> DataFrame:
-    """Cleaned and parsed fact columns of joined lines, after the columns named in ``keep``.
+def _fact_column(name: str) -> Column:
+    """The cleaned or parsed fact column ``name`` from raw sales columns and the customer's surrogate keys."""
+    match name:
+        case "customer_sk":
+            return F.coalesce(F.col(name), F.lit(UNKNOWN_CUSTOMER_SK))
+        case "location_sk":
+            return F.coalesce(F.col(name), F.lit(UNKNOWN_LOCATION_SK))
+        case "time_sk":
+            return date_key(parse_day_first("invoice_date"))
+        case "invoice_date":
+            return parse_day_first(name)
+        case "amount":
+            return parse_decimal("sales_amount", missing_as_zero=True)
+        case "quantity":
+            return parse_decimal(QUANTITY_COLUMN, decimal_comma=False, missing_as_zero=True)
+    if name in MONEY_COLUMNS:
+        return parse_decimal(name, missing_as_zero=True)
+    return fill_missing(name, "0") if name in ZERO_FILLED_IDS else fill_missing(name)
+
+
+def fact_projection(lines: DataFrame, keep: list[str | Column], columns: list[str] = FACT_COLUMNS) -> DataFrame:
+    """Cleaned and parsed fact ``columns`` of joined lines, after those in ``keep``.
 
     ``lines`` carry ``customer_sk``/``location_sk`` from the profile (NULL when
-    unmatched).
+    unmatched), if these are among the columns.
     """
-    invoice_date = parse_day_first("invoice_date")
-    cols = {
-        "customer_sk": F.coalesce(F.col("customer_sk"), F.lit(UNKNOWN_CUSTOMER_SK)),
-        "time_sk": date_key(invoice_date),
-        "location_sk": F.coalesce(F.col("location_sk"), F.lit(UNKNOWN_LOCATION_SK)),
-        "invoice_date": invoice_date,
-        "amount": parse_decimal("sales_amount", missing_as_zero=True),
-        "quantity": parse_decimal(QUANTITY_COLUMN, decimal_comma=False, missing_as_zero=True),
-    }
-    for c in MONEY_COLUMNS:
-        if c != "sales_amount":
-            cols[c] = parse_decimal(c, missing_as_zero=True)
-    for c in ZERO_FILLED_IDS:
-        cols[c] = fill_missing(c, "0")
-    for c in FACT_COLUMNS:
-        if c not in cols:
-            cols[c] = fill_missing(c)
-    return lines.select(*keep, *[cols[c].alias(c) for c in FACT_COLUMNS])
+    return lines.select(*keep, *[_fact_column(c).alias(c) for c in columns])
 
 
 def fact_sales(sales: DataFrame, profile: DataFrame, hot: DataFrame | None = None, keep: list[str] = []) -> DataFrame:
@@ -250,22 +258,63 @@ def dim_time(sales: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Star:
-    """The gold tables: ``fact`` and the time, customer and location dimensions."""
+def unjoined_lines(sales: DataFrame, columns: list[str]) -> DataFrame:
+    """Fact ``columns`` of the sales lines that need no customer, after the raw customer key and invoice date."""
+    raw = [F.col(c).alias(f"{c}_text") for c in ("customer_key", "invoice_date")]
+    return fact_projection(sales, raw, columns)
+
+
+class Unjoined(LazyTables):
+    """What the fact of a star that isn't published is joined from.
+
+    ``sales`` are the raw lines and ``profile`` has the customers.  ``matches``
+    has the raw customer keys alone, as often as each is in ``profile``.
+    """
+
+    def __init__(self, sales, profile, matches):
+        super().__init__(sales=sales, profile=profile, matches=matches)
+
+    @property
+    def sales(self) -> DataFrame:
+        return self._get("sales")
+
+    @property
+    def profile(self) -> DataFrame:
+        return self._get("profile")
+
+    @property
+    def matches(self) -> DataFrame:
+        return self._get("matches")
 
-    fact: DataFrame
-    dim_time: DataFrame
-    dim_customer: DataFrame
-    dim_location: DataFrame
+
+class Star(LazyTables):
+    """The gold tables: ``fact`` and the time, customer and location dimensions.
+
+    ``unjoined`` spares reports the line-level join of a star that isn't published.
+    """
+
+    def __init__(self, fact, dim_time, dim_customer, dim_location, unjoined: Unjoined | None = None):
+        super().__init__(fact_sales=fact, dim_time=dim_time, dim_customer=dim_customer, dim_location=dim_location)
+        self.unjoined = unjoined
+
+    @property
+    def fact(self) -> DataFrame:
+        return self._get("fact_sales")
+
+    @property
+    def dim_time(self) -> DataFrame:
+        return self._get("dim_time")
+
+    @property
+    def dim_customer(self) -> DataFrame:
+        return self._get("dim_customer")
+
+    @property
+    def dim_location(self) -> DataFrame:
+        return self._get("dim_location")
 
     def tables(self) -> dict[str, DataFrame]:
-        return {
-            "fact_sales": self.fact,
-            "dim_time": self.dim_time,
-            "dim_customer": self.dim_customer,
-            "dim_location": self.dim_location,
-        }
+        return {name: self._get(name) for name in STAR_TABLES}
 
 
 def build_star(
@@ -277,13 +326,18 @@ def build_star(
     needs all of it may pass a stored ``profile``, stored distinct sales
     customer keys and the ``hot`` ones among them.
     """
-    profile = customer_profile(enriched_customers(raw)) if profile is None else profile
-    keys = sales_customer_keys(raw.sales) if sales_keys is None else sales_keys
+    unjoined = Unjoined(
+        sales=lambda: raw.sales,
+        profile=profile or (lambda: customer_profile(enriched_customers(raw))),
+        matches=lambda: with_lookups(dedupe_customers(raw.customers), raw).select("customer_key"),
+    )
+    keys = cache(lambda: sales_customer_keys(raw.sales) if sales_keys is None else sales_keys)
     return Star(
-        fact=fact_sales(raw.sales, profile, hot),
-        dim_time=dim_time(raw.sales),
-        dim_customer=dim_customer(profile, keys),
-        dim_location=dim_location(profile, keys),
+        fact=lambda: fact_sales(raw.sales, unjoined.profile, hot),
+        dim_time=lambda: dim_time(raw.sales),
+        dim_customer=lambda: dim_customer(unjoined.profile, keys()),
+        dim_location=lambda: dim_location(unjoined.profile, keys()),
+        unjoined=unjoined,
     )
 
 
@@ -338,8 +392,8 @@ def materialize_profile(raw: RawTables) -> DataFrame:
 
 def load_star(spark, gold_dir: str) -> Star:
     """The star as published by ``build_sales_star``: reports then scan only the columns they use."""
-    tables = [spark.read.parquet(f"{gold_dir}/{name}") for name in ("fact_sales", "dim_time", "dim_customer", "dim_location")]
-    return Star(*tables)
+    reader = lambda name: lambda: spark.read.parquet(f"{gold_dir}/{name}")
+    return Star(*map(reader, STAR_TABLES))
 
 
 def register_star_views(star: Star, prefix: str = "") -> list[str]:

@@ -1,10 +1,9 @@
 """Reports over the sales star.
 
-Every report that needs a dimension first reduces the fact to one row per
-surrogate key (and whatever fact columns it groups by), then joins the
-dimension, then aggregates again.  Sums and counts are exact under that
-rewrite, so the result equals joining line by line, but the join only ever
-sees distinct keys: no line-level shuffle of the fact, no hot key.
+Most reports sum up the sales lines before anything is joined (see
+``star_sums``).  Sums and counts are exact under that rewrite, so the result
+equals joining line by line, but the joins only ever see distinct keys: no
+line-level shuffle, no hot key.
 
 Money is summed as exact decimals and rounded half-up to cents once, after
 summing; rankings use the exact sums and break ties by the group's text.
@@ -19,6 +18,7 @@ from starloom import SENTINEL
 from starloom.functions import as_double, percent, round_money
 from starloom.operators import running_sum, skew_safe_join, top_k, top_k_per_group
 from starloom.plans.sales_model import Star
+from starloom.plans.star_sums import sums_by
 
 
 def _sum(c: str, alias: str | None = None) -> Column:
@@ -29,35 +29,20 @@ def _lines(alias: str = "lines") -> Column:
     return F.count(F.lit(1)).alias(alias)
 
 
-def _by_time(star: Star, group: list[str], measures: list[Column], dim_cols: list[str]) -> DataFrame:
-    """Fact reduced by ``time_sk`` and ``group``, joined to the time dimension's ``dim_cols``."""
-    reduced = star.fact.groupBy("time_sk", *group).agg(*measures)
-    return reduced.join(star.dim_time.select("time_sk", *dim_cols), "time_sk")
-
-
-def _by_location(star: Star, group: list[str], measures: list[Column], dim_cols: list[str]) -> DataFrame:
-    reduced = star.fact.groupBy("location_sk", *group).agg(*measures)
-    return reduced.join(star.dim_location.select("location_sk", *dim_cols), "location_sk")
-
-
 def total_revenue(star: Star) -> DataFrame:
     """One row: the sum of every fact amount, rounded to cents."""
-    return star.fact.agg(round_money(F.sum("amount")).alias("total_amount"))
+    return sums_by(star, [], ["amount"]).select(round_money("amount").alias("total_amount"))
 
 
 def total_units(star: Star) -> DataFrame:
     """One row: the sum of every fact quantity, as a double."""
-    return star.fact.agg(as_double(F.sum("quantity")).alias("total_quantity"))
-
-
-def _item_units(star: Star) -> DataFrame:
-    return star.fact.groupBy("item").agg(F.sum("quantity").alias("exact"))
+    return sums_by(star, [], ["quantity"]).select(as_double("quantity").alias("total_quantity"))
 
 
 def top_items_by_units(star: Star, k: int = 5) -> DataFrame:
     """The ``k`` items with the most units; NULL sums last, ties by item text."""
-    ranked = top_k(_item_units(star), k, [F.desc_nulls_last("exact"), F.asc("item")])
-    return ranked.select("item", as_double("exact").alias("total_quantity"))
+    ranked = top_k(sums_by(star, ["item"], ["quantity"]), k, [F.desc_nulls_last("quantity"), F.asc("item")])
+    return ranked.select("item", as_double("quantity").alias("total_quantity"))
 
 
 def best_seller(star: Star) -> DataFrame:
@@ -67,95 +52,56 @@ def best_seller(star: Star) -> DataFrame:
 
 def top_items_by_revenue(star: Star, k: int = 5) -> DataFrame:
     """The ``k`` items with the highest revenue, ranked on exact sums and rounded afterwards."""
-    sums = star.fact.groupBy("item").agg(F.sum("amount").alias("exact"))
-    ranked = top_k(sums, k, [F.desc_nulls_last("exact"), F.asc("item")])
-    return ranked.select("item", round_money("exact").alias("total_amount"))
+    ranked = top_k(sums_by(star, ["item"], ["amount"]), k, [F.desc_nulls_last("amount"), F.asc("item")])
+    return ranked.select("item", round_money("amount").alias("total_amount"))
+
+
+def _units_and_revenue(star: Star, by: list[str]) -> DataFrame:
+    sums = sums_by(star, by, ["quantity", "amount"])
+    return sums.select(*by, "lines", as_double("quantity").alias("total_quantity"), round_money("amount").alias("total_amount"))
 
 
 def sales_by_month(star: Star) -> DataFrame:
     """Units and revenue per month number, all years pooled; NULL month for undated lines."""
-    joined = _by_time(star, [], [_sum("quantity"), _sum("amount")], ["month"])
-    return (
-        joined.groupBy("month")
-        .agg(as_double(F.sum("quantity")).alias("total_quantity"), round_money(F.sum("amount")).alias("total_amount"))
-        .orderBy(F.asc_nulls_first("month"))
-    )
+    return _units_and_revenue(star, ["month"]).drop("lines").orderBy(F.asc_nulls_first("month"))
 
 
 def revenue_by_year(star: Star) -> DataFrame:
     """Revenue per invoice year; NULL year for undated lines."""
-    joined = _by_time(star, [], [_sum("amount")], ["year"])
-    return (
-        joined.groupBy("year")
-        .agg(round_money(F.sum("amount")).alias("total_amount"))
-        .orderBy(F.asc_nulls_first("year"))
-    )
+    return _units_and_revenue(star, ["year"]).select("year", "total_amount").orderBy(F.asc_nulls_first("year"))
 
 
 def revenue_by_year_month(star: Star) -> DataFrame:
     """Units and revenue per (year, month), years kept apart."""
-    joined = _by_time(star, [], [_sum("quantity"), _sum("amount")], ["year", "month"])
-    return (
-        joined.groupBy("year", "month")
-        .agg(as_double(F.sum("quantity")).alias("total_quantity"), round_money(F.sum("amount")).alias("total_amount"))
-        .orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"))
-    )
+    sums = _units_and_revenue(star, ["year", "month"]).drop("lines")
+    return sums.orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"))
 
 
 def country_revenue_share(star: Star) -> DataFrame:
     """Revenue per cleaned country and its share of all fact revenue, largest share first."""
-    reduced = star.fact.groupBy("location_sk").agg(_sum("amount"))
-    total = reduced.agg(F.sum("amount")).scalar()
-    joined = reduced.join(star.dim_location.select("location_sk", "country"), "location_sk")
-    by_country = joined.groupBy("country").agg(F.sum("amount").alias("exact"))
+    by_country = sums_by(star, ["country"], ["amount"])
+    total = by_country.agg(F.sum("amount")).scalar()
     return by_country.select(
-        "country", round_money("exact").alias("total_amount"), percent(F.col("exact"), total).alias("pct")
+        "country", round_money("amount").alias("total_amount"), percent(F.col("amount"), total).alias("pct")
     ).orderBy(F.desc_nulls_last("pct"), F.asc("country"))
 
 
 def revenue_by_country_year(star: Star) -> DataFrame:
     """Lines and revenue per (cleaned country, invoice year)."""
-    reduced = star.fact.groupBy("location_sk", "time_sk").agg(_lines(), _sum("amount"))
-    joined = reduced.join(star.dim_location.select("location_sk", "country"), "location_sk").join(
-        star.dim_time.select("time_sk", "year"), "time_sk"
-    )
-    return (
-        joined.groupBy("country", "year")
-        .agg(F.sum("lines").alias("lines"), round_money(F.sum("amount")).alias("total_amount"))
-        .orderBy("country", F.asc_nulls_first("year"))
-    )
+    sums = _units_and_revenue(star, ["country", "year"]).drop("total_quantity")
+    return sums.orderBy("country", F.asc_nulls_first("year"))
 
 
 def revenue_by_division_region(star: Star) -> DataFrame:
     """Lines, units and revenue per (division name, region name)."""
-    joined = _by_location(
-        star, [], [_lines(), _sum("quantity"), _sum("amount")], ["division_name", "region_name"]
-    )
-    return (
-        joined.groupBy("division_name", "region_name")
-        .agg(
-            F.sum("lines").alias("lines"),
-            as_double(F.sum("quantity")).alias("total_quantity"),
-            round_money(F.sum("amount")).alias("total_amount"),
-        )
-        .orderBy("division_name", "region_name")
-    )
-
-
-def _customer_country_sums(star: Star) -> DataFrame:
-    reduced = star.fact.groupBy("customer_sk", "location_sk").agg(_sum("amount"))
-    joined = reduced.join(star.dim_customer.select("customer_sk", "customer"), "customer_sk").join(
-        star.dim_location.select("location_sk", "country"), "location_sk"
-    )
-    return joined.groupBy("customer", "country").agg(F.sum("amount").alias("exact"))
+    return _units_and_revenue(star, ["division_name", "region_name"]).orderBy("division_name", "region_name")
 
 
 def top_customers(star: Star, k: int = 10) -> DataFrame:
     """The ``k`` best (customer name, country) groups by exact revenue."""
-    ranked = top_k(
-        _customer_country_sums(star), k, [F.desc_nulls_last("exact"), F.asc("customer"), F.asc("country")]
-    )
-    return ranked.select("customer", "country", round_money("exact").alias("total_amount"))
+    sums = sums_by(star, ["customer", "country"], ["amount"])
+    ranked = top_k(sums, k, [F.desc_nulls_last("amount"), F.asc("customer"), F.asc("country")])
+    return ranked.select("customer", "country", round_money("amount").alias("total_amount"))
 
 
 def top_customers_total(star: Star, k: int = 10) -> DataFrame:
@@ -165,11 +111,10 @@ def top_customers_total(star: Star, k: int = 10) -> DataFrame:
 
 def top_items_per_year(star: Star, k: int = 5) -> DataFrame:
     """The ``k`` highest-revenue items within each invoice year, undated lines dropped."""
-    joined = _by_time(star, ["item"], [_sum("amount")], ["year"]).where(F.col("year").isNotNull())
-    sums = joined.groupBy("year", "item").agg(F.sum("amount").alias("exact"))
-    ranked = top_k_per_group(sums, ["year"], k, [F.desc_nulls_last("exact"), F.asc("item")])
+    sums = sums_by(star, ["year", "item"], ["amount"]).where(F.col("year").isNotNull())
+    ranked = top_k_per_group(sums, ["year"], k, [F.desc_nulls_last("amount"), F.asc("item")])
     return ranked.select(
-        "year", F.col("rank").cast("int").alias("rank"), "item", round_money("exact").alias("total_amount")
+        "year", F.col("rank").cast("int").alias("rank"), "item", round_money("amount").alias("total_amount")
     ).orderBy("year", "rank")
 
 
@@ -188,39 +133,34 @@ def country_revenue_growth(star: Star) -> DataFrame:
 
 def cumulative_monthly_revenue(star: Star) -> DataFrame:
     """Revenue per (year, month) with the running year-to-date total."""
-    joined = _by_time(star, [], [_sum("amount")], ["year", "month"]).where(F.col("year").isNotNull())
-    monthly = joined.groupBy("year", "month").agg(F.sum("amount").alias("exact"))
-    running = running_sum(monthly, "exact", ["year"], ["month"], "ytd")
+    monthly = sums_by(star, ["year", "month"], ["amount"]).where(F.col("year").isNotNull())
+    running = running_sum(monthly, "amount", ["year"], ["month"], "ytd")
     return running.select(
-        "year", "month", round_money("exact").alias("month_amount"), round_money("ytd").alias("ytd_amount")
+        "year", "month", round_money("amount").alias("month_amount"), round_money("ytd").alias("ytd_amount")
     ).orderBy("year", "month")
 
 
 def margin_by_item_class(star: Star) -> DataFrame:
     """Revenue, cost and margin per item class, with margin as a share of revenue."""
-    sums = star.fact.groupBy("item_class").agg(
-        F.sum("amount").alias("a"), F.sum("sales_cost_amount").alias("c"), F.sum("sales_margin_amount").alias("m")
-    )
+    sums = sums_by(star, ["item_class"], ["amount", "sales_cost_amount", "sales_margin_amount"])
     return sums.select(
         "item_class",
-        round_money("a").alias("total_amount"),
-        round_money("c").alias("total_cost"),
-        round_money("m").alias("total_margin"),
-        percent(F.col("m"), F.col("a")).alias("margin_pct"),
+        round_money("amount").alias("total_amount"),
+        round_money("sales_cost_amount").alias("total_cost"),
+        round_money("sales_margin_amount").alias("total_margin"),
+        percent(F.col("sales_margin_amount"), F.col("amount")).alias("margin_pct"),
     ).orderBy("item_class")
 
 
 def discount_by_sales_rep(star: Star) -> DataFrame:
     """List-price revenue, discounts and discount rate per sales representative."""
-    sums = star.fact.groupBy("sales_rep").agg(
-        _lines(), F.sum("sales_amount_based_on_list_price").alias("l"), F.sum("discount_amount").alias("d")
-    )
+    sums = sums_by(star, ["sales_rep"], ["sales_amount_based_on_list_price", "discount_amount"])
     return sums.select(
         "sales_rep",
         "lines",
-        round_money("l").alias("list_amount"),
-        round_money("d").alias("discount_total"),
-        percent(F.col("d"), F.col("l")).alias("discount_pct"),
+        round_money("sales_amount_based_on_list_price").alias("list_amount"),
+        round_money("discount_amount").alias("discount_total"),
+        percent(F.col("discount_amount"), F.col("sales_amount_based_on_list_price")).alias("discount_pct"),
     ).orderBy("sales_rep")
 
 
@@ -326,21 +266,9 @@ def customer_first_purchase_cohorts(star: Star) -> DataFrame:
 
 
 def revenue_by_item_class_month(star: Star) -> DataFrame:
-    """Lines, units and revenue per (item class, invoice year, month); NULL year and month for undated lines.
-
-    The fact is reduced per (time key, item class) before joining the time
-    dimension, so the join sees one row per class and date.
-    """
-    joined = _by_time(star, ["item_class"], [_lines(), _sum("quantity"), _sum("amount")], ["year", "month"])
-    return (
-        joined.groupBy("item_class", "year", "month")
-        .agg(
-            F.sum("lines").alias("lines"),
-            as_double(F.sum("quantity")).alias("total_quantity"),
-            round_money(F.sum("amount")).alias("total_amount"),
-        )
-        .orderBy("item_class", F.asc_nulls_first("year"), F.asc_nulls_first("month"))
-    )
+    """Lines, units and revenue per (item class, invoice year, month); NULL year and month for undated lines."""
+    sums = _units_and_revenue(star, ["item_class", "year", "month"])
+    return sums.orderBy("item_class", F.asc_nulls_first("year"), F.asc_nulls_first("month"))
 
 
 def sales_cube(star: Star) -> DataFrame:

@@ -97,18 +97,15 @@ def read_extract(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     return bind_by_position(spark.read.parquet(path), columns)
 
 
-class RawTables:
-    """The five raw extracts, bound by position and typed as text.
+class LazyTables:
+    """Named tables, each a DataFrame or a zero-argument function returning one.
 
-    Each table is a DataFrame or a zero-argument function returning one; a
-    function is called the first time its table is used, so a job that only
-    needs the sales extract never opens the others.
+    A function is called the first time its table is used, so a job never
+    opens or plans the tables it does without.
     """
 
-    NAMES = ("sales", "customers", "addresses", "divisions", "regions")
-
-    def __init__(self, sales, customers, addresses, divisions, regions):
-        self._tables = dict(zip(self.NAMES, (sales, customers, addresses, divisions, regions)))
+    def __init__(self, **tables):
+        self._tables = tables
 
     def _get(self, name: str) -> DataFrame:
         table = self._tables[name]
@@ -116,6 +113,15 @@ class RawTables:
             table = self._tables[name] = table()
         return table
 
+
+class RawTables(LazyTables):
+    """The five raw extracts, bound by position and typed as text."""
+
+    NAMES = ("sales", "customers", "addresses", "divisions", "regions")
+
+    def __init__(self, sales, customers, addresses, divisions, regions):
+        super().__init__(**dict(zip(self.NAMES, (sales, customers, addresses, divisions, regions))))
+
     @property
     def sales(self) -> DataFrame:
         return self._get("sales")

@@ -10,6 +10,7 @@ from starloom import SENTINEL
 from starloom.operators import hot_keys
 from starloom.plans import quality, raw_reports, sales_model, star_reports
 from starloom.plans.sales_model import UNKNOWN_CUSTOMER_SK, UNKNOWN_LOCATION_SK, UNKNOWN_TIME_SK
+from starloom.sources import zones
 from starloom.sources.extracts import (
     ADDRESS_COLUMNS,
     CUSTOMER_COLUMNS,
@@ -198,3 +199,66 @@ def test_defining_a_report_starts_no_job_and_reads_only_its_columns(spark, data_
     assert len(jobs_started) <= 5
     scan = next(x for x in report._jdf.queryExecution().executedPlan().toString().splitlines() if "invoice_lines" in x)
     assert "sales_amount" in scan and "sales_rep" not in scan and "invoice_date" not in scan.split("ReadSchema")[1]
+
+
+def test_reports_worked_out_by_hand_on_both_kinds_of_star(spark, scratch_dir):
+    # Region 0 is listed twice, so the lines of c1 count twice; c2 has no address, and u is no customer.
+    raw = raw_tables(
+        spark,
+        sales=[
+            sale("c1", "10/10/2017", "1,50", "3", "nut"),
+            sale("c1", "11/02/2018", "2,25", "-1", "bolt"),
+            sale("c2", "31/02/2018", "10", "4", "bolt"),
+            sale("u", "1/2/2018", "0,125", "", "nut"),
+            sale(None, None, "x", "1", "  "),
+        ],
+        customers=[customer("c1", "One", "a1"), customer("c2", "Two", "zz", region="9"), customer("c3", "No sales", "a1")],
+        addresses=[address("a1", "US")],
+        regions=(("0", "North"), ("0", "Old North")),
+    )
+    built = sales_model.build_star(raw)
+    zones.write_gold(built.tables(), scratch_dir)
+    money = Decimal
+    for star in (built, sales_model.load_star(spark, scratch_dir)):
+        rows = lambda report, *options: [tuple(r) for r in getattr(star_reports, report)(star, *options).collect()]
+        assert rows("total_revenue") == [(money("17.63"),)]
+        assert rows("total_units") == [(9.0,)]
+        assert rows("best_seller") == [("nut", 6.0)]
+        assert rows("top_items_by_units") == [("nut", 6.0), ("bolt", 2.0), (SENTINEL, 1.0)]
+        assert rows("top_items_by_revenue") == [("bolt", money("14.50")), ("nut", money("3.13")), (SENTINEL, None)]
+        assert rows("sales_by_month") == [(None, 5.0, money("10.00")), (2, -2.0, money("4.63")), (10, 6.0, money("3.00"))]
+        assert rows("revenue_by_year") == [(None, money("10.00")), (2017, money("3.00")), (2018, money("4.63"))]
+        assert rows("country_revenue_share") == [(SENTINEL, money("10.13"), money("57.45")), ("US", money("7.50"), money("42.55"))]
+        assert rows("top_customers", 2) == [("Two", SENTINEL, money("10.00")), ("One", "US", money("7.50"))]
+        assert rows("top_customers_total", 2) == [(money("17.50"),)]
+        assert rows("revenue_by_division_region") == [
+            ("Export", SENTINEL, 1, 4.0, money("10.00")),
+            ("Export", "North", 2, 2.0, money("3.75")),
+            ("Export", "Old North", 2, 2.0, money("3.75")),
+            (SENTINEL, SENTINEL, 2, 1.0, money("0.13")),
+        ]
+
+
+def test_raw_reports_worked_out_by_hand(spark):
+    raw = raw_tables(
+        spark,
+        sales=[
+            sale("k1", "10/10/2017", "1,50", "3", "nut"),
+            sale("k1", "11/02/2018", "2,25", "-1", "bolt"),
+            sale("k2", "31/02/2018", "10", "4", "bolt"),
+            sale(None, None, "1.234,56", "", None),
+        ],
+        customers=[customer("k1", "A", "k1"), customer("k1", "B", "k1"), customer("k2", "C", "k2")],
+        addresses=[address("k1", "US")],
+    )
+    money = Decimal
+    rows = lambda report: [tuple(r) for r in getattr(raw_reports, report)(raw).collect()]
+    assert rows("raw_total_revenue") == [(money("13.75"),)]
+    assert rows("raw_total_units") == [(6.0,)]
+    # Both items have three units, so their names decide.
+    assert rows("raw_best_seller") == [("bolt", 3.0)]
+    assert rows("raw_top_items_by_units") == [("bolt", 3.0), ("nut", 3.0), (None, None)]
+    assert rows("raw_top_items_by_revenue") == [("bolt", money("12.25")), ("nut", money("1.50")), (None, None)]
+    assert rows("raw_sales_by_month") == [(None, 4.0, money("10.00")), ("02", -1.0, money("2.25")), ("10", 3.0, money("1.50"))]
+    assert rows("raw_revenue_by_year") == [(None, money("10.00")), ("2017", money("1.50")), ("2018", money("2.25"))]
+    assert rows("raw_top_customers") == [("C", None, money("10.00")), ("A", "US", money("3.75")), ("B", "US", money("3.75"))]
