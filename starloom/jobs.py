@@ -111,6 +111,11 @@ def build_sales_star(spark, root):
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def publish_checked_star(spark, root):
+    """Builds the star and publishes it only if it keeps the modelling rules; reports on each rule."""
+    return warehouse.publish_checked_star(raw_tables(spark, root), work_dir(spark, root, "checked", "gold"))
+
+
 def sales_warehouse_run(spark, root):
     """The whole run: raw zone, catalog tables, published star, and every sales report from it."""
     return warehouse.run_warehouse(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import is_missing, is_present, is_unparseable, parse_day_first
@@ -86,6 +86,28 @@ def check_star_integrity(raw: RawTables, star: Star) -> DataFrame:
     return one.withColumn("ok", ok)
 
 
+def star_violations(raw: RawTables, star: Star) -> DataFrame:
+    """``(rule, violations)`` for the four rules that a star must keep.
+
+    ``lines_kept``: the fact has a row for each sales line.  ``keys_resolve``:
+    fact keys have their member.  ``members_unique``: no surrogate key has two.
+    ``texts_filled``: no text is NULL, empty or only spaces.
+    """
+    whole = check_star_integrity(raw, star)
+    unresolved = F.col("unresolved_customer") + F.col("unresolved_time") + F.col("unresolved_location")
+    found = {"lines_kept": F.abs(F.col("fact_rows") - F.col("sales_rows")), "keys_resolve": unresolved}
+    rules = whole.select(F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), n.alias("violations")) for rule, n in found.items()])).alias("x"))
+    missing = []
+    for df in star.tables().values():
+        texts = [F.count_if(is_missing(f.name)) for f in df.schema if f.dataType.typeName() == "string"]
+        missing.append(df.agg(reduce(Column.__add__, texts).alias("n")))
+    return (
+        rules.select("x.*")
+        .unionByName(check_dimension_unique(star).agg(F.count(F.lit(1)).alias("violations")).withColumn("rule", F.lit("members_unique")))
+        .unionByName(reduce(DataFrame.unionByName, missing).agg(F.sum("n").alias("violations")).withColumn("rule", F.lit("texts_filled")))
+    )
+
+
 LOOKUP_CODES = [
     ("customer_master", "customer_key"),
     ("customer_addresses", "address_number"),

@@ -39,6 +39,7 @@ from starloom.functions import (
 from starloom.operators import keep_first_by_key, skew_safe_join
 from starloom.operators.lineage import checkpoint
 from starloom.sources.extracts import SALES_COLUMNS, LazyTables, RawTables
+from starloom.sources.snapshots import current_version
 
 MONEY_COLUMNS = [
     "discount_amount",
@@ -318,13 +319,14 @@ class Star(LazyTables):
 
 
 def build_star(
-    raw: RawTables, profile: DataFrame | None = None, sales_keys: DataFrame | None = None, hot: DataFrame | None = None
+    raw: RawTables, profile: DataFrame | None = None, sales_keys: DataFrame | None = None, hot: DataFrame | None = None, keep: list[str] = []
 ) -> Star:
     """The star over the raw tables, without starting a job.
 
     A report over it computes only the columns and tables it uses.  A job that
     needs all of it may pass a stored ``profile``, stored distinct sales
-    customer keys and the ``hot`` ones among them.
+    customer keys and the ``hot`` ones among them.  Further columns of the
+    sales lines named in ``keep`` come first in the fact.
     """
     unjoined = Unjoined(
         sales=lambda: raw.sales,
@@ -333,7 +335,7 @@ def build_star(
     )
     keys = cache(lambda: sales_customer_keys(raw.sales) if sales_keys is None else sales_keys)
     return Star(
-        fact=lambda: fact_sales(raw.sales, unjoined.profile, hot),
+        fact=lambda: fact_sales(raw.sales, unjoined.profile, hot, keep),
         dim_time=lambda: dim_time(raw.sales),
         dim_customer=lambda: dim_customer(unjoined.profile, keys()),
         dim_location=lambda: dim_location(unjoined.profile, keys()),
@@ -391,8 +393,12 @@ def materialize_profile(raw: RawTables) -> DataFrame:
 
 
 def load_star(spark, gold_dir: str) -> Star:
-    """The star as published by ``build_sales_star``: reports then scan only the columns they use."""
-    reader = lambda name: lambda: spark.read.parquet(f"{gold_dir}/{name}")
+    """The star published to ``gold_dir``, all tables from one run: reports then scan only the columns they use.
+
+    A folder without published versions is read as one set of tables.
+    """
+    folder = current_version(spark, gold_dir) or gold_dir
+    reader = lambda name: lambda: spark.read.parquet(f"{folder}/{name}")
     return Star(*map(reader, STAR_TABLES))
 
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators import hot_keys
 from starloom.operators.lineage import checkpoint
 from starloom.plans import quality, sales_model, star_reports
 from starloom.plans.sales_model import Star
-from starloom.sources import zones
+from starloom.sources import snapshots, text_files, zones
 from starloom.sources.extracts import RawTables, raw_tables_from_catalog
 
 #: Reports of a run, each with the column that labels its rows, if any.
@@ -29,8 +29,8 @@ REPORTS = [
 ]
 
 
-def publish_star(raw: RawTables, gold: str) -> dict[str, str]:
-    """Build the star's four tables and write them below ``gold``, replacing the previous ones.
+def write_star(raw: RawTables, folder: str, keep: list[str] = []) -> dict[str, str]:
+    """Build the star's four tables and write them below ``folder``; returns each table's path.
 
     The customer profile and the number of sales lines of each customer key are
     stored first.  The counts give both the keys that occur on sales and the
@@ -38,8 +38,43 @@ def publish_star(raw: RawTables, gold: str) -> dict[str, str]:
     """
     profile = sales_model.materialize_profile(raw)
     counts = checkpoint(raw.sales.groupBy("customer_key").agg(F.count(F.lit(1)).alias("rows")))
-    built = sales_model.build_star(raw, profile=profile, sales_keys=counts.select("customer_key"), hot=hot_keys(counts, "customer_key"))
-    return zones.write_gold(built.tables(), gold)
+    hot = hot_keys(counts, "customer_key")
+    built = sales_model.build_star(raw, profile=profile, sales_keys=counts.select("customer_key"), hot=hot, keep=keep)
+    return zones.write_gold(built.tables(), folder)
+
+
+def publish_star(raw: RawTables, gold: str, keep: list[str] = []) -> dict[str, str]:
+    """Build the star and publish its four tables below ``gold``, where they replace the previous ones all at once."""
+    version = snapshots.new_version(gold)
+    paths = write_star(raw, version, keep)
+    snapshots.publish(raw.sales.sparkSession, gold, version)
+    return paths
+
+
+def publish_checked_star(raw: RawTables, gold: str) -> DataFrame:
+    """Publish the star only if it keeps all rules of ``quality.star_violations``; returns those, and whether it did.
+
+    The checks read the written tables, which nobody else sees yet.  After a
+    failed one, readers keep the previous star.
+    """
+    spark = raw.sales.sparkSession
+    version = snapshots.new_version(gold)
+    write_star(raw, version)
+    found = checkpoint(quality.star_violations(raw, sales_model.load_star(spark, version)))
+    passed = found.where("violations > 0").isEmpty()
+    if passed:
+        snapshots.publish(spark, gold, version)
+    return found.select("rule", "violations", (F.col("violations") == 0).alias("passed"), F.lit(passed).alias("published"))
+
+
+def star_from_text_files(spark: SparkSession, folders: dict[str, str], *, raw_zone: str, gold: str, sales_file_name: Column | None = None) -> Star:
+    """From folders of ``;`` text files to the published star, whose fact says where each line comes from.
+
+    See ``text_files.land_text_extracts`` for the folders and how lines are read.
+    """
+    raw = text_files.land_text_extracts(spark, folders, raw_zone, sales_file_name)
+    publish_star(raw, gold, keep=["file_name", "line_no"])
+    return sales_model.load_star(spark, gold)
 
 
 def all_reports(star: Star) -> DataFrame:

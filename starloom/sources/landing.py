@@ -30,8 +30,8 @@ def field_count(line: Column | None = None) -> Column:
     return F.size(_fields(F.col("line") if line is None else line))
 
 
-def parse_landed_lines(landed: DataFrame, keys: list[str] = LANDING_KEYS) -> DataFrame:
-    """Data lines of every landing as raw 21-column text rows, with their source ``keys``."""
+def parse_landed_lines(landed: DataFrame, keys: list[str] = LANDING_KEYS, columns: list[str] = SALES_COLUMNS) -> DataFrame:
+    """Data lines of every landing as raw text rows of ``columns``, after their source ``keys``."""
     fields = _fields(F.col("line"))
 
     def field(i: int) -> Column:
@@ -39,7 +39,7 @@ def parse_landed_lines(landed: DataFrame, keys: list[str] = LANDING_KEYS) -> Dat
         return F.when((v == "\\N") | (v == ""), F.lit(None).cast("string")).otherwise(v)
 
     return landed.where(is_data_line()).select(
-        *[F.col(k) for k in keys], *[field(i).alias(c) for i, c in enumerate(SALES_COLUMNS)]
+        *[F.col(k) for k in keys], *[field(i).alias(c) for i, c in enumerate(columns)]
     )
 
 
