@@ -23,8 +23,9 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _NAME = r"""(?:password|passwd|passphrase|pwd|secret|token|api_?key|access_?key|private_?key|credentials?|bearer)["']?"""
 _VALUE = r"""["']?([^\s"'<>,;]{6,})"""
-_ASSIGNED = re.compile(_NAME + r"\x20{0,4}[:=]\x20{0,4}" + _VALUE, re.I | re.A)
-_SPOKEN = re.compile(_NAME + r"\x20" + _VALUE, re.I | re.A)
+#: Blanks that line up columns are taken as they come and never given back, so long runs cost no more than their length.
+_ASSIGNED = re.compile(_NAME + r"[\x20\t]*+[:=][\x20\t]*+" + _VALUE, re.I | re.A)
+_SPOKEN = re.compile(_NAME + r"[\x20\t]++" + _VALUE, re.I | re.A)
 #: Every text with a match of any pattern above matches this one, which is cheap to test for whole columns.
 _ANY = r"(?i:passw|passphrase|pwd|secret|token|api_?key|access_?key|private_?key|credential|bearer)|AKIA|[0-9a-f]{24}"
 

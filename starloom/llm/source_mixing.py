@@ -5,12 +5,16 @@ the targets, entropy balancing takes those closest to the given base rates (in
 relative entropy, per word).  They are the base rates tilted exponentially,
 ``rate = base * exp(tilt of the source)``, up to ``most_copies``.  The tilts
 solve a convex dual problem, found by Newton steps over sums that Spark
-aggregates.  Rates are then rounded into whole copies so that each source's
-words come as near to its target as its documents allow.
+aggregates.  Rates are then rounded into whole copies.  Where that leaves a
+source off its target, because a few long documents make up much of it, the
+copies of its largest groups of documents are chosen anew: of all choices that
+come closest, the one that changes the fewest words.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +25,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Groups of documents by id within a source, which take their extra copies together; this bounds the rows sorted for a source.
 DRAWS = 1 << 12
 NO_SHIFT = -DRAWS - 1
-TURNS = 4
+#: So many of a source's groups may have their copies changed, if rounding misses the target by more than this share.
+FREE_GROUPS = 64
+NEAR = 1e-3
+#: Sums of words that are told apart when choosing.
+_SUMS = 1 << 11
 NEWTON_STEPS = 40
 CLOSE = 1e-9
 
@@ -86,6 +94,45 @@ def tilts(cells: DataFrame, targets: DataFrame, most_copies: int) -> DataFrame:
     return state
 
 
+def closest_changes(words: np.ndarray, least: np.ndarray, most: np.ndarray, missing: float) -> np.ndarray:
+    """How many copies more (or less) of each group make up for ``missing`` words as closely as possible.
+
+    A group may change by ``least`` to ``most`` copies.  Groups are added one
+    by one to a table of reachable sums; of sums that nearly agree, it keeps the
+    one that changes the fewest words.
+    """
+    low = int((words * least).sum())
+    step = max(1.0, (int((words * most).sum()) - low + 1) / _SUMS)
+    sums, costs = np.zeros(1), np.zeros(1)
+    trail = []
+    for w, a, b in zip(words.tolist(), least.tolist(), most.tolist()):
+        changes = np.arange(a, b + 1)
+        reached = np.add.outer(changes * w, sums).reshape(-1)
+        cost = np.add.outer(np.abs(changes) * w, costs).reshape(-1)
+        order = np.lexsort((cost, np.floor((reached - low) / step)))
+        place = np.floor((reached[order] - low) / step)
+        kept = order[np.flatnonzero(np.diff(place, prepend=-1))]
+        trail.append((changes[kept // len(sums)], kept % len(sums)))
+        sums, costs = reached[kept], cost[kept]
+    at = np.lexsort((costs, np.abs(sums - missing)))[0]
+    out = np.zeros(len(words), np.int64)
+    for k in range(len(words) - 1, -1, -1):
+        changes, before = trail[k]
+        out[k], at = changes[at], before[at]
+    return out
+
+
+def _changes(groups: pd.DataFrame) -> pd.DataFrame:
+    """Of one source: the groups whose copies change, and by how much."""
+    missing, target = groups["missed"].iloc[0], groups["target"].iloc[0]
+    free = groups[groups["above"].notna() & (groups["more"] > 0)].sort_values(["more", "above"], ascending=[False, True])[:FREE_GROUPS]
+    changed = np.zeros(len(free), np.int64)
+    if abs(missing) > NEAR * target:
+        changed = closest_changes(free["more"].to_numpy(np.int64), free["least"].to_numpy(np.int64), free["most"].to_numpy(np.int64), missing)
+    found = changed != 0
+    return pd.DataFrame({"source": groups["source"].iloc[:1], "places": [free["above"].to_numpy(np.int64)[found]], "changes": [changed[found]]})
+
+
 def mix_sources(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -123,17 +170,17 @@ def mix_sources(
 
     # A rate is a whole part and a rest.  Documents whose draw lies less than the source's shift above
     # that rest get one copy more.  The shift is the one that brings the words closest to the target.
-    def rounding(base: str, draw: str) -> tuple[Column, Column]:
-        rate = F.least(F.col(base) * F.exp("tilt"), F.lit(float(most_copies)))
+    def rounding(base: str, draw: str, tilt: str) -> tuple[Column, Column]:
+        rate = F.least(F.col(base) * F.exp(tilt), F.lit(float(most_copies)))
         whole = F.floor(rate + 1e-7)
         above = F.when(whole < most_copies, F.col(draw) - F.floor((rate - whole) * DRAWS))
         return whole, above
 
-    whole, above = rounding("base", "draw")
+    whole, above = rounding("base", "draw", "tilt")
     steps = (
         sums.join(plan, "source")
         .groupBy("source", "target", above.alias("above"))
-        .agg(F.sum(F.col("words") * whole).alias("sure"), F.sum("words").alias("more"))
+        .agg(F.sum(F.col("words") * whole).alias("sure"), F.sum("words").alias("more"), F.min(whole).alias("fewest"), F.max(whole).alias("highest"))
     )
     steps = stored(steps)
     last = F.coalesce("above", F.lit(NO_SHIFT))
@@ -144,26 +191,18 @@ def mix_sources(
     tried = tried.unionByName(steps.groupBy("source", "target").agg(F.sum("sure").alias("s")).select("source", F.lit(NO_SHIFT).alias("shift"), (F.col("target") - F.col("s")).alias("missed")))
     shifts = tried.groupBy("source").agg(F.min_by(F.struct("shift", "missed"), F.struct(F.abs("missed"), "shift")).alias("best")).select("source", "best.*")
 
-    # What is still missing is made up for, as far as possible, by a few places where the choice is turned round.
-    change = F.when(F.col("above") > F.col("shift"), F.col("more")).otherwise(-F.col("more"))
-    after = F.abs(F.col("missed") - change)
-    shifts = stored(shifts.withColumn("turned", F.array().cast("array<bigint>")))
-    for _ in range(TURNS):
-        better = steps.where("above IS NOT NULL").join(shifts, "source").where((after < F.abs("missed")) & ~F.array_contains("turned", F.col("above")))
-        best = better.groupBy("source").agg(F.min_by(F.struct("above", change.alias("change")), F.struct(after, "above")).alias("best"))
-        found = F.col("best").isNotNull()
-        shifts = stored(
-            shifts.join(best, "source", "left").select(
-                "source",
-                "shift",
-                (F.col("missed") - F.coalesce("best.change", F.lit(0))).alias("missed"),
-                F.when(found, F.array_append("turned", F.col("best.above"))).otherwise(F.col("turned")).alias("turned"),
-            )
-        )
-    plan = plan.join(shifts.select("source", F.col("shift").alias("__shift"), F.col("turned").alias("__turned")), "source")
-    plan = stored(plan.withColumnRenamed("source", "__source"))
-
-    whole, above = rounding("__base", "__draw")
-    more = F.coalesce((above <= F.col("__shift")) != F.array_contains("__turned", above), F.lit(False))
-    copies = (whole + more.cast("int")).cast("int")
-    return sized.join(plan, "__source").withColumn("copies", copies).drop("__source", "__draw", "__base", "__shift", "__turned", "tilt")
+    # What is still missing is made up for by a few groups.  A source has one row for each draw at most.
+    taken = (F.col("above") <= F.col("shift")).cast("int")
+    groups = steps.join(shifts, "source").select(
+        "source", "target", "missed", "above", F.col("more").cast("long").alias("more"), (-F.col("fewest") - taken).alias("least"), (most_copies - F.col("highest") - taken).alias("most")
+    )
+    changes = groups.groupBy("source").applyInPandas(_changes, "source string, places array<long>, changes array<long>")
+    changes = changes.select("source", F.map_from_arrays("places", "changes").alias("__changes"))
+    plan = plan.join(shifts.select("source", F.col("shift").alias("__shift")), "source").join(changes, "source")
+    plan = stored(plan.withColumnsRenamed({"source": "__source", "tilt": "__tilt"}))
+
+    whole, above = rounding("__base", "__draw", "__tilt")
+    more = F.coalesce((above <= F.col("__shift")).cast("int"), F.lit(0))
+    change = F.coalesce(F.try_element_at("__changes", above.cast("long")), F.lit(0))
+    copies = (whole + more + change).cast("int")
+    return sized.join(plan, "__source").withColumn("copies", copies).drop("__source", "__draw", "__base", "__shift", "__changes", "__tilt")

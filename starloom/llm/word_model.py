@@ -51,7 +51,7 @@ def score_words(docs: DataFrame, training: DataFrame, model: TextModel, text_col
 
     at = docs.columns.index(text_column)
     kept = [k for k in range(len(docs.columns)) if k != at]
-    made = ["row", "n_tokens", "n_known", "logs", "score", "rare"]
+    made = ["__row", "n_tokens", "n_known", "__sum", "score", "__rare"]
     end_log = float(np.log10(ends + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,17 +80,17 @@ def score_words(docs: DataFrame, training: DataFrame, model: TextModel, text_col
     schema = T.StructType([*(docs.schema.fields[k] for k in kept), *(T.StructField(k, v) for k, v in kinds_of.items())])
     rows = stored(docs.mapInArrow(score, schema))
     rare = (
-        rows.select("row", F.explode("rare").alias("word"))
+        rows.select("__row", F.explode("__rare").alias("word"))
         .join(words, "word")
-        .groupBy("row")
+        .groupBy("__row")
         .agg(F.count(F.lit(1)).alias("__known"), F.sum(F.log10(F.col("n") + 1)).alias("__logs"))
     )
     zero = F.lit(0)
-    return rows.join(rare, "row", "left").select(
+    return rows.join(rare, "__row", "left").select(
         *(F.col(f"`{docs.columns[k]}`") for k in kept),
         "n_tokens",
         (F.col("n_known") + F.coalesce("__known", zero)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("__logs", zero) - F.col("n_tokens") * F.log10(F.lit(float(tokens + kinds + 1)))).alias("base_score"),
+        (F.col("__sum") + F.coalesce("__logs", zero) - F.col("n_tokens") * F.log10(F.lit(float(tokens + kinds + 1)))).alias("base_score"),
         "score",
     )
