@@ -19,6 +19,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from .bytes_of_text import flat, row_groups, small_batches
 UNKNOWN_GROUP = "und"
 BLOCK_BYTES = 1 << 21
 TILE = 256
+#: Up to so many frequent phrases of one length are sent to all executors.  Beyond, a join gives each block its own.
+SHARED_PHRASES = 1 << 20
 #: A tile is well filled with one pair for this many cells.
 _SPARSE = 16
 #: Punctuation and line ends cut a text into pieces; a tab separates words.
@@ -94,22 +97,43 @@ def count_pairs(left: np.ndarray, right: np.ndarray, width: int) -> tuple[np.nda
     return np.concatenate([*codes, sparse]), np.concatenate([*counts, n])
 
 
-def _ranks(values: np.ndarray, known: pa.StructArray) -> np.ndarray:
-    """The ``id`` that ``known`` gives for each value, or -1."""
-    given = known.field("value").to_numpy()
-    order = np.argsort(given)
-    at = order[np.minimum(np.searchsorted(given, values, sorter=order), len(given) - 1)]
-    return np.where(given[at] == values, known.field("id").to_numpy()[at], -1)
+def _ranks(values: np.ndarray, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The id that ``known``, sorted values and their ids, gives for each value, or -1."""
+    given, ids = known
+    if not len(given):
+        return np.full(len(values), -1, np.int64)
+    at = np.minimum(np.searchsorted(given, values), len(given) - 1)
+    return np.where(given[at] == values, ids[at], -1)
 
 
-def _longer_phrases(length: int, width: int):
+def _sorted(values: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(values)
+    return values[order], ids[order]
+
+
+def _word_ranks(row: dict[str, pa.Scalar], words: dict[str, tuple[pa.Array, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Places in a block's list of words, and their ranks among the frequent ``words`` of its group."""
+    frequent, ids = words.get(row["group"].as_py(), (pa.array([], pa.string()), np.zeros(0, np.int64)))
+    found = pc.index_in(row["symbols"].values, frequent).to_numpy(zero_copy_only=False)
+    at = np.flatnonzero(~np.isnan(found))
+    return at, ids[found[at].astype(np.int64)]
+
+
+def _longer_phrases(length: int, width: int, shared=None):
     """Counts, in blocks of texts, the phrases with one word more than ``length``.
 
-    ``numbers`` gives the ranks of a block's frequent phrases of ``length``
-    words.  From the second round on, a place has the rank of the phrase of
-    ``length - 1`` words that begins there, and the rank of its own word.
+    The ranks of the frequent phrases of ``length`` words are ``shared``, or
+    else each block comes with the ``numbers`` of its own.  From the second
+    round on, a place has the rank of the phrase of ``length - 1`` words that
+    begins there, and the rank of its own word.
     """
 
+    def ranks_of(row: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray]:
+        if shared is None:
+            own = row["numbers"].values
+            return _sorted(own.field("value").to_numpy(), own.field("id").to_numpy())
+        return _word_ranks(row, shared.value) if length == 1 else shared.value
+
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
@@ -118,7 +142,7 @@ def _longer_phrases(length: int, width: int):
                 if length > 1:
                     shorter, own = (words if shorter is None else shorter)[: 1 - length].astype(np.int64), words[length - 1 :]
                     shorter = np.where((shorter >= 0) & (own >= 0), shorter * width + own, -1)
-                phrases = _ranks(shorter, row["numbers"].values)
+                phrases = _ranks(shorter, ranks_of(row))
                 words = phrases if length == 1 else words
                 at = np.flatnonzero((phrases[:-1] >= 0) & (phrases[1:] >= 0) & (words[length : length + len(phrases) - 1] >= 0))
                 if not len(at):
@@ -143,7 +167,7 @@ def _stored(blocks: DataFrame) -> DataFrame:
 
 
 def _frequent(blocks: DataFrame, keys: list[str], least_count: int) -> tuple[DataFrame, DataFrame]:
-    """The symbols of ``blocks`` that occur often enough in all, ranked from 0, and each block's ranks of them.
+    """The symbols of ``blocks`` that occur often enough in all, ranked from 0, and ``blocks`` with the ranks of their own.
 
     ``keys`` tell symbols apart.  A block names words by their place in its
     list, and longer phrases by their own number.
@@ -153,7 +177,21 @@ def _frequent(blocks: DataFrame, keys: list[str], least_count: int) -> tuple[Dat
     ranked = stored(global_rank(sums, [F.desc("n"), *keys], "id").withColumn("id", F.col("id") - 1))
     value = F.col("at").cast("long") if len(keys) > 1 else F.col("symbol")
     own = symbols.join(ranked, keys).select("block", F.struct(value.alias("value"), "id").alias("number"))
-    return ranked, own.groupBy("block").agg(F.collect_list("number").alias("numbers"))
+    numbers = own.groupBy("block").agg(F.collect_list("number").alias("numbers"))
+    return ranked, blocks.select("block", "places", "words").join(numbers, "block")
+
+
+def _shared_ranks(ranked: DataFrame, length: int):
+    """The ranks of all frequent phrases for every executor, or None if they are too many to be sent to each."""
+    if ranked.count() > SHARED_PHRASES:
+        return None
+    rows = ranked.toArrow()
+    ids = rows["id"].to_numpy()
+    if length > 1:
+        return ranked.sparkSession.sparkContext.broadcast(_sorted(rows["symbol"].to_numpy(), ids))
+    groups = rows["group"].to_numpy()
+    own = {group: np.flatnonzero(groups == group) for group in set(groups)}
+    return ranked.sparkSession.sparkContext.broadcast({group: (rows["symbol"].take(at).combine_chunks(), ids[at]) for group, at in own.items()})
 
 
 def frequent_phrases(docs: DataFrame, text_column: str, group_column: str, *, least_count: int, longest: int) -> tuple[DataFrame, DataFrame]:
@@ -165,19 +203,21 @@ def frequent_phrases(docs: DataFrame, text_column: str, group_column: str, *, le
     group = F.coalesce(F.col(f"`{group_column}`").cast("string"), F.lit(UNKNOWN_GROUP))
     texts = docs.select(group.alias("group"), F.col(f"`{text_column}`").alias("text")).where("text <> ''")
     blocks = _stored(texts.mapInArrow(_numbered_texts, "block long, group string, symbols array<string>, counts array<long>, places binary"))
+    blocks = blocks.withColumn("words", F.lit(None).cast("binary"))
     totals = blocks.groupBy("group").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("total"))
-    words, numbers = _frequent(blocks, ["group", "symbol"], least_count)
+    words, joined = _frequent(blocks, ["group", "symbol"], least_count)
     width = max(words.count(), 1)
     last_words = words.select(F.col("id").alias("word"), F.col("symbol").alias("last"))
     phrases = words.select("id", "group", F.col("symbol").alias("phrase"), F.lit(1).alias("length"), "n")
     out = phrases.drop("id")
-    blocks = blocks.withColumn("words", F.lit(None).cast("binary"))
+    pairs = words
     for length in range(1, longest):
-        # The phrases of a block are few, its texts many: they stay where they are while the phrases can be sent to them.
-        known = blocks.select("block", "places", "words").join(numbers, "block")
-        extend = _longer_phrases(length, width)
-        blocks = _stored(known.mapInArrow(extend, "block long, symbols array<long>, counts array<long>, places binary, words binary"))
-        pairs, numbers = _frequent(blocks, ["symbol"], least_count)
+        shared = _shared_ranks(pairs, length)
+        if shared is not None:
+            joined = blocks.select("block", "places", "words", *(["group", "symbols"] if length == 1 else []))
+        extend = _longer_phrases(length, width, shared)
+        blocks = _stored(joined.mapInArrow(extend, "block long, symbols array<long>, counts array<long>, places binary, words binary"))
+        pairs, joined = _frequent(blocks, ["symbol"], least_count)
         if pairs.isEmpty():
             break
         split = pairs.select("id", "n", F.expr(f"symbol div {width}").alias("first"), (F.col("symbol") % width).alias("word"))

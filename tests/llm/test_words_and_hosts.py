@@ -66,9 +66,10 @@ def _phrases_by_hand(docs: list[tuple], least: int, longest: int) -> list[tuple]
     return rows
 
 
-@pytest.mark.parametrize("tile", [4, 256])
-def test_collocations_match_all_phrases(spark, monkeypatch, tile):
+@pytest.mark.parametrize("tile, shared", [(4, 1 << 20), (256, 0)])
+def test_collocations_match_all_phrases(spark, monkeypatch, tile, shared):
     monkeypatch.setattr(collocations, "TILE", tile)
+    monkeypatch.setattr(collocations, "SHARED_PHRASES", shared)
     rng = random.Random(5)
     words = ["The", "é", "É", "new", "york", "a-b", "\x00", "city", "of"]
     text = lambda n: "".join(rng.choice(words) + rng.choice([" ", " ", " \t", ", ", "\n"]) + rng.choice(["", "", "new york City "]) for _ in range(n))
