@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import is_present, parse_day_first, percent, round_money
-from starloom.operators import global_rank, skew_safe_join, top_k
+from starloom.operators import frequent_keys, global_rank, skew_safe_join, top_k
 from starloom.operators.lineage import checkpoint
 from starloom.plans import star_reports
 from starloom.plans.raw_reports import raw_quantity
@@ -67,22 +67,14 @@ def approx_amount_quantiles_by_country(star: Star, accuracy: int = 10000) -> Dat
 
 
 def approx_heavy_hitter_items(raw: RawTables, share: float = 0.01) -> DataFrame:
-    """Items whose positive units reach ``share`` of all positive units.
+    """Items whose positive units reach ``share`` of all positive units, by a frequent-items sketch.
 
-    One scan: per-item partial sums are combined map-side, so each task holds at
-    most one counter per item it saw, and the total comes from the same
-    aggregate as a scalar subquery.  The unit figures are exact, well inside the
-    tolerance an estimate would need.
+    The sales are read once, and no task keeps more than a fixed number of
+    items, however many there are.  Estimates are off by a few hundredths of a
+    percent of all units at most, so items just below ``share`` may be among them.
     """
-    q = raw_quantity()
-    positive = raw.sales.select("item", q.alias("q")).where(F.col("q") > 0)
-    per_item = positive.groupBy("item").agg(F.sum("q").alias("units"))
-    total = per_item.agg(F.sum("units")).scalar()
-    return (
-        per_item.where(F.col("units") >= F.lit(share) * total)
-        .select("item", F.col("units").cast("double").alias("units_est"))
-        .orderBy(F.desc("units_est"), F.asc_nulls_first("item"))
-    )
+    found = frequent_keys(raw.sales, "item", raw_quantity(), share)
+    return found.withColumnRenamed("estimate", "units_est").orderBy(F.desc("units_est"), F.asc_nulls_first("item"))
 
 
 def customer_revenue_deciles(star: Star) -> DataFrame:

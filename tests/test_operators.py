@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from starloom.operators import (
     duplicate_keys,
+    frequent_keys,
     global_rank,
     keep_first_by_key,
     reconcile,
@@ -117,3 +119,17 @@ def test_unresolved_count(spark):
     fact = spark.createDataFrame([("a",), ("a",), ("b",), ("z",)], "k string")
     dim = spark.createDataFrame([("a",), ("b",)], "k string")
     assert unresolved_count(fact, dim, "k").first().unresolved == 1
+
+
+def test_frequent_keys_keep_their_bounds_with_few_counters(spark):
+    rng = random.Random(6)
+    rows = [(rng.choice(["big", None, *map(str, range(3000))] if rng.random() < 0.6 else ["big", "big", None]), rng.choice([1, 5, None, -3])) for _ in range(20_000)]
+    exact = Counter()
+    for key, n in rows:
+        exact[key] += max(n or 0, 0)
+    total = sum(exact.values())
+    found = frequent_keys(spark.createDataFrame(rows, "k string, n int").repartition(5), "k", F.col("n"), 0.1, counters=50)
+    got = {r.k: r.estimate for r in found.collect()}
+    assert {k for k, n in exact.items() if n >= 0.1 * total} <= set(got)
+    assert all(abs(exact[k] - estimate) <= total / 50 and exact[k] >= 0.08 * total for k, estimate in got.items())
+    assert frequent_keys(spark.createDataFrame([], "k string, n int"), "k", F.col("n"), 0.1).count() == 0
