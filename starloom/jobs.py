@@ -16,7 +16,7 @@ from starloom.plans import analytics, dept_history, master_data, models, quality
 from starloom.functions import parse_decimal
 from starloom.operators import fill_missing_text
 from starloom.sources import deliveries, landing, zones
-from starloom.sources.extracts import RawTables, read_raw_tables
+from starloom.sources.extracts import RawTables, raw_tables_from_catalog, read_raw_tables
 from starloom.streaming import upsert
 
 
@@ -128,6 +128,16 @@ def sales_warehouse_run(spark, root):
     )
 
 
+def reconcile_reports(spark, root):
+    """Every figure of the published star's reports next to the one from the registered raw tables."""
+    folder = work_dir(spark, root, "reconciled")
+    zones.land_raw_zone(spark, raw_tables(spark, root).by_source(), f"{folder}/raw_zone")
+    zones.register_raw_tables(spark, f"{folder}/raw_zone", _database(folder))
+    registered = raw_tables_from_catalog(spark, _database(folder))
+    warehouse.publish_star(registered, f"{folder}/gold")
+    return warehouse.reconcile_reports(registered, sales_model.load_star(spark, f"{folder}/gold"))
+
+
 # Star reports -------------------------------------------------------------------
 
 

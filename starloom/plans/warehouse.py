@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.operators import hot_keys
+from starloom.functions import fill_missing
+from starloom.operators import hot_keys, reconcile
 from starloom.operators.lineage import checkpoint
-from starloom.plans import quality, sales_model, star_reports
+from starloom.plans import quality, raw_reports, sales_model, star_reports
 from starloom.plans.sales_model import Star
 from starloom.sources import snapshots, text_files, zones
 from starloom.sources.extracts import RawTables, raw_tables_from_catalog
@@ -97,6 +98,37 @@ def all_reports(star: Star) -> DataFrame:
     return reduce(DataFrame.unionByName, [rows(report, label) for report, label in REPORTS])
 
 
+def _figures(rows: DataFrame, report: str, label: str | None, clean: bool) -> DataFrame:
+    """A report as ``(report, label, country, measure, value)``; with ``clean``, its raw texts read as in the star."""
+    measures = [c for c in ("total_quantity", "total_amount", "pct") if c in rows.columns]
+    text = lambda c: fill_missing(c) if clean else F.col(c)
+    if label is None:
+        name = F.lit(None)
+    elif label in ("month", "year"):
+        name = F.col(label).cast("int")
+    else:
+        name = text(label)
+    country = text("country") if label == "customer" else F.lit(None)
+    named = rows.select(name.cast("string").alias("label"), country.cast("string").alias("country"), *measures)
+    # Raw texts that only differ in how they are missing become one.
+    sums = named.groupBy("label", "country").agg(*[F.sum(m).alias(m) for m in measures])
+    figures = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("decimal(18,2)").alias("value")) for m in measures]))
+    return sums.select(F.lit(report).alias("report"), "label", "country", figures.alias("x")).select("report", "label", "country", "x.*")
+
+
+def reconcile_reports(raw: RawTables, star: Star) -> DataFrame:
+    """Every figure of the star's reports next to the same one from the raw extracts, and the gap between them.
+
+    Figures that only one side has are compared with 0.
+    """
+    keys = ["report", "label", "country", "measure"]
+    twins = [(report, getattr(raw_reports, f"raw_{report.__name__}", None), label) for report, label in REPORTS]
+    modelled = [_figures(report(star), report.__name__, label, clean=False) for report, twin, label in twins if twin]
+    given = [_figures(twin(raw), report.__name__, label, clean=True) for report, twin, label in twins if twin]
+    sides = [reduce(DataFrame.unionByName, side).withColumnRenamed("value", name) for side, name in ((modelled, "star_value"), (given, "raw_value"))]
+    return reconcile(*sides, keys, "star_value", "raw_value").withColumn("diff", F.col("diff").cast("decimal(18,2)"))
+
+
 def run_warehouse(spark: SparkSession, extracts: RawTables, *, raw_zone: str, database: str, gold: str, checks: str) -> DataFrame:
     """Land and register the extracts, publish the star built from the registered tables, and report from it.
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from starloom import __main__ as cli
-from starloom import jobs
+from starloom import SENTINEL, jobs
 from starloom.plans import master_data, models, sales_model, star_reports, warehouse
 from starloom.sources import deliveries, zones
 from starloom.sources.extracts import SALES_COLUMNS, RawTables, read_raw_tables
@@ -207,3 +207,23 @@ def test_segments_separate_planted_groups(spark):
     assert len(got) == 20
     assert len({got[f"s{k}"] for k in range(10)}) == len({got[f"l{k}"] for k in range(10)}) == 1
     assert got["s0"] != got["l0"]
+
+
+def test_reports_are_reconciled_on_all_measures(spark):
+    # Made up: c1 has two addresses in the raw extract and one in the star; a missing item has two raw spellings.
+    raw = raw_tables(
+        spark,
+        sales=[sale("c1", "10/02/2018", "10", "2", None), sale("c1", "10/02/2018", "5", "1", " "), sale("u", None, "1.234,56", "1", "nut")],
+        customers=[customer("c1", "One", "c1")],
+        addresses=[address("c1", "US", "x"), address("c1", "US", "y")],
+    )
+    found = {(r.report, r.label, r.country, r.measure): (r.star_value, r.raw_value, r.diff, r.matched) for r in warehouse.reconcile_reports(raw, sales_model.build_star(raw)).collect()}
+    figures = lambda *values: (*(v if v is None else Decimal(v) for v in values), values[2] == "0")
+    assert found["total_revenue", None, None, "total_amount"] == figures("15", "15", "0")
+    assert found["top_items_by_units", SENTINEL, None, "total_quantity"] == figures("3", "3", "0")
+    assert found["sales_by_month", "2", None, "total_amount"] == figures("15", "15", "0")
+    assert found["sales_by_month", None, None, "total_amount"] == figures(None, None, "0")
+    assert found["country_revenue_share", "US", None, "total_amount"] == figures("15", "30", "-15")
+    assert found["country_revenue_share", "US", None, "pct"] == figures("100", "200", "-100")
+    assert found["top_customers", "One", "US", "total_amount"] == figures("15", "30", "-15")
+    assert found["top_customers", SENTINEL, SENTINEL, "total_amount"] == figures(None, None, "0")
