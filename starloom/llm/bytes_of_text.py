@@ -33,6 +33,8 @@ SPACED = alphabet(b" \t\n\x0b\x0c\r")
 ALPHANUMERIC = alphabet(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 _VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: The same numbers with upper-case letters told apart.
+AS_WRITTEN = _VALUES.copy()
 _VALUES[ord("A") : ord("Z") + 1] = _VALUES[ord("a") : ord("z") + 1]
 
 
@@ -101,12 +103,9 @@ def _pieces(data: np.ndarray, start: int, end: int, word: np.ndarray) -> Iterato
     yield start, end
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, word: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the words of consecutive rows, and where each row's words begin.
-
-    ``bounds`` has one entry more than there are rows, and so has the second result.
-    """
-    hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+def found_words(data: np.ndarray, bounds: np.ndarray, word: np.ndarray = SPACED, values: np.ndarray = _VALUES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of consecutive rows, where they begin and how many bytes they have."""
+    hashes, starts, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for a, b in _pieces(data, int(bounds[0]), int(bounds[-1]), word):
         part = data[a:b]
         if not len(part):
@@ -119,13 +118,28 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, word: np.ndarray = SPACED)
         ends = inside.copy()
         ends[:-1] &= ~inside[1:]
         ends[inner - 1] = inside[inner - 1]
-        up, down = _tables(len(part))
-        sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_VALUES[part] * up[: len(part)], out=sums[1:])
         first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        hashes.append(mix((sums[last] - sums[first]) * down[first] + (last - first).astype(np.uint64)))
+        hashes.append(run_hashes(part, first, last, values))
         starts.append(first + a)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds)
+        lengths.append(last - first)
+    return np.concatenate(hashes), np.concatenate(starts), np.concatenate(lengths)
+
+
+def run_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, values: np.ndarray = _VALUES) -> np.ndarray:
+    """64-bit hashes of the runs of bytes from ``first`` up to ``last``."""
+    up, down = _tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[last] - sums[first]) * down[first] + (last - first).astype(np.uint64))
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray, word: np.ndarray = SPACED, values: np.ndarray = _VALUES) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of consecutive rows, and where each row's words begin.
+
+    ``bounds`` has one entry more than there are rows, and so has the second result.
+    """
+    hashes, starts, _ = found_words(data, bounds, word, values)
+    return hashes, np.searchsorted(starts, bounds)
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

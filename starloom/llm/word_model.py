@@ -1,4 +1,9 @@
-"""Plain word frequencies with add-one smoothing, as a yardstick for other text models."""
+"""Scores texts with a context tree, and with plain word frequencies as a yardstick.
+
+Both need the words of all training texts: the yardstick their numbers, the
+tree its contexts within words (see ``word_contexts``).  One table holds both
+for each word.
+"""
 
 from __future__ import annotations
 
@@ -13,20 +18,27 @@ from pyspark.sql import types as T
 
 from starloom.operators.lineage import stored
 
-from .bytes_of_text import flat, row_groups, small_batches, word_hashes
+from .bytes_of_text import AS_WRITTEN, flat, found_words, row_groups, small_batches, word_hashes
 from .likelihood import TextModel
+from .word_contexts import LONGEST, word_gains
 
 #: The most frequent words, which executors look up in memory.  All others are looked up by a join.
 FREQUENT_WORDS = 1 << 18
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Written forms with their first bytes; those of texts that are not for training count 0."""
     for batch in batches:
+        training = batch.column(1).to_numpy(zero_copy_only=False)
         data, bounds = flat(batch.column(0))
-        found = [np.unique(word_hashes(data, bounds[a : b + 1])[0], return_counts=True) for a, b in row_groups(bounds)]
-        words, at = np.unique(np.concatenate([w for w, _ in found]), return_inverse=True) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        counts = np.bincount(at, np.concatenate([n for _, n in found]) if found else None, len(words)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
+        for a, b in row_groups(bounds):
+            written, starts, lengths = found_words(data, bounds[a : b + 1], values=AS_WRITTEN)
+            plain, _ = word_hashes(data, bounds[a : b + 1])
+            words, first, at = np.unique(written, return_index=True, return_inverse=True)
+            counts = np.bincount(at, training[a:b][np.searchsorted(bounds[a + 1 : b + 1], starts, "right")], len(words)).astype(np.int64)
+            begins = [data[x : x + n].tobytes() for x, n in zip(starts[first], np.minimum(lengths[first], LONGEST + 1))]
+            columns = [words.view(np.int64), plain[first].view(np.int64), pa.array(begins, pa.binary()), counts]
+            yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["word", "plain", "start", "n"])
 
 
 def score_words(docs: DataFrame, training: DataFrame, model: TextModel, text_column: str = "text") -> DataFrame:
@@ -36,18 +48,29 @@ def score_words(docs: DataFrame, training: DataFrame, model: TextModel, text_col
     log10((c + 1) / (N + V + 1)) over them, where c is how often ``training``
     has the token, N how many tokens it has and V how many different ones.
     Also adds ``n_tokens``, ``n_known`` (tokens with c > 0), ``train_tokens``
-    (N) and ``score`` (of ``model``).  NULL counts as an empty text.  Columns
-    of ``docs`` with these names are replaced.
+    (N) and ``score`` (of ``model``, continued by the contexts within the words
+    of ``training``).  NULL counts as an empty text.  Columns of ``docs`` with
+    these names are replaced.
     """
     docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    text = training.select(F.col(f"`{text_column}`"))
-    words = stored(text.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    spark = docs.sparkSession
+    tree = spark.sparkContext.broadcast(model)
+    text = F.col(f"`{text_column}`")
+    texts = training.select(text.alias("text"), F.lit(1).alias("n")).unionByName(docs.select(text.alias("text"), F.lit(0).alias("n")))
+    forms = stored(texts.mapInArrow(_count_words, "word long, plain long, start binary, n long").groupBy("word", "plain", "start").agg(F.sum("n").alias("n")))
+    plain = forms.where("n > 0").groupBy("plain").agg(F.sum("n").alias("n"))
     ends = training.count()
-    tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    tokens, kinds = plain.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     tokens, kinds = tokens + ends, kinds + (ends > 0)
+    words = stored(
+        forms.select("word", "plain")
+        .join(plain, "plain", "left")
+        .join(word_gains(forms, tree), "word", "left")
+        .select("word", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("gain", F.lit(0.0)).alias("gain"))
+    )
     frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     order = np.argsort(frequent["word"].to_numpy())
-    shared = docs.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy()[order], frequent["n"].to_numpy()[order], model))
+    shared = spark.sparkContext.broadcast([frequent[name].to_numpy()[order] for name in ("word", "n", "gain")])
 
     at = docs.columns.index(text_column)
     kept = [k for k in range(len(docs.columns)) if k != at]
@@ -55,22 +78,26 @@ def score_words(docs: DataFrame, training: DataFrame, model: TextModel, text_col
     end_log = float(np.log10(ends + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts, model = shared.value
+        known, counts, gains = shared.value
+        model = tree.value
         row = TaskContext.get().partitionId() << 40
         for batch in small_batches(batches, at):
             data, bounds = flat(batch.column(at))
             scores = model.log10_probability(data, bounds)
             for first, last in row_groups(bounds):
-                found, starts = word_hashes(data, bounds[first : last + 1])
+                found, starts = word_hashes(data, bounds[first : last + 1], values=AS_WRITTEN)
                 found = found.view(np.int64)
                 place = np.minimum(np.searchsorted(known, found), len(known) - 1) if len(known) else np.zeros(len(found), np.int64)
                 hit = known[place] == found if len(known) else np.zeros(len(found), bool)
                 sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[starts])
-                logs = np.zeros(len(found))
+                logs, gained = np.zeros(len(found)), np.zeros(len(found))
                 logs[hit] = np.log10(counts[place[hit]] + 1)
+                gained[hit] = gains[place[hit]]
+                in_training = np.zeros(len(found), np.int64)
+                in_training[hit] = counts[place[hit]] > 0
                 rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~hit)])[starts].astype(np.int32)), pa.array(found[~hit]))
                 n = last - first
-                columns = [np.arange(row, row + n), np.diff(starts) + 1, sums(hit) + (ends > 0), sums(logs) + end_log, scores[first:last]]
+                columns = [np.arange(row, row + n), np.diff(starts) + 1, sums(in_training) + (ends > 0), sums(logs) + end_log, scores[first:last] + sums(gained)]
                 row += n
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(k).slice(first, n) for k in kept), *map(pa.array, columns), rare], [*(batch.schema.names[k] for k in kept), *made]
@@ -83,7 +110,7 @@ def score_words(docs: DataFrame, training: DataFrame, model: TextModel, text_col
         rows.select("__row", F.explode("__rare").alias("word"))
         .join(words, "word")
         .groupBy("__row")
-        .agg(F.count(F.lit(1)).alias("__known"), F.sum(F.log10(F.col("n") + 1)).alias("__logs"))
+        .agg(F.count_if(F.col("n") > 0).alias("__known"), F.sum(F.log10(F.col("n") + 1)).alias("__logs"), F.sum("gain").alias("__gain"))
     )
     zero = F.lit(0)
     return rows.join(rare, "__row", "left").select(
@@ -92,5 +119,5 @@ def score_words(docs: DataFrame, training: DataFrame, model: TextModel, text_col
         (F.col("n_known") + F.coalesce("__known", zero)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("__sum") + F.coalesce("__logs", zero) - F.col("n_tokens") * F.log10(F.lit(float(tokens + kinds + 1)))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("__gain", F.lit(0.0))).alias("score"),
     )
