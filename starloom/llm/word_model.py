@@ -7,7 +7,7 @@ for each word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,27 +18,31 @@ from pyspark.sql import types as T
 
 from starloom.operators.lineage import stored
 
-from .bytes_of_text import AS_WRITTEN, flat, found_words, row_groups, small_batches, word_hashes
+from .bytes_of_text import AS_WRITTEN, GROUP_BYTES, flat, found_words, row_groups, small_batches, word_hashes
 from .likelihood import TextModel
-from .word_contexts import LONGEST, word_gains
+from .word_contexts import bytes_needed, word_gains
 
 #: The most frequent words, which executors look up in memory.  All others are looked up by a join.
 FREQUENT_WORDS = 1 << 18
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(start_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Written forms with their first bytes; those of texts that are not for training count 0."""
-    for batch in batches:
-        training = batch.column(1).to_numpy(zero_copy_only=False)
-        data, bounds = flat(batch.column(0))
-        for a, b in row_groups(bounds):
-            written, starts, lengths = found_words(data, bounds[a : b + 1], values=AS_WRITTEN)
-            plain, _ = word_hashes(data, bounds[a : b + 1])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 0, 4 * GROUP_BYTES):
+            training = batch.column(1).to_numpy(zero_copy_only=False)
+            data, bounds = flat(batch.column(0))
+            written, starts, lengths = found_words(data, bounds, values=AS_WRITTEN)
             words, first, at = np.unique(written, return_index=True, return_inverse=True)
-            counts = np.bincount(at, training[a:b][np.searchsorted(bounds[a + 1 : b + 1], starts, "right")], len(words)).astype(np.int64)
-            begins = [data[x : x + n].tobytes() for x, n in zip(starts[first], np.minimum(lengths[first], LONGEST + 1))]
-            columns = [words.view(np.int64), plain[first].view(np.int64), pa.array(begins, pa.binary()), counts]
-            yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["word", "plain", "start", "n"])
+            counts = np.bincount(at, training[np.searchsorted(bounds[1:], starts, "right")], len(words)).astype(np.int64)
+            plain = word_hashes(data, bounds)[0][first]
+            edges = np.concatenate([[0], np.cumsum(np.minimum(lengths[first], start_bytes))])
+            begins = data[np.arange(edges[-1]) + np.repeat(starts[first] - edges[:-1], np.diff(edges))]
+            begins = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(begins)])
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(plain.view(np.int64)), begins, pa.array(counts)], ["word", "plain", "start", "n"])
+
+    return count
 
 
 def score_words(docs: DataFrame, training: DataFrame, model: TextModel, text_column: str = "text") -> DataFrame:
@@ -57,7 +61,7 @@ def score_words(docs: DataFrame, training: DataFrame, model: TextModel, text_col
     tree = spark.sparkContext.broadcast(model)
     text = F.col(f"`{text_column}`")
     texts = training.select(text.alias("text"), F.lit(1).alias("n")).unionByName(docs.select(text.alias("text"), F.lit(0).alias("n")))
-    forms = stored(texts.mapInArrow(_count_words, "word long, plain long, start binary, n long").groupBy("word", "plain", "start").agg(F.sum("n").alias("n")))
+    forms = stored(texts.mapInArrow(_count_words(bytes_needed(model)), "word long, plain long, start binary, n long").groupBy("word", "plain", "start").agg(F.sum("n").alias("n")))
     plain = forms.where("n > 0").groupBy("plain").agg(F.sum("n").alias("n"))
     ends = training.count()
     tokens, kinds = plain.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
