@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import analytics, dept_history, master_data, models, quality, raw_reports, sales_model, star_reports, warehouse
+from starloom.plans import analytics, dept_history, master_data, models, quality, raw_reports, sales_control, sales_model, star_reports, warehouse
 from starloom.functions import parse_decimal
 from starloom.operators import fill_missing_text
 from starloom.sources import deliveries, landing, zones
@@ -339,6 +339,21 @@ def late_delivery_by_month(spark, root):
     return analytics.late_delivery_by_month(raw_tables(spark, root))
 
 
+def delivery_backlog_by_day(spark, root):
+    """Open and overdue lines and their value at the end of each day."""
+    return sales_control.delivery_backlog_by_day(raw_tables(spark, root).sales)
+
+
+def unbacked_returns(spark, root):
+    """Returns of more units than the customer had bought of the item until then."""
+    return sales_control.unbacked_returns(raw_tables(spark, root).sales)
+
+
+def revenue_restatements(spark, root):
+    """How each invoice month's revenue changed as files landed late or again."""
+    return sales_control.revenue_restatements(_landed(spark, root))
+
+
 def approx_distinct_customers_by_month(spark, root):
     """Estimated distinct buying customers per (year, month)."""
     return analytics.approx_distinct_customers_by_month(raw_tables(spark, root))

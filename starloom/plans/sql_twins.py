@@ -527,6 +527,33 @@ STREAM_SALES_STAR = (
     .replace("SELECT customer_sk, time_sk,", "SELECT file_name, line_no, customer_sk, time_sk,", 1)
 )
 
+DELIVERY_BACKLOG_BY_DAY = f"""
+WITH l AS (SELECT {_date("invoice_date")} AS o, {_date("actual_delivery_date")} AS c, {_date("promised_delivery_date")} AS p, {_num("sales_amount")} AS a FROM invoice_lines),
+d AS (SELECT CAST(unnest(generate_series(min(o), max(o), INTERVAL 1 DAY)) AS DATE) AS day FROM l)
+SELECT day, count(o) AS open_lines, count(o) FILTER (WHERE p < day) AS overdue_lines, {_money("coalesce(sum(a), 0)")} AS open_amount
+FROM d LEFT JOIN l ON o <= day AND (c IS NULL OR c > day) GROUP BY day
+"""
+
+UNBACKED_RETURNS = f"""
+WITH l AS (SELECT customer_key AS k, item_number AS i, {_date("invoice_date")} AS d, {_num("sales_quantity", comma=False)} AS q, {_num("sales_amount")} AS a
+  FROM invoice_lines WHERE NOT {_missing("customer_key")} AND NOT {_missing("item_number")}),
+r AS (SELECT k, i, d, -sum(q) AS units, sum(abs(a)) AS a FROM l WHERE q < 0 AND d IS NOT NULL GROUP BY k, i, d),
+b AS (SELECT r.*, (SELECT sum(q) FROM l WHERE l.k = r.k AND l.i = r.i AND l.d <= r.d) AS balance FROM r)
+SELECT k AS customer_key, i AS item_number, d AS invoice_date, CAST(units AS DOUBLE) AS units_returned, CAST(balance AS DOUBLE) AS balance, {_money("a")} AS amount_returned
+FROM b WHERE balance < 0
+"""
+
+REVENUE_RESTATEMENTS = f"""
+WITH t AS (SELECT DISTINCT last_day(CAST(landed_at AS DATE)) AS as_of FROM landed_lines),
+v AS (SELECT as_of, file_name, max(landed_at) AS landed_at FROM t JOIN landed_lines ON CAST(landed_at AS DATE) <= as_of GROUP BY ALL),
+l AS (SELECT as_of, {_date("nullif(string_split(line, ';')[5], '')")} AS d, {_num("string_split(line, ';')[14]")} AS a
+  FROM v JOIN landed_lines USING (file_name, landed_at) WHERE line_no > 0 AND trim(line, ' ') <> ''),
+m AS (SELECT as_of, year(d) AS year, month(d) AS month, count(*) AS lines, {_money("sum(a)")} AS total_amount FROM l GROUP BY ALL)
+SELECT CAST(m.as_of AS DATE) AS as_of, CAST(m.year AS INT) AS year, CAST(m.month AS INT) AS month, m.lines, m.total_amount,
+  {_money("coalesce(m.total_amount, 0) - coalesce(b.total_amount, 0)")} AS change
+FROM m LEFT JOIN m AS b ON b.as_of = (SELECT max(as_of) FROM t WHERE t.as_of < m.as_of) AND b.year IS NOT DISTINCT FROM m.year AND b.month IS NOT DISTINCT FROM m.month
+"""
+
 SQL_TWINS: dict[str, str] = {
     "dedupe_customers": DEDUPE_CUSTOMERS,
     "dedupe_addresses": DEDUPE_ADDRESSES,
@@ -599,4 +626,7 @@ SQL_TWINS: dict[str, str] = {
     "stale_customer_records": STALE_CUSTOMER_RECORDS,
     "load_verified_deliveries": LOAD_VERIFIED_DELIVERIES,
     "stream_sales_star": STREAM_SALES_STAR,
+    "delivery_backlog_by_day": DELIVERY_BACKLOG_BY_DAY,
+    "unbacked_returns": UNBACKED_RETURNS,
+    "revenue_restatements": REVENUE_RESTATEMENTS,
 }
