@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import analytics, dept_history, master_data, models, quality, raw_reports, sales_control, sales_model, star_reports, warehouse
+from starloom.plans import analytics, dept_history, master_data, models, quality, raw_reports, report_table, sales_control, sales_model, star_reports, warehouse
 from starloom.functions import parse_decimal
 from starloom.operators import fill_missing_text
 from starloom.sources import deliveries, landing, zones
@@ -111,6 +111,13 @@ def build_sales_star(spark, root):
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def refresh_report_tables(spark, root):
+    """Every figure of the reports on the published star, stored in one long table."""
+    gold = work_dir(spark, root, "gold")
+    warehouse.publish_star(raw_tables(spark, root), gold)
+    return report_table.refresh_report_table(spark, gold, work_dir(spark, root, "report_table"))
+
+
 def publish_checked_star(spark, root):
     """Builds the star and publishes it only if it keeps the modelling rules; reports on each rule."""
     return warehouse.publish_checked_star(raw_tables(spark, root), work_dir(spark, root, "checked", "gold"))

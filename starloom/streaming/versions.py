@@ -30,20 +30,21 @@ LANDING_SCHEMA = T.StructType([LANDED_SCHEMA[c] for c in LANDING])
 REGISTRY_SCHEMA = T.StructType([*LANDING_SCHEMA, T.StructField("batch_id", T.LongType())])
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace one batch's partition of the table at ``path``."""
+def write_batch(df: DataFrame, path: str, batch_id: int, by: list[str] = []) -> None:
+    """Replace one batch's partition of the table at ``path``, which the columns ``by`` divide further."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("batch_id", *by)
         .parquet(path)
     )
 
 
-def ensure_table(spark: SparkSession, schema: T.StructType, path: str) -> None:
+def ensure_table(spark: SparkSession, schema: T.StructType, path: str, by: list[str] = []) -> None:
     """Give a batch table an empty partition, so that it can be read before the first batch has rows."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/batch_id=-1")
+    folder = "/".join([path, "batch_id=-1", *[f"{c}=0" for c in by]])
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
 
 
 def registry(spark: SparkSession, path: str) -> DataFrame:
@@ -72,11 +73,15 @@ def still_to_store(batch: DataFrame, known: DataFrame, lines_path: str, latest:
     return landings, lines
 
 
+def counting_lines(lines: DataFrame, known: DataFrame, latest: bool) -> DataFrame:
+    """Of stored ``lines``, those of the landings in the registry ``known`` that count."""
+    counting = known.join(counting_landings(known, latest), LANDING, "left_semi")
+    return lines.join(counting, [*LANDING, "batch_id"], "left_semi").drop("batch_id")
+
+
 def current_lines(spark: SparkSession, lines_path: str, registry_path: str, latest: bool) -> DataFrame:
     """The stored lines of the landings that count."""
-    known = registry(spark, registry_path)
-    counting = known.join(counting_landings(known, latest), LANDING, "left_semi")
-    return spark.read.parquet(lines_path).join(counting, [*LANDING, "batch_id"], "left_semi").drop("batch_id")
+    return counting_lines(spark.read.parquet(lines_path), registry(spark, registry_path), latest)
 
 
 def run_stream(spark: SparkSession, landing_dir: str, checkpoint: str, apply, *, max_files_per_trigger: int | None = None) -> None:
