@@ -43,6 +43,31 @@ TEMPLATES = [
     ("agpl-3", "gnu affero general public license as published by the free software foundation version 3", 14),
     ("agpl-3", "version 3 of the gnu affero general public license", 9),
     ("lgpl", "gnu library general public license", 5),
+    # Titles and short names.
+    ("mit", "mit license mit", 3),
+    ("mit", "mit license copyright", 3),
+    ("mit", "under mit license", 3),
+    ("isc", "isc license", 2),
+    ("bsd", "bsd 2 clause", 3),
+    ("bsd", "bsd 3 clause", 3),
+    ("apache-2", "apache 2 0 license", 4),
+    ("apache-2", "apache license 2 0", 4),
+    ("gpl-3", "gplv3", 1),
+    ("gpl-2", "gplv2", 1),
+    ("agpl-3", "agplv3", 1),
+    ("lgpl", "lgplv3", 1),
+    # Identifiers at the head of source files.  Those of licences above with a short name match there.
+    ("mit", "spdx license identifier mit", 4),
+    ("apache-2", "spdx license identifier apache 2 0", 6),
+    ("bsd", "spdx license identifier 0bsd", 4),
+    ("gpl-3", "spdx license identifier gpl 3", 5),
+    ("gpl-2", "spdx license identifier gpl 2", 5),
+    ("agpl-3", "spdx license identifier agpl 3", 5),
+    ("lgpl", "spdx license identifier lgpl", 4),
+    ("mpl-2", "spdx license identifier mpl 2", 5),
+    ("isc", "spdx license identifier isc", 4),
+    ("unlicense", "spdx license identifier unlicense", 4),
+    ("cc0", "spdx license identifier cc0", 4),
 ]
 BASE_TEMPLATES = 3
 #: Words that are rare among the templates at most, but not in texts.

@@ -295,3 +295,37 @@ def test_pipeline_stage_keeps_one_of_each_group_and_documents_without_id(spark):
     got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     key = lambda r: (r[0] or 0, r[1] or "")
     assert sorted(map(tuple, got), key=key) == sorted([(1, text(1)), (2, text(2)), (2, text(3)), (None, text(5)), (6, None), (7, "")], key=key)
+
+
+def test_licence_titles_and_identifiers_are_found(spark):
+    # Made-up heads of files.
+    labels = {
+        "// SPDX-License-Identifier: Apache-2.0": {"apache-2"},
+        "# SPDX-License-Identifier: MIT\nimport os": {"mit"},
+        "SPDX-License-Identifier: GPL-2.0-or-later": {"gpl-2"},
+        "SPDX-License-Identifier: LGPL-2.1-only": {"lgpl"},
+        "SPDX-License-Identifier: BSD-3-Clause": {"bsd"},
+        "The MIT License (MIT)\n\nCopyright": {"mit"},
+        "MIT License\n\nCopyright (c) 2020": {"mit"},
+        "released as GPLv3, see COPYING": {"gpl-3"},
+        "BSD 3-Clause License": {"bsd"},
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": {"gpl-3"},
+        "Apache License\n  Version 2.0, January 2004": {"apache-2"},
+        "wir fahren mit dem Zug; the license identifier of the car": set(),
+        "Apache 2 helicopters and 3 clauses": set(),
+    }
+    frame = spark.createDataFrame([(x,) for x in labels], "text string")
+    assert {r.text: {n.label for n in r.notices} for r in licence_scan.licence_notices(frame).collect()} == labels
+
+
+def test_samples_of_all_groups_come_from_one_draw(spark):
+    rows = [(k, f"text {k} " * 40, "many") for k in range(3000)] + [(k, "one few", "few") for k in range(3)] + [(1, "none", None), (2, "", "empty"), (3, None, "null")]
+    rows += [(k, "", "many") for k in range(50)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string").where("lang IS NOT NULL")
+    samples = sampling.sample_texts(frame, "doc_id", "text", "lang", 60_000)
+    assert set(samples) == {"many", "few", "empty"}
+    assert bytes(samples["few"][0]) == b"one few" * 3
+    assert 10_000 < len(samples["many"][0]) < 30_000
+    assert {len(bounds) - 1 for name, (_, bounds) in samples.items() if name == "empty"} == {1}
+    tiny = sampling.sample_texts(frame.where("lang = 'many'"), "doc_id", "text", "lang", 1)
+    assert len(tiny["many"][1]) > 1
