@@ -151,3 +151,19 @@ def test_empty_tables(spark):
     assert host_trust.judge_pages(empty, RULES).count() == 0
     assert spelling_variants.spelling_variants(empty).count() == 0
     assert collocations.collocations(empty).count() == 0
+
+
+def test_numbers_unpack_as_packed_and_add_up():
+    numbers = np.array([0, 1, 255, 256, 2**40, 2**62])
+    assert collocations.unpack_ascending(collocations.pack_ascending(numbers)).tolist() == numbers.tolist()
+    symbols, counts = collocations.add_up([numbers, numbers[2:4]], [np.ones(6, np.int32), np.full(2, 5, np.int32)])
+    assert (symbols.tolist(), counts.tolist()) == (numbers.tolist(), [1, 1, 6, 6, 1, 1])
+
+
+def test_blocks_are_joined_one_at_a_time_with_their_phrases(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "SHARED_PHRASES", 0)
+    plans = []
+    monkeypatch.setattr(collocations, "_stored", lambda df: plans.append(df._jdf.queryExecution().toString()) or collocations.stored(df))
+    frame = spark.createDataFrame([("the old city of york " * 20, "en")], "text string, lang string")
+    assert collocations.collocations(frame, least_count=12).count()
+    assert len(plans) == 5 and not any("collect_list" in plan for plan in plans)
