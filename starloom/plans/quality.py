@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import is_missing, is_present, is_unparseable, parse_day_first
 from starloom.operators import duplicate_keys, reconcile, repeated_codes, unresolved_count
+from starloom.operators.lineage import stored
 from starloom.plans import raw_reports, star_reports
 from starloom.plans.sales_model import MONEY_COLUMNS, QUANTITY_COLUMN, Star, dedupe_customers
 from starloom.sources.extracts import SALES_COLUMNS, RawTables
@@ -149,8 +150,14 @@ def customers_without_address(raw: RawTables) -> DataFrame:
 
 
 def duplicate_sales_lines(raw: RawTables) -> DataFrame:
-    """Whole sales rows (NULL equal to NULL) that occur more than once."""
-    return duplicate_keys(raw.sales, SALES_COLUMNS, "copies").select(
+    """Whole sales rows (NULL equal to NULL) that occur more than once.
+
+    Rows are first counted by a hash, which takes a fraction of their memory.
+    Only those that share one are then compared in full.
+    """
+    hashed = raw.sales.withColumn("__hash", F.xxhash64(*SALES_COLUMNS))
+    repeated = stored(duplicate_keys(hashed, ["__hash"], "rows").select("__hash"))
+    return duplicate_keys(hashed.join(repeated, "__hash", "left_semi"), SALES_COLUMNS, "copies").select(
         "invoice_number", "line_number", "item_number", "copies"
     )
 

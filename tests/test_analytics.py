@@ -8,9 +8,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from starloom.functions import is_present, parse_day_first
-from starloom.plans import analytics, models, sales_model
+from starloom.plans import analytics, models, quality, sales_model
 from starloom.plans.raw_reports import raw_quantity
-from starloom.sources.extracts import read_raw_tables
+from starloom.sources.extracts import RawTables, read_raw_tables
 
 
 def test_distinct_customer_estimates_within_five_percent(spark, data_dir):
@@ -131,3 +131,14 @@ def test_item_pairs_match_brute_force_with_small_blocks(spark):
             for a, b in combinations(sorted(set(items)), 2):
                 expected[(a, b)] = expected.get((a, b), 0) + 1
     assert got == expected
+
+
+def test_few_whole_rows_are_compared_in_full(spark):
+    columns = quality.SALES_COLUMNS
+    row = lambda **own: tuple(own.get(c) for c in columns)
+    # The second and third row differ only in which field is missing.
+    rows = [row(invoice_number="1", u_m="x")] * 2 + [row(line_number="7"), row(item_number="7"), row(), row(), row()]
+    sales = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    found = quality.duplicate_sales_lines(RawTables(sales, None, None, None, None))
+    assert sorted(map(tuple, found.collect()), key=str) == [("1", None, None, 2), (None, None, None, 3)]
+    assert "Join LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
