@@ -28,6 +28,7 @@ from starloom.operators import skew_safe_join
 from starloom.operators.lineage import checkpoint
 from starloom.plans import star_reports
 from starloom.plans.sales_model import Star
+from starloom.plans.star_sums import sums_by
 
 
 def customer_segments(star: Star, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:
@@ -121,15 +122,8 @@ def monthly_revenue_forecast(star: Star, horizon: int = 3) -> DataFrame:
     of all, and months without sales in between count as 0.  Months are
     numbered from the country's first, so the fit is a single aggregate.
     """
-    monthly = (
-        star.fact.where(F.col("invoice_date").isNotNull())
-        .groupBy("location_sk", "time_sk")
-        .agg(F.sum("amount").alias("amount"))
-        .join(star.dim_location.select("location_sk", "country"), "location_sk")
-        .join(star.dim_time.select("time_sk", "year", "month"), "time_sk")
-        .groupBy("country", (F.col("year") * 12 + F.col("month") - 1).alias("t"))
-        .agg(F.sum("amount").cast("double").alias("y"))
-    )
+    sums = sums_by(star, ["country", "year", "month"], ["amount"]).where("year IS NOT NULL")
+    monthly = sums.select("country", (F.col("year") * 12 + F.col("month") - 1).alias("t"), F.col("amount").cast("double").alias("y"))
     last_t = monthly.agg(F.max("t")).scalar()
     first = F.min("t").over(Window.partitionBy("country"))
     fit = (

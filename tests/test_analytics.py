@@ -142,3 +142,9 @@ def test_few_whole_rows_are_compared_in_full(spark):
     found = quality.duplicate_sales_lines(RawTables(sales, None, None, None, None))
     assert sorted(map(tuple, found.collect()), key=str) == [("1", None, None, 2), (None, None, None, 3)]
     assert "Join LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_forecast_sums_up_lines_before_it_joins_customers(spark, data_dir):
+    star = sales_model.build_star(read_raw_tables(spark, f"{data_dir}/sf0.001"))
+    plan = models.monthly_revenue_forecast(star)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sha2" not in plan  # no line needs its surrogate keys
