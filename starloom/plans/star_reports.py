@@ -11,12 +11,15 @@ summing; rankings use the exact sums and break ties by the group's text.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom import SENTINEL
 from starloom.functions import as_double, percent, round_money
 from starloom.operators import running_sum, skew_safe_join, top_k, top_k_per_group
+from starloom.operators.lineage import stored
 from starloom.plans.sales_model import Star
 from starloom.plans.star_sums import sums_by
 
@@ -271,33 +274,38 @@ def revenue_by_item_class_month(star: Star) -> DataFrame:
     return sums.orderBy("item_class", F.asc_nulls_first("year"), F.asc_nulls_first("month"))
 
 
+CUBE_KEYS = ["year", "country", "item_class"]
+
+
+def _levels(cell: Column) -> Column:
+    """A cell of the cube at all eight levels of detail."""
+    kept = [[k for k in CUBE_KEYS if k in some] for n in range(4) for some in combinations(CUBE_KEYS, n)]
+    level = lambda keys: F.struct(F.lit("+".join(keys) or "total").alias("level"), *[F.when(F.lit(k in keys), cell[k]).alias(k) for k in CUBE_KEYS])
+    return F.array(*map(level, kept))
+
+
+def _members(cells: DataFrame, member: str, name: str) -> DataFrame:
+    """How many known ``member`` values each cell of every level has."""
+    own = cells.where(F.col(member) != SENTINEL).groupBy(member).agg(F.collect_set(F.struct(*CUBE_KEYS)).alias("cells"))
+    once = F.array_distinct(F.flatten(F.transform("cells", _levels)))
+    return own.select(F.explode(once).alias("x")).groupBy("x").agg(_lines(name))
+
+
 def sales_cube(star: Star) -> DataFrame:
     """Sales by year, country and item class at every level of detail, down to the grand total.
 
     ``level`` names the attributes a row keeps; the others are NULL.  Invoices
-    and customers are distinct counts within the row.  Lines of one invoice and
-    item class are summed up before the joins and the eight levels.
+    and customers are distinct counts within the row.  Each invoice and customer
+    is brought together once, with the few cells it occurs in, and not once for
+    every line and level.
     """
-    keys = ["year", "country", "item_class"]
-    reduced = star.fact.groupBy("time_sk", "location_sk", "customer_sk", "item_class", "invoice_number").agg(
-        _lines(), _sum("quantity"), _sum("amount")
-    )
-    joined = (
-        reduced.join(star.dim_time.select("time_sk", "year"), "time_sk")
-        .join(star.dim_location.select("location_sk", "country"), "location_sk")
-        .join(star.dim_customer.select("customer_sk", "customer_key"), "customer_sk")
-    )
-    known = lambda c: F.count_distinct(F.when(F.col(c) != SENTINEL, F.col(c)))
-    kept = F.concat_ws("+", *[F.when(F.grouping(k) == 0, F.lit(k)) for k in keys])
+    cells = stored(sums_by(star, [*CUBE_KEYS, "invoice_number", "customer_key"], ["quantity", "amount"]))
+    finest = cells.groupBy(*CUBE_KEYS).agg(_sum("lines"), _sum("quantity"), _sum("amount"))
+    sums = finest.select(F.explode(_levels(F.struct(*CUBE_KEYS))).alias("x"), "lines", "quantity", "amount")
+    every = sums.unionByName(_members(cells, "invoice_number", "invoices"), True).unionByName(_members(cells, "customer_key", "customers"), True)
+    counted = lambda c: F.coalesce(F.sum(c), F.lit(0).cast("long")).alias(c)
     return (
-        joined.cube(*keys)
-        .agg(
-            kept.alias("kept"),
-            F.sum("lines").alias("lines"),
-            known("invoice_number").alias("invoices"),
-            known("customer_key").alias("customers"),
-            as_double(F.sum("quantity")).alias("total_quantity"),
-            round_money(F.sum("amount")).alias("total_amount"),
-        )
-        .select(F.when(F.col("kept") == "", "total").otherwise(F.col("kept")).alias("level"), *keys, "lines", "invoices", "customers", "total_quantity", "total_amount")
+        every.groupBy("x")
+        .agg(counted("lines"), counted("invoices"), counted("customers"), as_double(F.sum("quantity")).alias("total_quantity"), round_money(F.sum("amount")).alias("total_amount"))
+        .select("x.*", "lines", "invoices", "customers", "total_quantity", "total_amount")
     )

@@ -182,6 +182,11 @@ def test_cube_counts_by_hand(spark):
     assert len(rows) == 2 * len(by_level)
 
 
+def test_cube_repeats_no_line_for_each_level(spark):
+    star = sales_model.build_star(raw_tables(spark, [sale("k", "1/2/2018", "1", invoice="i1")], [customer("k", "N", "a")], [address("a", "us")]))
+    assert "Expand" not in star_reports.sales_cube(star)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_classifier_finds_a_planted_signal(spark):
     column = {c: i for i, c in enumerate(SALES_COLUMNS)}
 
