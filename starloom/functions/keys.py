@@ -46,7 +46,7 @@ def date_key(d: str | Column, sentinel: str = SENTINEL) -> Column:
     """
     d = col_of(d)
     text = F.concat(
-        F.date_format(d, "yyyy-MM-dd"),
+        d.cast("string"),
         F.year(d).cast("string"),
         F.month(d).cast("string"),
         F.dayofmonth(d).cast("string"),

@@ -16,7 +16,8 @@ from starloom.functions.text import col_of, is_missing
 
 MEASURE_TYPE = "decimal(18,6)"
 MONEY_TYPE = "decimal(18,2)"
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+NUMBER_PATTERN = r"^ *-?[0-9]+(\.[0-9]+)? *\z"
+COMMA_NUMBER_PATTERN = r"^ *-?[0-9]+([.,][0-9]+)? *\z"
 
 
 def parse_decimal(
@@ -33,12 +34,13 @@ def parse_decimal(
     text outside the grammar gives NULL either way.
     """
     raw = col_of(c)
-    text = F.trim(raw)
+    # One match of the text as it is: trimming and rewriting it first would take longer than reading it.
     if decimal_comma:
-        text = F.translate(text, ",", ".")
-    parsed = F.when(text.rlike(NUMBER_PATTERN), text.try_cast(dtype))
+        parsed = F.when(raw.rlike(COMMA_NUMBER_PATTERN), F.replace(raw, F.lit(","), F.lit(".")).try_cast(dtype))
+    else:
+        parsed = F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast(dtype))
     if missing_as_zero:
-        return F.when(is_missing(raw), F.lit(0).cast(dtype)).otherwise(parsed)
+        return F.coalesce(parsed, F.when(is_missing(raw), F.lit(0).cast(dtype)))
     return parsed
 
 

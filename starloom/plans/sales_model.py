@@ -169,16 +169,12 @@ def customer_profile(enriched: DataFrame) -> DataFrame:
 
 
 def _fact_column(name: str) -> Column:
-    """The cleaned or parsed fact column ``name`` from raw sales columns and the customer's surrogate keys."""
+    """The cleaned or parsed fact column ``name`` from raw sales columns."""
     match name:
-        case "customer_sk":
-            return F.coalesce(F.col(name), F.lit(UNKNOWN_CUSTOMER_SK))
-        case "location_sk":
-            return F.coalesce(F.col(name), F.lit(UNKNOWN_LOCATION_SK))
         case "time_sk":
-            return date_key(parse_day_first("invoice_date"))
+            return date_key("__invoice_day")
         case "invoice_date":
-            return parse_day_first(name)
+            return F.col("__invoice_day")
         case "amount":
             return parse_decimal("sales_amount", missing_as_zero=True)
         case "quantity":
@@ -188,13 +184,11 @@ def _fact_column(name: str) -> Column:
     return fill_missing(name, "0") if name in ZERO_FILLED_IDS else fill_missing(name)
 
 
-def fact_projection(lines: DataFrame, keep: list[str | Column], columns: list[str] = FACT_COLUMNS) -> DataFrame:
-    """Cleaned and parsed fact ``columns`` of joined lines, after those in ``keep``.
-
-    ``lines`` carry ``customer_sk``/``location_sk`` from the profile (NULL when
-    unmatched), if these are among the columns.
-    """
-    return lines.select(*keep, *[_fact_column(c).alias(c) for c in columns])
+def fact_projection(lines: DataFrame, keep: list[str | Column], columns: list[str]) -> DataFrame:
+    """Cleaned and parsed fact ``columns`` of raw sales lines, after those in ``keep``; not the customer's keys."""
+    # A column of its own: its key names the date many times, and each would read the text again.
+    dated = lines.withColumn("__invoice_day", parse_day_first("invoice_date"))
+    return dated.select(*keep, *[_fact_column(c).alias(c) for c in columns])
 
 
 def fact_sales(sales: DataFrame, profile: DataFrame, hot: DataFrame | None = None, keep: list[str] = []) -> DataFrame:
@@ -207,7 +201,15 @@ def fact_sales(sales: DataFrame, profile: DataFrame, hot: DataFrame | None = Non
     """
     keys = profile.select("customer_key", "customer_sk", "location_sk")
     spread = F.monotonically_increasing_id() if hot is not None else None
-    return fact_projection(skew_safe_join(sales.select(*keep, *SALES_COLUMNS), keys, "customer_key", "left", hot=hot, spread=spread), keep)
+    added = {
+        "customer_sk": F.coalesce("customer_sk", F.lit(UNKNOWN_CUSTOMER_SK)),
+        "time_sk": date_key("invoice_date"),
+        "location_sk": F.coalesce("location_sk", F.lit(UNKNOWN_LOCATION_SK)),
+    }
+    # Parsed lines take less room in the join's shuffle than their texts, and time keys are left for after it.
+    lines = fact_projection(sales, [*keep, "customer_key"], [c for c in FACT_COLUMNS if c not in added])
+    joined = skew_safe_join(lines, keys, "customer_key", "left", hot=hot, spread=spread)
+    return joined.select(*keep, *[added.get(c, F.col(c)).alias(c) for c in FACT_COLUMNS])
 
 
 def sales_customer_keys(sales: DataFrame) -> DataFrame:

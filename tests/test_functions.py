@@ -110,3 +110,11 @@ def test_percent_is_exact_and_null_on_zero(spark):
 def test_a_number_with_a_line_break_is_unreadable(spark):
     df = spark.createDataFrame([("12\n",), ("12",)], "v string")
     assert [r[0] for r in df.select(parse_decimal("v").cast("int")).collect()] == [None, 12]
+
+
+def test_measures_are_read_with_spaces_around_them_and_in_no_other_shape(spark):
+    values = [" 1,5 ", "1.5", "-2", "", "  ", None, "1,2,3", "1.234,56", "+5", "1e3", ",5", "5,", "- 5", "\t5", "1234567890123"]
+    rows = one_col(spark, values).select(parse_decimal("v", missing_as_zero=True), parse_decimal("v", decimal_comma=False)).collect()
+    comma = [Decimal("1.5"), Decimal("1.5"), Decimal(-2), Decimal(0), Decimal(0), Decimal(0)]
+    assert [r[0] for r in rows] == comma + [None] * 9
+    assert [r[1] for r in rows] == [None, Decimal("1.5"), Decimal(-2)] + [None] * 12

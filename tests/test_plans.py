@@ -23,6 +23,12 @@ def test_fact_has_no_python_and_prunes_for_reports(spark, data_dir):
     assert "partial_sum" in plan
 
 
+def test_a_sales_line_is_parsed_once_and_before_the_customer_join(spark, data_dir):
+    plan = jobs.star(spark, f"{data_dir}/sf0.001").fact._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("^[0-9]{1,2}/") == 1
+    assert "RLIKE" not in plan[: plan.index("Join LeftOuter")]
+
+
 def test_star_reports_reduce_before_joining_dimensions(spark, data_dir):
     plan = plan_text(jobs.country_revenue_share(spark, f"{data_dir}/sf0.001"))
     assert plan.count("partial_sum") >= 2
