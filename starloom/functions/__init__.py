@@ -1,7 +1,7 @@
 """Column expressions built only from Spark's own functions, so they stay in codegen."""
 
 from starloom.functions.dates import DAY_FIRST_PATTERN, date_parts, parse_day_first
-from starloom.functions.keys import date_key, literal_key, surrogate_key, unknown_key
+from starloom.functions.keys import date_key, key_bytes, literal_key, surrogate_key, unknown_key
 from starloom.functions.numbers import (
     MEASURE_TYPE,
     MONEY_TYPE,
@@ -25,6 +25,7 @@ __all__ = [
     "is_missing",
     "is_present",
     "is_unparseable",
+    "key_bytes",
     "literal_key",
     "parse_day_first",
     "parse_decimal",

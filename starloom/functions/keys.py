@@ -29,6 +29,11 @@ def surrogate_key(cols: list[str | Column], sep: str = UNIT_SEPARATOR) -> Column
     return F.sha2(F.concat_ws(sep, *parts), 256)
 
 
+def key_bytes(c: str | Column) -> Column:
+    """A surrogate key as its 32 bytes, half the length of its text, for grouping and joining."""
+    return F.unhex(col_of(c))
+
+
 def literal_key(values: list[str], sep: str = UNIT_SEPARATOR) -> str:
     """The key ``surrogate_key`` gives for constant values, computed locally."""
     return hashlib.sha256(sep.join(values).encode("utf-8")).hexdigest()

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom import SENTINEL
-from starloom.functions import as_double, percent, round_money
+from starloom.functions import as_double, key_bytes, percent, round_money
 from starloom.operators import running_sum, skew_safe_join, top_k, top_k_per_group
 from starloom.operators.lineage import stored
 from starloom.plans.sales_model import Star
@@ -185,11 +185,11 @@ def basket_size_by_month(star: Star) -> DataFrame:
     """Distinct invoices, lines and lines per invoice for each (year, month) of dated lines."""
     per_invoice = (
         star.fact.where(F.col("invoice_number") != F.lit(SENTINEL))
-        .groupBy("time_sk", "invoice_number")
+        .groupBy(key_bytes("time_sk").alias("time_sk"), "invoice_number")
         .agg(_lines())
     )
     # One row per invoice and date: a hot date is handled by the size-checked join.
-    joined = skew_safe_join(per_invoice, star.dim_time.select("time_sk", "year", "month"), "time_sk", "inner").where(
+    joined = skew_safe_join(per_invoice, star.dim_time.select(key_bytes("time_sk").alias("time_sk"), "year", "month"), "time_sk", "inner").where(
         F.col("year").isNotNull()
     )
     # One invoice can span several days of a month; count it once per month.
@@ -205,11 +205,11 @@ def basket_size_by_month(star: Star) -> DataFrame:
 def customer_value(star: Star) -> DataFrame:
     """``customer_rfm`` plus ``exact``, the unrounded revenue, for further ranking."""
     dated = star.fact.where(F.col("invoice_date").isNotNull())
-    per_invoice = dated.groupBy("customer_sk", "invoice_number").agg(
+    per_invoice = dated.groupBy(key_bytes("customer_sk").alias("customer_sk"), "invoice_number").agg(
         F.max("invoice_date").alias("last_invoice"), _sum("amount")
     )
     # One row per customer and invoice: a customer with many invoices is salted or the dimension broadcast.
-    joined = skew_safe_join(per_invoice, star.dim_customer.select("customer_sk", "customer_key"), "customer_sk", "inner")
+    joined = skew_safe_join(per_invoice, star.dim_customer.select(key_bytes("customer_sk").alias("customer_sk"), "customer_key"), "customer_sk", "inner")
     per_key_invoice = joined.groupBy("customer_key", "invoice_number").agg(
         F.max("last_invoice").alias("last_invoice"), F.sum("amount").alias("amount")
     )

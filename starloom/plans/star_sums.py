@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom import SENTINEL
-from starloom.functions import date_parts, parse_day_first
+from starloom.functions import date_parts, key_bytes, parse_day_first
 from starloom.plans.sales_model import CUSTOMER_ATTRIBUTES, LOCATION_ATTRIBUTES, Star, unjoined_lines
 
 PERIODS = ("year", "month")
@@ -41,11 +41,12 @@ def sums_by(star: Star, by: list[str], measures: list[str] = []) -> DataFrame:
 
     if star.unjoined is None:
         keys = (["customer_sk"] if customer else []) + (["location_sk"] if location else []) + (["invoice_date"] if periods else [])
+        keys = [key_bytes(k).alias(k) if k.endswith("_sk") else k for k in keys]
         reduced = star.fact.groupBy(*keys, *own).agg(*once)
         if customer:
-            reduced = reduced.join(star.dim_customer.select("customer_sk", *customer), "customer_sk")
+            reduced = reduced.join(star.dim_customer.select(key_bytes("customer_sk").alias("customer_sk"), *customer), "customer_sk")
         if location:
-            reduced = reduced.join(star.dim_location.select("location_sk", *location), "location_sk")
+            reduced = reduced.join(star.dim_location.select(key_bytes("location_sk").alias("location_sk"), *location), "location_sk")
         return with_periods(reduced, F.col("invoice_date")).groupBy(*by).agg(*again) if keys else reduced
 
     # Dates stay text until the lines of each are summed up: then each text is read once.

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from starloom import jobs
+from starloom.plans import sales_model, star_reports, warehouse
+from starloom.sources.extracts import read_raw_tables
 
 
 def plan_text(df) -> str:
@@ -29,6 +31,14 @@ def test_a_sales_line_is_parsed_once_and_before_the_customer_join(spark, data_di
     assert "RLIKE" not in plan[: plan.index("Join LeftOuter")]
 
 
+def test_reports_on_a_stored_star_group_by_short_keys(spark, data_dir, scratch_dir):
+    warehouse.publish_star(read_raw_tables(spark, f"{data_dir}/sf0.001"), scratch_dir)
+    stored = sales_model.load_star(spark, scratch_dir)
+    for report in (star_reports.top_customers, star_reports.customer_rfm, star_reports.basket_size_by_month):
+        plan = plan_text(report(stored))
+        assert "unhex(" in plan and "hashpartitioning(customer_sk" not in plan
+
+
 def test_star_reports_reduce_before_joining_dimensions(spark, data_dir):
     plan = plan_text(jobs.country_revenue_share(spark, f"{data_dir}/sf0.001"))
     assert plan.count("partial_sum") >= 2
