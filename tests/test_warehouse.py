@@ -147,6 +147,12 @@ def test_streamed_star_equals_a_full_build(spark, data_dir, scratch_dir):
     assert star_reports.revenue_by_year(now).collect() == star_reports.revenue_by_year(full).collect()
 
 
+def test_a_star_to_be_written_reads_its_customers_once(spark, data_dir):
+    star = warehouse.prepared_star(read_raw_tables(spark, f"{data_dir}/sf0.001"))
+    for name in ("fact_sales", "dim_customer", "dim_location"):
+        assert not [f for f in star.tables()[name].inputFiles() if "customer_master" in f], name
+
+
 def test_dashboard_files_read_back_value_by_value(spark, scratch_dir):
     texts = ['a;b "c"', " two\nlines ", "\\N", "x\\", "'", "1,5", '"']
     sales = [sale("k", d, a, item=t) for t, d, a in zip(texts, ["1/2/2018"] * 5 + ["31/02/2018", None], ["1,5", "-2,25", "", "1.2.3", "0", "7", "8"])]
