@@ -49,7 +49,8 @@ def customer_segments(star: Star, k: int = 4, seed: int = 7, max_iter: int = 50)
         ).alias("m"),
     )
     # Iterative fitting reads its input many times: store it once, lineage cut.
-    rfm = checkpoint(rfm)
+    # The first centres depend on the order of rows, so that is fixed too.
+    rfm = checkpoint(rfm.repartition("customer_key").sortWithinPartitions("customer_key"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw_features"),
