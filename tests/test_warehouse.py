@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom import __main__ as cli
 from starloom import SENTINEL, jobs
 from starloom.plans import master_data, models, sales_model, star_reports, warehouse
-from starloom.sources import deliveries, zones
+from starloom.sources import deliveries, single_file, zones
 from starloom.sources.extracts import SALES_COLUMNS, RawTables, read_raw_tables
 from starloom.sources.landing import is_data_line, parse_landed_lines
 from starloom.streaming.star import StarPaths, run_star_stream, streamed_fact, streamed_star
@@ -168,6 +168,19 @@ def test_dashboard_files_read_back_value_by_value(spark, scratch_dir):
     ]))
 
 
+def test_one_file_is_written_and_read_by_many_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(single_file, "BYTES_PER_TASK", 1000)
+    texts = [None, "", " a ", "two\nlines", "cr\rlf\r\n", 'say "x"; y', "\u00e9\\"]
+    rows = [(str(k), texts[k % len(texts)]) for k in range(25_000)]
+    table = spark.createDataFrame(rows, "id string, text string").repartition(3)
+    back = zones.export_tables(spark, {"t": table}, scratch_dir, single_file=True)["t"]
+    assert back.rdd.getNumPartitions() > 1
+    expected = {k: text or None for k, text in rows}  # an empty field is NULL
+    assert back.count() == len(rows) and {r.id: r.text for r in back.collect()} == expected
+    assert len(spark.read.text(f"{scratch_dir}/t").inputFiles()) == 1
+    assert {r.id: r.text for r in zones.read_export(spark, f"{scratch_dir}/t").collect()} == expected
+
+
 def test_cube_counts_by_hand(spark):
     sales = [sale("k", "1/2/2018", "1,005", invoice="i1"), sale("k", "1/2/2018", "1", invoice="i1"), sale("m", "1/2/2019", "5", invoice=" "), sale("z", None, "7", invoice="i2")]
     star = sales_model.build_star(raw_tables(spark, sales, [customer("k", "N", "a"), customer("m", "M", "a")], [address("a", "us")]))
