@@ -240,6 +240,17 @@ def dim_location(profile: DataFrame, sales_keys: DataFrame) -> DataFrame:
     return _with_unknown(known, UNKNOWN_LOCATION_SK, "location_sk", LOCATION_ATTRIBUTES, unmatched)
 
 
+def members_of(profile: DataFrame, used: DataFrame) -> DataFrame:
+    """The customer or location members whose key is in ``used``, a table of that one key."""
+    (sk,) = used.columns
+    struct, attributes, unknown_sk = {
+        "customer_sk": ("cust", CUSTOMER_ATTRIBUTES, UNKNOWN_CUSTOMER_SK),
+        "location_sk": ("loc", LOCATION_ATTRIBUTES, UNKNOWN_LOCATION_SK),
+    }[sk]
+    unknown = profile.sparkSession.range(1).select(F.lit(unknown_sk).alias(sk), *[F.lit(SENTINEL).alias(a) for a in attributes])
+    return profile.select(sk, f"{struct}.*").unionByName(unknown).join(used, sk, "left_semi").dropDuplicates([sk])
+
+
 def parsed_invoice_dates(sales: DataFrame) -> DataFrame:
     """Distinct parsed invoice dates (NULL for any missing or invalid one).
 
@@ -252,7 +263,11 @@ def parsed_invoice_dates(sales: DataFrame) -> DataFrame:
 
 def dim_time(sales: DataFrame) -> DataFrame:
     """One member per invoice date on sales, the unknown member for lines without a valid date."""
-    dates = parsed_invoice_dates(sales)
+    return time_members(parsed_invoice_dates(sales))
+
+
+def time_members(dates: DataFrame) -> DataFrame:
+    """The time dimension's members for distinct ``invoice_date`` values."""
     parts = date_parts("invoice_date")
     return dates.select(
         date_key("invoice_date").alias("time_sk"),

@@ -54,21 +54,22 @@ class StarPaths:
         return f"{self.root}/_checkpoint"
 
 
-def _rows(lines: DataFrame, profile: DataFrame) -> dict[str, DataFrame]:
-    """Fact rows of parsed lines, with the line they come from, and the dimension members they need."""
-    keys = sales_model.sales_customer_keys(lines)
+def _members(fact: DataFrame, profile: DataFrame, held: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The dimension members that rows of the fact need and ``held`` lacks."""
+    missing = lambda name, columns: fact.select(*columns).distinct().join(held[name], DIMENSIONS[name], "left_anti")
     return {
-        "fact_sales": sales_model.fact_sales(lines, profile, keep=versions.LINE),
-        "dim_time": sales_model.dim_time(lines),
-        "dim_customer": sales_model.dim_customer(profile, keys),
-        "dim_location": sales_model.dim_location(profile, keys),
+        "dim_time": sales_model.time_members(missing("dim_time", ["time_sk", "invoice_date"]).select("invoice_date")),
+        "dim_customer": sales_model.members_of(profile, missing("dim_customer", ["customer_sk"])),
+        "dim_location": sales_model.members_of(profile, missing("dim_location", ["location_sk"])),
     }
 
 
 def _ensure_tables(spark: SparkSession, profile: DataFrame, paths: StarPaths) -> None:
     no_lines = spark.createDataFrame([], T.StructType([*(versions.LANDED_SCHEMA[c] for c in versions.LINE), *text_schema(SALES_COLUMNS)]))
-    for name, rows in _rows(no_lines, profile).items():
-        versions.ensure_table(spark, rows.schema, paths.table(name), by=[MONTH] if name == "fact_sales" else [])
+    fact = sales_model.fact_sales(no_lines, profile, keep=versions.LINE)
+    versions.ensure_table(spark, fact.schema, paths.table("fact_sales"), by=[MONTH])
+    for name, rows in _members(fact, profile, dict.fromkeys(DIMENSIONS, fact)).items():
+        versions.ensure_table(spark, rows.schema, paths.table(name))
     versions.ensure_table(spark, versions.LANDING_SCHEMA, paths.registry)
 
 
@@ -85,11 +86,12 @@ def apply_batch(batch: DataFrame, batch_id: int, profile: DataFrame, paths: Star
     batch = batch.persist()
     try:
         landings, new = versions.still_to_store(batch, known, paths.table("fact_sales"), latest=True)
-        rows = _rows(parse_landed_lines(new), profile)
-        for name, sk in DIMENSIONS.items():
-            held = spark.read.parquet(paths.table(name)).where(F.col("batch_id") < batch_id)
-            versions.write_batch(rows[name].join(held, sk, "left_anti"), paths.table(name), batch_id)
-        write_fact(rows["fact_sales"], paths, batch_id)
+        write_fact(sales_model.fact_sales(parse_landed_lines(new), profile, keep=versions.LINE), paths, batch_id)
+        # Keys are read from the fact as written: lines are then matched with customers once, not for each dimension.
+        fact = spark.read.parquet(paths.table("fact_sales")).where(F.col("batch_id") == batch_id)
+        held = {name: spark.read.parquet(paths.table(name)).where(F.col("batch_id") < batch_id) for name in DIMENSIONS}
+        for name, rows in _members(fact, profile, held).items():
+            versions.write_batch(rows, paths.table(name), batch_id)
         versions.write_batch(landings, paths.registry, batch_id)
     finally:
         batch.unpersist()

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
+
 from starloom.plans import report_table, sales_model, star_reports, warehouse
 from starloom.sources.extracts import read_raw_tables
+from starloom.streaming import versions
 from starloom.streaming.rewrite import fact_months, rewrite_star
 from starloom.streaming.star import StarPaths, run_star_stream, streamed_fact, streamed_star
 from tests.conftest import assert_same_rows
+from tests.test_sales_model import address, customer, raw_tables, sale
 
 
 def fact_rows(spark, paths):
@@ -48,6 +52,26 @@ def test_rewritten_star_keeps_its_rows_and_takes_later_landings(spark, scratch_d
         assert_same_rows(table.collect(), streamed_star(spark, plain).tables()[name].select(table.columns).collect())
 
 
+def test_a_batch_reads_its_landed_lines_for_the_fact_alone(spark, scratch_dir, monkeypatch):
+    from_lines, write = {}, versions.write_batch
+
+    def noted(df, path, *args, **options):
+        from_lines[path.rsplit("/", 1)[1]] = "InMemoryRelation" in df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, path, *args, **options)
+
+    monkeypatch.setattr(versions, "write_batch", noted)
+    sales = [sale("k", "1/2/2018", "1"), sale("nobody", None, "2")]
+    day = datetime.datetime(2018, 3, 1)
+    landed = [("f", n, day, line) for n, line in enumerate(["header", *(";".join(v or "" for v in s) for s in sales)])]
+    spark.createDataFrame(landed, versions.LANDED_SCHEMA).write.parquet(f"{scratch_dir}/landing")
+    raw, paths = raw_tables(spark, sales, [customer("k", "N", "a"), customer("m", "M", "a")], [address("a", "us")]), StarPaths(f"{scratch_dir}/star")
+    run_star_stream(spark, f"{scratch_dir}/landing", raw, paths)
+    assert from_lines == {"fact_sales": True, "landings": True, "dim_time": False, "dim_customer": False, "dim_location": False}
+    full = sales_model.build_star(raw).tables()
+    for name, table in streamed_star(spark, paths).tables().items():
+        assert_same_rows(table.select(full[name].columns).collect(), full[name].collect())
+
+
 def test_rewriting_a_star_without_lines(spark, scratch_dir, data_dir):
     raw = read_raw_tables(spark, f"{data_dir}/odd")
     landed = spark.read.parquet(f"{data_dir}/odd/landed_lines.parquet").selectExpr("file_name", "line_no", "cast(landed_at as timestamp_ntz) landed_at", "line")
