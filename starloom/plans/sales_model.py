@@ -191,13 +191,14 @@ def fact_projection(lines: DataFrame, keep: list[str | Column], columns: list[st
     return dated.select(*keep, *[_fact_column(c).alias(c) for c in columns])
 
 
-def fact_sales(sales: DataFrame, profile: DataFrame, hot: DataFrame | None = None, keep: list[str] = []) -> DataFrame:
+def fact_sales(sales: DataFrame, profile: DataFrame, hot: DataFrame | None = None, keep: list[str] = [], times: DataFrame | None = None) -> DataFrame:
     """One fact row per enriched sales line (fan-out from repeated lookup codes included).
 
     Other columns of ``sales`` named in ``keep`` come first, unchanged.
 
     ``hot`` names customer keys with very many lines (``operators.hot_keys``);
-    ``sales`` must then come straight from files.
+    ``sales`` must then come straight from files.  Lines look up their time keys
+    in ``times``, the stored time dimension; without it, each line's is hashed.
     """
     keys = profile.select("customer_key", "customer_sk", "location_sk")
     spread = F.monotonically_increasing_id() if hot is not None else None
@@ -209,6 +210,11 @@ def fact_sales(sales: DataFrame, profile: DataFrame, hot: DataFrame | None = Non
     # Parsed lines take less room in the join's shuffle than their texts, and time keys are left for after it.
     lines = fact_projection(sales, [*keep, "customer_key"], [c for c in FACT_COLUMNS if c not in added])
     joined = skew_safe_join(lines, keys, "customer_key", "left", hot=hot, spread=spread)
+    if times is not None:
+        # It has one row per calendar day at most, so a copy goes to every executor.
+        days = times.select(F.col("invoice_date").alias("__day"), "time_sk")
+        joined = joined.join(F.broadcast(days), F.col("invoice_date").eqNullSafe(F.col("__day")), "left")
+        added["time_sk"] = F.col("time_sk")
     return joined.select(*keep, *[added.get(c, F.col(c)).alias(c) for c in FACT_COLUMNS])
 
 
@@ -257,7 +263,8 @@ def parsed_invoice_dates(sales: DataFrame) -> DataFrame:
     Distinct raw texts are found first, so the date parser runs once per text,
     not once per line.
     """
-    texts = sales.select("invoice_date").distinct()
+    # The filter drops nothing: without it, Spark merges both steps into one that parses every line.
+    texts = sales.groupBy("invoice_date").count().where("count > 0")
     return texts.select(parse_day_first("invoice_date").alias("invoice_date")).distinct()
 
 
@@ -308,12 +315,14 @@ class Unjoined(LazyTables):
 class Star(LazyTables):
     """The gold tables: ``fact`` and the time, customer and location dimensions.
 
-    ``unjoined`` spares reports the line-level join of a star that isn't published.
+    ``unjoined`` spares reports the line-level join of a star that isn't published,
+    ``sums`` (see ``star_sums.with_shared_sums``) the scan of a published fact.
     """
 
-    def __init__(self, fact, dim_time, dim_customer, dim_location, unjoined: Unjoined | None = None):
+    def __init__(self, fact, dim_time, dim_customer, dim_location, unjoined: Unjoined | None = None, sums: dict[tuple[str, ...], DataFrame] = {}):
         super().__init__(fact_sales=fact, dim_time=dim_time, dim_customer=dim_customer, dim_location=dim_location)
         self.unjoined = unjoined
+        self.sums = sums
 
     @property
     def fact(self) -> DataFrame:
@@ -336,14 +345,20 @@ class Star(LazyTables):
 
 
 def build_star(
-    raw: RawTables, profile: DataFrame | None = None, sales_keys: DataFrame | None = None, hot: DataFrame | None = None, keep: list[str] = []
+    raw: RawTables,
+    profile: DataFrame | None = None,
+    sales_keys: DataFrame | None = None,
+    hot: DataFrame | None = None,
+    keep: list[str] = [],
+    times: DataFrame | None = None,
 ) -> Star:
     """The star over the raw tables, without starting a job.
 
     A report over it computes only the columns and tables it uses.  A job that
     needs all of it may pass a stored ``profile``, stored distinct sales
-    customer keys and the ``hot`` ones among them.  Further columns of the
-    sales lines named in ``keep`` come first in the fact.
+    customer keys and the ``hot`` ones among them, and in ``times`` the stored
+    time dimension.  Further columns of the sales lines named in ``keep`` come
+    first in the fact.
     """
     unjoined = Unjoined(
         sales=lambda: raw.sales,
@@ -352,8 +367,8 @@ def build_star(
     )
     keys = cache(lambda: sales_customer_keys(raw.sales) if sales_keys is None else sales_keys)
     return Star(
-        fact=lambda: fact_sales(raw.sales, unjoined.profile, hot, keep),
-        dim_time=lambda: dim_time(raw.sales),
+        fact=lambda: fact_sales(raw.sales, unjoined.profile, hot, keep, times),
+        dim_time=times or (lambda: dim_time(raw.sales)),
         dim_customer=lambda: dim_customer(unjoined.profile, keys()),
         dim_location=lambda: dim_location(unjoined.profile, keys()),
         unjoined=unjoined,

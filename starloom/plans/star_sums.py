@@ -3,7 +3,8 @@
 Sums are taken before anything is joined, and again afterwards.  Both stars
 give the same result:
 
-* A published star sums up per surrogate key, then joins the dimensions.
+* A published star sums up per surrogate key, then joins the dimensions.  For
+  many reports at once, ``with_shared_sums`` reads the fact for all of them.
 * A star not yet published has no surrogate keys on its sales lines.  It sums up
   per customer key and joins the customers, which repeats a key's sums as often
   as a repeated division or region code repeats its lines.
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom import SENTINEL
 from starloom.functions import date_parts, key_bytes, parse_day_first
+from starloom.operators.lineage import stored
 from starloom.plans.sales_model import CUSTOMER_ATTRIBUTES, LOCATION_ATTRIBUTES, Star, unjoined_lines
 
 PERIODS = ("year", "month")
@@ -23,6 +25,21 @@ PERIODS = ("year", "month")
 _FROM_CUSTOMER = [a for a in CUSTOMER_ATTRIBUTES if a not in LOCATION_ATTRIBUTES]
 
 
+#: Fact columns by which many reports' sums are stored, the fewest rows first.
+SHARED_KEYS = [("invoice_date",), ("item",), ("customer_sk", "location_sk")]
+
+
+def _key(name: str) -> Column:
+    return key_bytes(name).alias(name) if name.endswith("_sk") else F.col(name)
+
+
+def with_shared_sums(star: Star, measures: tuple[str, ...] = ("quantity", "amount")) -> Star:
+    """A published ``star`` with sums of ``measures`` stored by each of ``SHARED_KEYS``, where reports find them."""
+    sums = [F.count(F.lit(1)).alias("lines"), *[F.sum(m).alias(m) for m in measures]]
+    tables = {keys: stored(star.fact.groupBy(*map(_key, keys)).agg(*sums)) for keys in SHARED_KEYS}
+    return Star(*star.tables().values(), sums=tables)
+
+
 def sums_by(star: Star, by: list[str], measures: list[str] = []) -> DataFrame:
     """One row per combination of ``by``, with ``lines`` (their number) and the exact sums of ``measures``.
 
@@ -41,8 +58,11 @@ def sums_by(star: Star, by: list[str], measures: list[str] = []) -> DataFrame:
 
     if star.unjoined is None:
         keys = (["customer_sk"] if customer else []) + (["location_sk"] if location else []) + (["invoice_date"] if periods else [])
-        keys = [key_bytes(k).alias(k) if k.endswith("_sk") else k for k in keys]
-        reduced = star.fact.groupBy(*keys, *own).agg(*once)
+        shared = next((t for by_keys, t in star.sums.items() if {*keys, *own} <= {*by_keys} and {*measures} <= {*t.columns}), None)
+        if shared is None:
+            reduced = star.fact.groupBy(*map(_key, keys), *own).agg(*once)
+        else:
+            reduced = shared.groupBy(*keys, *own).agg(*again)
         if customer:
             reduced = reduced.join(star.dim_customer.select(key_bytes("customer_sk").alias("customer_sk"), *customer), "customer_sk")
         if location:

@@ -12,6 +12,7 @@ from starloom.operators import hot_keys, reconcile
 from starloom.operators.lineage import checkpoint
 from starloom.plans import quality, raw_reports, sales_model, star_reports
 from starloom.plans.sales_model import Star
+from starloom.plans.star_sums import with_shared_sums
 from starloom.sources import snapshots, text_files, zones
 from starloom.sources.extracts import RawTables, raw_tables_from_catalog
 
@@ -33,14 +34,17 @@ REPORTS = [
 def prepared_star(raw: RawTables, keep: list[str] = []) -> Star:
     """The star for a job that writes all of it.
 
-    The customer profile and the number of sales lines of each customer key are
-    stored first.  The counts give both the keys that occur on sales and the
-    hot ones among them.
+    The customer profile, the time dimension and the number of sales lines of
+    each customer key are stored first.  The counts give both the keys that
+    occur on sales and the hot ones among them.
     """
-    profile = sales_model.materialize_profile(raw)
-    counts = checkpoint(raw.sales.groupBy("customer_key").agg(F.count(F.lit(1)).alias("rows")))
+    profile, times, counts = zones.concurrently([
+        lambda: sales_model.materialize_profile(raw),
+        lambda: checkpoint(sales_model.dim_time(raw.sales)),
+        lambda: checkpoint(raw.sales.groupBy("customer_key").agg(F.count(F.lit(1)).alias("rows"))),
+    ])
     hot = hot_keys(counts, "customer_key")
-    return sales_model.build_star(raw, profile=profile, sales_keys=counts.select("customer_key"), hot=hot, keep=keep)
+    return sales_model.build_star(raw, profile=profile, sales_keys=counts.select("customer_key"), hot=hot, keep=keep, times=times)
 
 
 def write_star(raw: RawTables, folder: str, keep: list[str] = []) -> dict[str, str]:
@@ -143,6 +147,6 @@ def run_warehouse(spark: SparkSession, extracts: RawTables, *, raw_zone: str, da
     zones.register_raw_tables(spark, raw_zone, database)
     registered = raw_tables_from_catalog(spark, database)
     publish_star(registered, gold)
-    published = sales_model.load_star(spark, gold)
+    published = with_shared_sums(sales_model.load_star(spark, gold))
     quality.reconcile_revenue_by_year(registered, published).write.mode("overwrite").parquet(f"{checks}/revenue_by_year")
     return all_reports(published)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom import __main__ as cli
 from starloom import SENTINEL, jobs
-from starloom.plans import master_data, models, sales_model, star_reports, warehouse
+from starloom.plans import master_data, models, sales_model, star_reports, star_sums, warehouse
 from starloom.sources import deliveries, single_file, zones
 from starloom.sources.extracts import SALES_COLUMNS, RawTables, read_raw_tables
 from starloom.sources.landing import is_data_line, parse_landed_lines
@@ -251,3 +251,19 @@ def test_reports_are_reconciled_on_all_measures(spark):
     assert found["country_revenue_share", "US", None, "pct"] == figures("100", "200", "-100")
     assert found["top_customers", "One", "US", "total_amount"] == figures("15", "30", "-15")
     assert found["top_customers", SENTINEL, SENTINEL, "total_amount"] == figures(None, None, "0")
+
+
+def test_reports_of_a_run_share_the_scans_of_the_fact(spark, scratch_dir):
+    sales = [sale("k", "1/2/2018", "1,005", item="x"), sale("k", "3/2/2018", "2", item=" "), sale("m", None, "1.2.3"), sale("z", "1/2/2019", "-7", "2")]
+    customers = [customer("k", "N", "a"), customer("m", "M", "b")]
+    warehouse.publish_star(raw_tables(spark, sales, customers, [address("a", "us")]), scratch_dir)
+    published = sales_model.load_star(spark, scratch_dir)
+    shared = star_sums.with_shared_sums(published)
+    for report, _ in warehouse.REPORTS:
+        assert not [f for f in report(shared).inputFiles() if "fact_sales" in f], report.__name__
+        assert report(shared).collect() == report(published).collect(), report.__name__
+
+
+def test_dates_are_parsed_once_for_each_text(spark):
+    plan = sales_model.dim_time(raw_tables(spark, [sale("k", "1/2/2018", "1")], [], []).sales)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 2
